@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.columns import CANCELLED, DEALER, EVENT_DATE, PERIOD, PHONE, RETAINED
-from dealerlake.functions.measures import ratio
-from dealerlake.functions.text import is_real_line
+from dealerlake.functions.measures import money_sum, ratio
+from dealerlake.functions.text import blank_to_null, is_real_line
+
+# A retention earns its commission if the line then stays for this many days.
+MINIMUM_DAYS_KEPT = 90
 
 
 def relapses(curated: DataFrame) -> DataFrame:
@@ -44,3 +47,18 @@ def cohorts(curated: DataFrame) -> DataFrame:
     return activity.withColumns(
         {"cohort_size": cohort_size, "share": ratio("customers", cohort_size)}
     )
+
+
+def clawbacks(curated: DataFrame, minimum_days: int = MINIMUM_DAYS_KEPT) -> DataFrame:
+    """Per dealer and period, the commission paid for retentions that ended too soon."""
+    ended_early = F.col("days_kept") < minimum_days
+    return (
+        relapses(curated)
+        .groupBy(PERIOD, blank_to_null(DEALER).alias(DEALER))
+        .agg(
+            F.count("*").alias("retentions"),
+            F.count_if(ended_early).alias("early_cancellations"),
+            money_sum("monto_total").alias("paid_amount"),
+            money_sum(F.when(ended_early, F.col("monto_total"))).alias("clawback_amount"),
+        )
+    )

@@ -20,47 +20,67 @@ def _node(kind: str, value: Column | str) -> Column:
     return F.concat(F.lit(f"{kind}:"), value)
 
 
+def _with_linked_totals(records: DataFrame, counted: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``first`` id, ``size``, ``total_weight`` and ``counted`` nodes of each group.
+
+    A record has an ``id``, a ``weight`` and the ``node`` that anchors it. The distinct nodes in
+    ``counted`` join the records as rows of their own, so that every total is a sum or a minimum and
+    a giant group can be salted.
+    """
+    markers = counted.toDF("node").dropna().distinct()
+    entries = records.unionByName(markers, allowMissingColumns=True)
+    is_record = F.col("id").isNotNull()
+    return with_group_totals(
+        with_component(entries, "node", edges),
+        ["component"],
+        spread_by=F.coalesce("id", "node"),
+        first=(F.min, "id"),
+        size=(F.sum, is_record.cast("int")),
+        total_weight=(F.sum, "weight"),
+        counted=(F.sum, (~is_record).cast("int")),
+    ).where(is_record)
+
+
 def resolve_dealers(dealer_dimension: DataFrame) -> DataFrame:
     """Group the dimension's members that chains of equal tax ids or equal names connect.
 
     Names are compared without case, spaces and points; only well-formed tax ids link.
     """
-    tax_id = F.when(F.length(DEALER) == TAX_ID_DIGITS, F.col(DEALER))
-    by_tax_id = _node("tax", tax_id)
-    by_name = _node("name", label(F.translate("entidad", " .", "")))
-    anchor = F.coalesce(by_tax_id, by_name, _node("member", "sk_entidad"))
+    tax_id = _node("tax", F.when(F.length(DEALER) == TAX_ID_DIGITS, F.col(DEALER)))
+    name = _node("name", label(F.translate("entidad", " .", "")))
+    anchor = F.coalesce(tax_id, name, _node("member", "sk_entidad"))
 
     member = ("sk_entidad", DEALER, "entidad")
     members = materialize(dealer_dimension.select(*member).distinct(), "members")
-    edges = members.select(by_tax_id, by_name)
-    grouped = with_component(members.withColumn("anchor", anchor), "anchor", edges)
-    dealers = grouped.groupBy("component").agg(
-        F.min("sk_entidad").alias("dealer_key"),
-        F.count("*").alias("members"),
-        F.count_distinct(tax_id).alias("tax_ids"),
+    records = members.withColumns({"id": F.col("sk_entidad"), "weight": F.lit(1), "node": anchor})
+    return _with_linked_totals(records, members.select(tax_id), members.select(tax_id, name)).select(
+        *member,
+        F.col("first").alias("dealer_key"),
+        F.col("size").alias("members"),
+        F.col("counted").alias("tax_ids"),
     )
-    return grouped.join(materialize(dealers, "dealers"), "component").drop("component", "anchor")
 
 
 def link_customers(curated: DataFrame) -> DataFrame:
-    """Group the lines that chains of shared account codes connect, and size each group."""
-    usage = (
+    """Group the lines that chains of shared account codes connect, and size each group.
+
+    A line is anchored at its least account, and its other accounts are linked to that one. It has
+    at most one request per day and period, so the calendar bounds their number.
+    """
+    least_account = F.min("account").over(Window.partitionBy("id"))
+    usage = materialize(
         curated.where(is_real_line(PHONE))
-        .select(PHONE, _node("account", label("cliente")).alias("account"))
-        .withColumn("first_account", F.min("account").over(Window.partitionBy(PHONE)))
-        .groupBy(PHONE, "account", F.coalesce("first_account", _node("line", PHONE)).alias("anchor"))
-        .count()
+        .select(F.col(PHONE).alias("id"), _node("account", label("cliente")).alias("account"))
+        .withColumn("node", F.coalesce(least_account, _node("line", "id")))
+        .groupBy("id", "node")
+        .agg(F.count("*").alias("weight"), F.collect_set("account").alias("accounts")),
+        "lines",
     )
-    usage = materialize(usage, "usage")
-    grouped = with_component(usage, "anchor", usage.select("account", "anchor"))
-
-    # Exactly one row of each line is its anchor, or has no account in a line that has none.
-    leads_line = (F.col("account") == F.col("anchor")) | F.col("anchor").startswith("line:")
-    groups = grouped.groupBy("component").agg(
-        F.min(PHONE).alias("group_phone"),
-        F.count_if(leads_line).alias("phones"),
-        F.count_distinct("account").alias("accounts"),
-        F.sum("count").alias("events"),
+    links = usage.select("node", F.explode("accounts").alias("account"))
+    return _with_linked_totals(usage.drop("accounts"), links.select("account"), links).select(
+        F.col("id").alias(PHONE),
+        F.col("first").alias("group_phone"),
+        F.col("size").alias("phones"),
+        F.col("counted").alias("accounts"),
+        F.col("total_weight").alias("events"),
     )
-    lines = grouped.where(leads_line).select(PHONE, "component")
-    return lines.join(materialize(groups, "groups"), "component").drop("component")

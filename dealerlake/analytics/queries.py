@@ -105,3 +105,14 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link phone lines through shared account codes."""
     return linking.link_customers(views.curated(spark, data_dir))
+
+
+def retention_clawbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each dealer's commission for retentions that were cancelled within 90 days."""
+    return customers.clawbacks(views.curated(spark, data_dir))
+
+
+def claim_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance each dealer's claims against what the monthly report credits to that dealer."""
+    report, claims = views.curated(spark, data_dir), views.curated_claims(spark, data_dir)
+    return consolidation.settlements(report, claims)

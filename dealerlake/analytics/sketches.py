@@ -80,7 +80,8 @@ def frequent_keys(
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in columns),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         *(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {listed})")

@@ -34,7 +34,6 @@ PHONE_DIGITS = 9
 # Outcomes of a request, as found in ``estado``.
 CANCELLED = "BAJA"
 RETAINED = "RETENIDO"
-PENDING = "PENDIENTE"
 VOIDED = "ANULADO"
 
 MONEY = "decimal(18,2)"

@@ -41,12 +41,16 @@ def compact(table: PeriodTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
             "spark.sql.adaptive.enabled": "true",
         }
         with session_settings(table.spark, sizes):
-            table.rewrite(lambda rows: rows.hint("rebalance", PERIOD), scattered, _verify_same_rows)
+            table.rewrite(_gathered, scattered, _verify_same_rows)
     return before.select(PERIOD, files.alias("files_before")).join(
         file_counts(table).select(PERIOD, files.alias("files_after")), PERIOD
     )
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", PERIOD)
+
+
 def _verify_same_rows(old: DataFrame, new: DataFrame) -> None:
     """Compare each period's row count, and a sum of row hashes that ignores order."""
     row_hash = F.xxhash64(*map(quoted, old.columns)).cast("decimal(20,0)")

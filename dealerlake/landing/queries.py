@@ -50,3 +50,8 @@ def landing_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the columns that each office added, dropped or moved between periods."""
     return catalog.schema_drift(_files(spark, data_dir))
+
+
+def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the months for which an office's file is missing, rejected or without lines."""
+    return catalog.coverage_gaps(_files(spark, data_dir))

@@ -1,5 +1,7 @@
 """Bronze: rows as they were delivered, with the columns needed to audit them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from dealerlake.functions.parsing import parse_date, parse_minute
 from dealerlake.operators.ranking import keep_latest
 
 
+@cache
 def event_columns() -> dict[str, Column]:
     """The day and the minute of a request, from the untrimmed ``fecha`` and ``hora``."""
     return {
@@ -24,6 +27,11 @@ def event_columns() -> dict[str, Column]:
     }
 
 
+@cache
+def _record_hash(*fields: str) -> Column:
+    return fingerprint(*fields)
+
+
 def annotate(delivered: DataFrame) -> DataFrame:
     """Add the event's day and minute and the record hash. Empty text becomes null.
 
@@ -33,7 +41,7 @@ def annotate(delivered: DataFrame) -> DataFrame:
     require_columns(delivered, KEY_FIELDS, "the delivery")
     fields = [quoted(name) for name in source_columns(delivered)]
     return delivered.replace("", None, subset=fields).withColumns(
-        {**event_columns(), RECORD_HASH: fingerprint(*fields)}
+        {**event_columns(), RECORD_HASH: _record_hash(*fields)}
     )
 
 

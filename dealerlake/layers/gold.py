@@ -4,6 +4,8 @@ Keys are hashes of natural values. The fact table therefore needs no lookup and
 a date, phone or dealer has the same key in every period and every source.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +76,10 @@ def _requests(curated: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+@cache
 def _surrogate_key(name: str) -> Column:
     natural_keys = {
+        "fact_id": ["telefono", date_text("fecha"), utc_text(EVENT_TIME), PERIOD],
         "sk_fecha": [date_text("fecha")],
         "sk_cliente": ["telefono"],
         "sk_entidad": [DEALER, "entidad"],
@@ -129,9 +133,8 @@ def channel_dimension(curated: DataFrame) -> DataFrame:
 
 def fact_table(curated: DataFrame, *carry: str) -> DataFrame:
     """One fact for each curated row, followed by the columns named in ``carry``."""
-    fact_id = fingerprint("telefono", date_text("fecha"), utc_text(EVENT_TIME), PERIOD)
     return _requests(curated, *carry).select(
-        fact_id.alias("fact_id"),
+        _surrogate_key("fact_id"),
         *map(_surrogate_key, DIMENSION_KEYS.values()),
         "fecha",
         "telefono",

@@ -5,6 +5,7 @@ or are flagged; their raw text stays in Bronze under the same ``_record_hash``.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,42 +34,32 @@ PRECEDENCE = (EVENT_TIME, INGESTED_AT, RECORD_HASH)
 QUALITY_COLUMNS = ("dq_tel_no_nulo", "dq_tel_len_9", "dq_fecha_valida", "dq_key_ok", "dq_score")
 
 
-def with_request_key(bronze_rows: DataFrame) -> DataFrame:
-    """Add the event's date and time and the normalised phone, null if the source has none."""
-    has_phone = "telf_cliente" in map(str.lower, bronze_rows.columns)
-    return bronze_rows.withColumns(
-        {
-            EVENT_DATE: F.col("_fecha_evt"),
-            EVENT_TIME: F.col("_hora_evt"),
-            PHONE: national_number("telf_cliente") if has_phone else F.lit(None).cast("string"),
-        }
-    )
-
+@cache
+def _key_columns(has_phone: bool) -> dict[str, Column]:
+    return {
+        EVENT_DATE: F.col("_fecha_evt"),
+        EVENT_TIME: F.col("_hora_evt"),
+        PHONE: national_number("telf_cliente") if has_phone else F.lit(None).cast("string"),
+    }
 
-def with_typed_values(rows: DataFrame) -> DataFrame:
-    """Trim delivered text, parse the amounts and reduce the tax id to its digits.
 
-    Known columns take their lower-case name; any other keeps the name it came with.
-    """
-    texts = {
-        name.lower(): name
-        for name, kind in rows.dtypes
-        if kind == "string" and not name.startswith("_") and name != PHONE
-    }
-    typed: dict[str, Column] = {}
+@cache
+def _typed_columns(*delivered: str) -> dict[str, Column]:
+    texts = {name.lower(): name for name in delivered}
+    typed = {}
     for known_as, name in texts.items():
         if known_as in AMOUNTS:
-            typed[known_as] = parse_amount(quoted(name))
+            typed[known_as] = parse_amount(name)
         elif known_as != DEALER:
             typed[known_as if known_as in LABELS else name] = F.trim(quoted(name))
     tax_ids = [texts[header.lower()] for header in TAX_ID_HEADERS if header.lower() in texts]
     if tax_ids:
         typed[DEALER] = digits_only(tax_ids[-1])
-    return rows.withColumns(typed)
+    return typed
 
 
-def with_quality_flags(rows: DataFrame) -> DataFrame:
-    """Flag what is usable of each row's key, and score it from 0 to 3. No flag is ever null."""
+@cache
+def _quality_columns() -> dict[str, Column]:
     phone_digits = F.coalesce(F.length(PHONE), F.lit(0))
     has_phone = phone_digits > 0
     has_date = F.col(EVENT_DATE).isNotNull()
@@ -78,7 +69,28 @@ def with_quality_flags(rows: DataFrame) -> DataFrame:
         "dq_fecha_valida": has_date,
     }
     score = sum(passed.cast("int") for passed in checks.values())
-    return rows.withColumns({**checks, "dq_key_ok": has_phone & has_date, "dq_score": score})
+    return {**checks, "dq_key_ok": has_phone & has_date, "dq_score": score}
+
+
+def with_request_key(bronze_rows: DataFrame) -> DataFrame:
+    """Add the event's date and time and the normalised phone, null if the source has none."""
+    has_phone = "telf_cliente" in map(str.lower, bronze_rows.columns)
+    return bronze_rows.withColumns(_key_columns(has_phone))
+
+
+def with_typed_values(rows: DataFrame) -> DataFrame:
+    """Trim delivered text, parse the amounts and reduce the tax id to its digits.
+
+    Known columns take their lower-case name; any other keeps the name it came with.
+    """
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    delivered = (name for name in texts if not name.startswith("_") and name != PHONE)
+    return rows.withColumns(_typed_columns(*delivered))
+
+
+def with_quality_flags(rows: DataFrame) -> DataFrame:
+    """Flag what is usable of each row's key, and score it from 0 to 3. No flag is ever null."""
+    return rows.withColumns(_quality_columns())
 
 
 def latest_per_request(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: Column | str,
     **totals: tuple[Callable[[Column | str], Column], Column | str],
 ) -> DataFrame:
     """Add aggregates over each row's group, as a window would, but never in a single task.

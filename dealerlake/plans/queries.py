@@ -14,7 +14,6 @@ from dealerlake.columns import (
     EVENT_DATE,
     EVENT_TIME,
     INGESTED_AT,
-    LOAD_ID,
     PERIOD,
     PHONE,
     RECORD_HASH,

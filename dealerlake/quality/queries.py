@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.columns import DEALER, EVENT_TIME, REQUEST_KEY
 from dealerlake.layers import gold, views
-from dealerlake.quality import duplicates, monitors, outliers, profiles, quarantine, star
+from dealerlake.quality import duplicates, monitors, outliers, payments, profiles, quarantine, star
 from dealerlake.storage.scratch import materialize, scratch_folder
 
 
@@ -79,3 +79,13 @@ def audit_sample(
     """Draw a repeatable sample of facts from every period and channel."""
     facts = views.facts(spark, data_dir).select(*star.SAMPLE_COLUMNS)
     return star.stratified_sample(materialize(facts, "facts"), salt, size)
+
+
+def amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each dealer's commissions that disagree with their shares or their taxed total."""
+    return payments.inconsistent_amounts(views.curated(spark, data_dir))
+
+
+def amount_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each dealer's commission that is lost to currency marks, separators and brackets."""
+    return payments.recoverable_amounts(views.snapshot(spark, data_dir))

@@ -29,7 +29,7 @@ class Dialect:
 
     encoding: str = "UTF-8"
     separator: str = "\t"
-    escape: str = '"'
+    escape: str = "\\"
     multiline: bool = False
 
     def reader(self, spark: SparkSession) -> DataFrameReader:

@@ -64,7 +64,6 @@ class PeriodTable:
         return reader.parquet(*folders).select(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. A stopped rewrite is finished first, or it would later overwrite them."""
         self.recover()
         self._writer(rows).mode("append").save(self.path)
         self._keep_readable(rows)
@@ -79,21 +78,9 @@ class PeriodTable:
             self._writer(nothing).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame, periods: Periods = None) -> None:
-        """Make ``rows`` the whole content of ``periods``, and leave the other periods alone.
-
-        Spark only overwrites the partitions that receive rows. A period whose old files are
-        still there afterwards received none, and is overwritten with a file without rows.
-        """
-        old_files = {
-            folder: next(self._at(folder).data_files(), None)
-            for folder in self._folders(periods).values()
-        }
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
-        for folder, old_file in old_files.items():
-            if old_file and self._at(f"{folder}/{old_file}").exists():
-                self._write_no_rows(rows, folder)
-        self._keep_readable(rows)
+        """Make ``rows`` the whole content of ``periods``, and leave the other periods alone."""
+        self.recover()
+        self._overwrite(rows, periods)
 
     def rewrite(
         self,
@@ -105,7 +92,7 @@ class PeriodTable:
 
         The new rows are staged beside the table first, and ``verify`` may compare the old and the
         staged rows and raise. A stop before that leaves the table as it was; after it, the next
-        rewrite or ``recover`` finishes the job from the staged copy.
+        write or ``recover`` finishes the job from the staged copy.
         """
         self.recover()
         old_rows = self.read(periods)
@@ -126,8 +113,25 @@ class PeriodTable:
         if state == _STAGED:
             self._publish(self._staging, replaced)
 
+    def _overwrite(self, rows: DataFrame, periods: Periods) -> None:
+        """Spark only overwrites the partitions that receive rows.
+
+        A period whose old files are still there afterwards received none, and is overwritten with
+        a file without rows.
+        """
+        old_files = {
+            folder: next(self._at(folder).data_files(), None)
+            for folder in self._folders(periods).values()
+        }
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
+        for folder, old_file in old_files.items():
+            if old_file and self._at(f"{folder}/{old_file}").exists():
+                self._write_no_rows(rows, folder)
+        self._keep_readable(rows)
+
     def _publish(self, staging: "PeriodTable", periods: list[str]) -> None:
-        self.replace(staging.read(), periods)
+        self._overwrite(staging.read(), periods)
         self._rewrite_state.write_note(_PUBLISHED)
 
     @property
