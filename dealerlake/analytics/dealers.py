@@ -22,7 +22,9 @@ from dealerlake.operators.groups import with_running_sums
 from dealerlake.operators.ranking import top_per_group
 from dealerlake.operators.succession import beside_previous_period
 from dealerlake.periods import periods_of
+from dealerlake.plans.jobs import store
 from dealerlake.storage.scratch import materialize
+from dealerlake.storage.tables import Periods
 
 TRAILING_DAYS = 7
 AGENTS_RANKED = 3
@@ -50,6 +52,11 @@ def statements(curated: DataFrame) -> DataFrame:
     )
 
 
+def store_statements(curated: DataFrame, gold_base: str, periods: Periods = None) -> DataFrame:
+    """Replace the stored statements of ``periods`` by those of ``curated``, and return them."""
+    return store(statements(curated), gold_base, "statements", periods)
+
+
 def running_totals(curated: DataFrame) -> DataFrame:
     """Each dealer's daily commission, with month-to-date and trailing seven-day totals."""
     days = _dealer_totals(curated.dropna(subset=EVENT_DATE), EVENT_DATE)
@@ -118,7 +125,8 @@ def best_agents(curated: DataFrame, size: int = AGENTS_RANKED) -> DataFrame:
     dealer_rates = agents.groupBy(*dealer).agg(
         ratio(F.sum("retained"), F.sum("decided")).alias("dealer_rate")
     )
-    best = top_per_group(agents, dealer, [F.desc("retained"), "decided", "usuario"], size, "rank_no")
+    best_first = [F.desc("retained"), "decided", "usuario"]
+    best = top_per_group(agents, dealer, best_first, size, "rank_no")
     return best.join(dealer_rates, dealer).select(
         PERIOD,
         DEALER,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealerlake.columns import DEALER, PHONE
 from dealerlake.functions.text import is_real_line, label
 from dealerlake.operators.components import with_component
+from dealerlake.operators.groups import with_group_totals
 from dealerlake.storage.scratch import materialize
 
 TAX_ID_DIGITS = 11
@@ -53,7 +54,8 @@ def resolve_dealers(dealer_dimension: DataFrame) -> DataFrame:
     member = ("sk_entidad", DEALER, "entidad")
     members = materialize(dealer_dimension.select(*member).distinct(), "members")
     records = members.withColumns({"id": F.col("sk_entidad"), "weight": F.lit(1), "node": anchor})
-    return _with_linked_totals(records, members.select(tax_id), members.select(tax_id, name)).select(
+    links = members.select(tax_id, name)
+    return _with_linked_totals(records, members.select(tax_id), links).select(
         *member,
         F.col("first").alias("dealer_key"),
         F.col("size").alias("members"),

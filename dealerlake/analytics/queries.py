@@ -33,8 +33,7 @@ def sources_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commission_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each dealer's monthly commission statement."""
-    statements = dealers.statements(views.curated(spark, data_dir))
-    return store(statements, scratch_lake(spark).gold, "statements")
+    return dealers.store_statements(views.curated(spark, data_dir), scratch_lake(spark).gold)
 
 
 def daily_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

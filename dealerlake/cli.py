@@ -1,95 +1,179 @@
 """Run the jobs from a shell or a scheduler: ``python -m dealerlake COMMAND ...``."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.history.compaction import compact
+from dealerlake.analytics.dealers import store_statements
+from dealerlake.history import compaction
+from dealerlake.landing.offices import run_offices
+from dealerlake.layers import views
 from dealerlake.periods import DEFAULT_PERIOD, check_period
-from dealerlake.plans import jobs, sync, warehouse
-from dealerlake.plans.lake import CURRENT, HISTORY, Lake
+from dealerlake.plans import jobs, warehouse
+from dealerlake.plans.lake import ALL_TABLES, CURATED, CURRENT, HISTORY, SNAPSHOT, Lake
+from dealerlake.plans.sync import backfill
+from dealerlake.quality.quarantine import split_snapshot
 from dealerlake.reports import REPORTS
 from dealerlake.session import build_session
+from dealerlake.sources import zone
 from dealerlake.sources.deliveries import read_deliveries
 from dealerlake.sources.tsv import PLAIN, Dialect
+from dealerlake.streaming import runner
+from dealerlake.streaming.jobs import STREAMS
 
 ROWS_SHOWN = 100
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dealerlake", description="Dealer commission jobs.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def bronze(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a month's TSV into the history, the snapshot and the current rows."""
+    jobs.ingest_file(spark, args.raw_path, args.bronze_base, args.period, _dialect(args))
 
-    def command(name: str, purpose: str, *arguments: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=purpose, description=purpose)
-        for argument in arguments:
-            if argument == "period":
-                sub.add_argument(argument, nargs="?", default=DEFAULT_PERIOD, type=_period)
-            elif argument == "report":
-                sub.add_argument(argument, choices=REPORTS, metavar=argument, help="%(choices)s")
-            else:
-                sub.add_argument(argument)
-        return sub
-
-    ingest = command("bronze", "ingest a month's TSV", "raw_path", "bronze_base", "period")
-    curate = command("silver", "curate a period", "bronze_base", "silver_base", "period")
-    command("gold", "build a period's star", "silver_base", "gold_base", "period")
-    month = command("month", "run a month's TSV through all layers", "raw_path", "base", "period")
-    catch_up = command("sync", "take in the deliveries that a lake lacks", "data_dir", "base")
-    command("publish", "register Silver and Gold in the catalog", "base", "database")
-    command("compact", "merge the small files of the history", "base")
-    report = command("report", "run a report on a stored lake", "report", "base", "period")
-
-    for reads_files in (ingest, month):
-        reads_files.add_argument("--encoding", default=PLAIN.encoding)
-        reads_files.add_argument("--multiline", action="store_true", help="fields hold line breaks")
-    curate.add_argument("--from-history", action="store_true", help="read all loads of the period")
-    catch_up.add_argument("--first", type=_period, help="first period (default: the earliest)")
-    catch_up.add_argument("--last", type=_period, help="last period (default: the latest)")
-    report.add_argument("--output", help="new folder for the whole result, as Parquet")
-    return parser
+
+def silver(spark: SparkSession, args: Namespace) -> None:
+    """Curate a period's Bronze rows."""
+    table = HISTORY if args.from_history else CURRENT
+    jobs.build_silver(spark, args.bronze_base, args.silver_base, args.period, table)
+
+
+def gold(spark: SparkSession, args: Namespace) -> None:
+    """Build a period's dimensions and facts."""
+    jobs.build_gold(spark, args.silver_base, args.gold_base, args.period)
+
+
+def month(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a month's TSV through all three layers."""
+    return jobs.run_month(spark, args.raw_path, args.base, args.period, _dialect(args))
+
+
+def months(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run every month that a source has in a landing zone, each under its own header."""
+    landed = zone.landed_periods(spark, args.raw_base, args.source)
+    periods = [each for each in landed if (args.first or each) <= each <= (args.last or each)]
+    if not periods:
+        raise FileNotFoundError(f"no month of {args.source} to run under {args.raw_base}")
+    for period in periods:
+        raw_path = zone.landing_path(args.raw_base, period, args.source)
+        jobs.run_month(spark, raw_path, args.base, period, _dialect(args))
+    return Lake(spark, args.base).summary(periods)
+
+
+def sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in the deliveries that a lake lacks: a backfill, re-sends, or a stopped run."""
+    return backfill(read_deliveries(spark, args.data_dir), args.base, args.first, args.last)
+
+
+def claims(spark: SparkSession, args: Namespace) -> None:
+    """Build Silver and the star of the dealers' claims."""
+    jobs.store_with_star(views.curated_claims(spark, args.data_dir), Lake(spark, args.base))
+
+
+def offices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Validate, ingest and curate the new files in the offices' landing zone."""
+    verdicts = run_offices(zone.landed_files(spark, args.raw_base), Lake(spark, args.base))
+    return verdicts.groupBy("verdict").count()
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split a period's snapshot into accepted and quarantined rows."""
+    lake, periods = Lake(spark, args.base), [args.period]
+    failing = split_snapshot(lake.read(SNAPSHOT, periods), lake.bronze, periods)
+    return failing.groupBy("reasons").count()
+
+
+def statements(spark: SparkSession, args: Namespace) -> None:
+    """Store the dealers' commission statements of a period."""
+    lake, periods = Lake(spark, args.base), [args.period]
+    store_statements(lake.read(CURATED, periods), lake.gold, periods)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Register Silver and the star in the catalog."""
+    warehouse.publish(Lake(spark, args.base), args.database, args.source)
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of a table."""
+    return compaction.compact(Lake(spark, args.base).table(args.table))
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report on a stored lake."""
+    result = REPORTS[args.report](Lake(spark, args.base), args.period)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a stream over the files that have arrived in a data folder since its last run."""
+    job = STREAMS[args.stream](args.data_dir, Lake(spark, args.base))
+    streams = (runner.watch(spark, args.data_dir, name, args.batch_files) for name in job.tables)
+    runner.drain(spark, job.writer(*streams), f"{args.base}/checkpoints/{args.stream}")
+
+
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(encoding=args.encoding, multiline=args.multiline)
 
 
 def _period(text: str) -> str:
     try:
         return check_period(text)
     except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    match args.command:
-        case "bronze":
-            jobs.ingest_file(spark, args.raw_path, args.bronze_base, args.period, _dialect(args))
-        case "silver":
-            table = HISTORY if args.from_history else CURRENT
-            jobs.build_silver(spark, args.bronze_base, args.silver_base, args.period, table)
-        case "gold":
-            jobs.build_gold(spark, args.silver_base, args.gold_base, args.period)
-        case "month":
-            return jobs.run_month(spark, args.raw_path, args.base, args.period, _dialect(args))
-        case "sync":
-            deliveries = read_deliveries(spark, args.data_dir)
-            return sync.backfill(deliveries, args.base, args.first, args.last)
-        case "publish":
-            warehouse.publish(Lake(spark, args.base), args.database)
-        case "compact":
-            return compact(Lake(spark, args.base).table(HISTORY))
-        case "report":
-            result = REPORTS[args.report](Lake(spark, args.base), args.period)
-            if not args.output:
-                return result
-            result.write.parquet(args.output)
-    return None
-
-
-def _dialect(args: argparse.Namespace) -> Dialect:
-    return Dialect(encoding=args.encoding, multiline=args.multiline)
+        raise ArgumentTypeError(str(error)) from error
+
+
+_ARGUMENTS = {
+    "raw_path": {"help": "a TSV file, or a folder of its parts"},
+    "raw_base": {"help": "a landing zone, laid out as SOURCE/YYYY/MM/SOURCE.tsv"},
+    "data_dir": {"help": "a folder of raw tables, each stored as NAME.parquet"},
+    "base": {"help": "a source's storage base, which holds bronze/, silver/ and gold/"},
+    "period": {"nargs": "?", "default": DEFAULT_PERIOD, "type": _period, "help": "YYYY-MM"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
+    "--encoding": {"default": PLAIN.encoding},
+    "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--from-history": {"action": "store_true", "help": "let all loads of the period compete"},
+    "--source": {"default": zone.REPORT_SOURCE},
+    "--first": {"type": _period, "help": "first period (default: the earliest)"},
+    "--last": {"type": _period, "help": "last period (default: the latest)"},
+    "--table": {"choices": ALL_TABLES, "default": HISTORY},
+    "--output": {"help": "a new folder for the whole result, as Parquet"},
+    "--batch-files": {"type": int, "help": "files per batch (default: all that have arrived)"},
+}
+
+_COMMANDS: dict[Callable, tuple[str, ...]] = {
+    bronze: ("raw_path", "bronze_base", "period", "--encoding", "--multiline"),
+    silver: ("bronze_base", "silver_base", "period", "--from-history"),
+    gold: ("silver_base", "gold_base", "period"),
+    month: ("raw_path", "base", "period", "--encoding", "--multiline"),
+    months: ("raw_base", "base", "--source", "--first", "--last", "--encoding", "--multiline"),
+    sync: ("data_dir", "base", "--first", "--last"),
+    claims: ("data_dir", "base"),
+    offices: ("raw_base", "base"),
+    quarantine: ("base", "period"),
+    statements: ("base", "period"),
+    publish: ("base", "database", "--source"),
+    compact: ("base", "--table"),
+    report: ("report", "base", "period", "--output"),
+    stream: ("stream", "data_dir", "base", "--batch-files"),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dealerlake", description="Jobs on dealer commission reports.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    for run, arguments in _COMMANDS.items():
+        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = _run(build_session(), args)
+    result = args.run(build_session(), args)
     if result is not None:
         result.show(ROWS_SHOWN, truncate=False)

@@ -11,7 +11,9 @@ from dealerlake.storage.tables import PeriodTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_LISTING = f"path string, modificationTime timestamp, length bigint, content binary, {PERIOD} string"
+_LISTING = (
+    f"path string, modificationTime timestamp, length bigint, content binary, {PERIOD} string"
+)
 
 
 class CompactionError(RuntimeError):

@@ -6,7 +6,7 @@ WITH decoded AS (
             coalesce(
                 regexp_replace(try(decode(file_bytes)), '^\x{FEFF}', ''),
                 array_to_string(
-                    [chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(file_bytes), '..')],
+                    [chr(('0x' || xx)::INT) FOR xx IN regexp_extract_all(hex(file_bytes), '..')],
                     ''
                 )
             ),

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealerlake.columns import INGESTED_AT, SOURCE_FILE
 from dealerlake.landing import catalog, offices, parsing
 from dealerlake.plans.jobs import store
 from dealerlake.plans.lake import CURATED, scratch_lake
 from dealerlake.sources.inputs import read_input
-from dealerlake.storage.scratch import scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,7 @@ def landing_header_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each file, naming what is wrong."""
-    path = f"{scratch_folder(spark, 'landing')}/verdicts"
-    return offices.validate(_files(spark, data_dir), path)
+    return offices.validate(_files(spark, data_dir), scratch_lake(spark).bronze)
 
 
 def landing_bronze_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +36,13 @@ def landing_bronze_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines of accepted files that do not fit their header."""
-    path = f"{scratch_folder(spark, 'landing')}/bad_lines"
-    return offices.quarantine_bad_lines(_files(spark, data_dir), path)
+    return offices.quarantine_bad_lines(_files(spark, data_dir), scratch_lake(spark).bronze)
 
 
 def landing_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the current files of all offices into one stored Silver table."""
     curated = offices.curate(_files(spark, data_dir))
-    return store(curated, scratch_lake(spark).silver, CURATED)
+    return store(curated, scratch_lake(spark).silver, CURATED).drop(SOURCE_FILE, INGESTED_AT)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

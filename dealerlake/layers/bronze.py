@@ -40,9 +40,8 @@ def annotate(delivered: DataFrame) -> DataFrame:
     """
     require_columns(delivered, KEY_FIELDS, "the delivery")
     fields = [quoted(name) for name in source_columns(delivered)]
-    return delivered.replace("", None, subset=fields).withColumns(
-        {**event_columns(), RECORD_HASH: _record_hash(*fields)}
-    )
+    hashed = delivered.withColumn(RECORD_HASH, _record_hash(*fields))
+    return hashed.replace("", None, subset=fields).withColumns(event_columns())
 
 
 def current_rows(snapshot: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def signal_totals(report: DataFrame, claims: DataFrame) -> DataFrame:
     }
     observations = [
         F.struct(
-            F.col(dealer).alias(DEALER), F.lit(name).alias("signal"), value.cast("double").alias("x")
+            F.col(dealer).alias(DEALER),
+            F.lit(name).alias("signal"),
+            value.cast("double").alias("x"),
         )
         for name, (dealer, value) in signals.items()
     ]

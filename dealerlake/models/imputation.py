@@ -38,7 +38,8 @@ def estimate_amounts(curated: DataFrame) -> DataFrame:
     for depth in range(len(TARIFF), 0, -1):
         cell, median = list(TARIFF[:depth]), f"median_{depth}"
         usable = medians.where((F.col("depth") == depth) & (F.col("rows") >= MIN_CELL_ROWS))
-        estimated = estimated.join(usable.select(*cell, F.col("median").alias(median)), cell, "left")
+        lookup = usable.select(*cell, F.col("median").alias(median))
+        estimated = estimated.join(lookup, cell, "left")
         fallbacks.append(median)
     overall = medians.where(F.col("depth") == 0).first()
     last_resort = F.lit(overall["median"] if overall else 0.0)

@@ -3,7 +3,9 @@ WITH RECURSIVE reached (member, least_member) USING KEY (member) AS (
     SELECT DISTINCT member, member FROM links
     UNION ALL
     SELECT member, min(offer)
-    FROM (SELECT token, min(least_member) AS offer FROM reached JOIN links USING (member) GROUP BY 1)
+    FROM (
+        SELECT token, min(least_member) AS offer FROM reached JOIN links USING (member) GROUP BY ALL
+    )
     JOIN links USING (token)
     JOIN recurring.reached AS known USING (member)
     WHERE offer < known.least_member

@@ -10,9 +10,13 @@ from dealerlake.columns import PERIOD
 DEFAULT_PERIOD = "2025-03"
 
 
+def is_period(text: str) -> bool:
+    return bool(re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", text))
+
+
 def check_period(period: str) -> str:
     """Return ``period`` if it is a month written ``YYYY-MM``, and fail otherwise."""
-    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", period):
+    if not is_period(period):
         raise ValueError(f"period must be written YYYY-MM, got {period!r}")
     return period
 

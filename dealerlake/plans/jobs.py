@@ -4,6 +4,7 @@ Layers meet only through their stored tables, so each job can be scheduled and r
 """
 
 import time
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +42,26 @@ def store_all(tables: dict[str, DataFrame], layer_base: str, periods: Periods =
     concurrently(spark, writes)
 
 
-def put_in_force(history: DataFrame, loads: dict[str, int], bronze_base: str) -> None:
-    """Make the given load of each period its snapshot and the source of its current rows.
-
-    Both tables derive from the stored history. The text is thus parsed only once, and a load has
-    the same technical columns in all three tables.
-    """
+def put_in_force(
+    history: DataFrame,
+    loads: dict[str, int],
+    bronze_base: str,
+    names: Sequence[str] = (SNAPSHOT, CURRENT),
+) -> None:
+    """Replace each given period's snapshot and current rows by those of its load, even if empty."""
     snapshot = history.where(F.col(LOAD_ID).isin(list(loads.values())))
-    store_all({SNAPSHOT: snapshot, CURRENT: bronze.current_rows(snapshot)}, bronze_base, loads)
+    tables = {SNAPSHOT: snapshot, CURRENT: bronze.current_rows(snapshot)}
+    store_all({name: tables[name] for name in names}, bronze_base, list(loads))
 
 
 def _ingest(rows: DataFrame, in_force: dict[str, int], bronze_base: str) -> None:
+    """Write the history, and derive the other two tables from its stored rows.
+
+    The text is thus parsed only once, and a load has the same technical columns in all three.
+    """
     history = layer_table(rows.sparkSession, bronze_base, HISTORY).declaring(rows.schema)
     history.append(rows)
-    put_in_force(history.read(in_force), in_force, bronze_base)
+    put_in_force(history.read(list(in_force)), in_force, bronze_base)
 
 
 def ingest_file(
@@ -81,8 +88,7 @@ def ingest_file(
 
 def ingest_deliveries(deliveries: Deliveries, bronze_base: str) -> None:
     """Append many loads to the history in one job, and put the newest of each period in force."""
-    in_force = dict(deliveries.newest().loads.select(PERIOD, LOAD_ID).collect())
-    _ingest(bronze.annotate(deliveries.rows()), in_force, bronze_base)
+    _ingest(bronze.annotate(deliveries.rows()), deliveries.in_force(), bronze_base)
 
 
 def build_silver(
@@ -117,6 +123,12 @@ def build_gold(
     store_all(gold.star(curated), gold_base, periods)
 
 
+def store_with_star(curated: DataFrame, lake: Lake, periods: Periods = None) -> None:
+    """Replace periods of Silver by rows that were curated elsewhere, and build their star."""
+    stored = store(curated, lake.silver, CURATED, periods)
+    store_all(gold.star(stored), lake.gold, periods)
+
+
 def run_month(
     spark: SparkSession,
     raw_path: str,

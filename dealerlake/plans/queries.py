@@ -20,11 +20,11 @@ from dealerlake.columns import (
     SOURCE_FILE,
 )
 from dealerlake.functions.measures import money_sum
-from dealerlake.layers import bronze, gold, silver, views
+from dealerlake.layers import gold, silver, views
 from dealerlake.periods import DEFAULT_PERIOD
 from dealerlake.plans import jobs, sync, warehouse
 from dealerlake.plans.lake import CURATED, CURRENT, HISTORY, SNAPSHOT, Lake, scratch_lake
-from dealerlake.sources import tsv
+from dealerlake.sources import tsv, zone
 from dealerlake.sources.deliveries import read_deliveries
 from dealerlake.sources.inputs import REPORT_FIELDS
 from dealerlake.storage.scratch import pin
@@ -52,26 +52,26 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(HISTORY).select(*_BRONZE_COLUMNS)
 
 
-def bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each period's newest load in full."""
-    stored = jobs.store(views.snapshot(spark, data_dir), scratch_lake(spark).bronze, SNAPSHOT)
-    return stored.select(*_BRONZE_COLUMNS)
+def _lake_with_bronze(spark: SparkSession, data_dir: str, name: str) -> Lake:
+    """A scratch lake with one Bronze table, in which each period's newest load is in force."""
+    lake, in_force = scratch_lake(spark), read_deliveries(spark, data_dir).in_force()
+    jobs.put_in_force(views.history(spark, data_dir), in_force, lake.bronze, [name])
+    return lake
 
 
-def _store_current_rows(lake: Lake, data_dir: str) -> DataFrame:
-    current = bronze.current_rows(views.snapshot(lake.spark, data_dir))
-    return jobs.store(current, lake.bronze, CURRENT)
+def bronze_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each period's newest load in full."""
+    return _lake_with_bronze(spark, data_dir, SNAPSHOT).read(SNAPSHOT).select(*_BRONZE_COLUMNS)
 
 
 def bronze_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last record of the day for each phone of each period's newest load."""
-    return _store_current_rows(scratch_lake(spark), data_dir).select(*_BRONZE_COLUMNS)
+    return _lake_with_bronze(spark, data_dir, CURRENT).read(CURRENT).select(*_BRONZE_COLUMNS)
 
 
 def silver_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the stored current rows of all periods."""
-    lake = scratch_lake(spark)
-    _store_current_rows(lake, data_dir)
+    lake = _lake_with_bronze(spark, data_dir, CURRENT)
     curated = jobs.build_silver(spark, lake.bronze, lake.silver, periods=None)
     return curated.select(*_BRONZE_COLUMNS, EVENT_DATE, EVENT_TIME, PHONE, *silver.QUALITY_COLUMNS)
 
@@ -93,7 +93,7 @@ def claims_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*_REQUEST, *details, *silver.QUALITY_COLUMNS, RECORD_HASH, INGESTED_AT)
 
 
-def lake_with_star(curated: DataFrame) -> Lake:
+def _lake_with_star(curated: DataFrame) -> Lake:
     """A scratch lake that holds ``curated`` and the star built from its stored copy."""
     lake = scratch_lake(curated.sparkSession)
     lake.table(CURATED).replace(curated)
@@ -103,12 +103,12 @@ def lake_with_star(curated: DataFrame) -> Lake:
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star of the monthly report, and return its facts."""
-    return lake_with_star(views.curated(spark, data_dir)).read(gold.FACTS)
+    return _lake_with_star(views.curated(spark, data_dir)).read(gold.FACTS)
 
 
 def claims_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star of the claims, which lack the channel and four amounts; return its facts."""
-    return lake_with_star(views.curated_claims(spark, data_dir)).read(gold.FACTS).drop(SOURCE_FILE)
+    return _lake_with_star(views.curated_claims(spark, data_dir)).read(gold.FACTS).drop(SOURCE_FILE)
 
 
 def _store_dimension(name: str, members: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def gold_dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_run(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Run a period's newest file through all layers twice, and count the tables after each run."""
     base = scratch_lake(spark).base
-    raw_path = tsv.landing_path(f"{base}/raw", period)
+    raw_path = zone.landing_path(f"{base}/raw", period)
     tsv.land_report(read_deliveries(spark, data_dir).of_period(period).newest().rows(), raw_path)
     first = jobs.run_month(spark, raw_path, base, period, tsv.LANDED)
     second = jobs.run_month(spark, raw_path, base, period, tsv.LANDED)
@@ -190,5 +190,5 @@ def resume_after_stop(
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver and the star in a database of their own, and read its flat view."""
     database = f"dealerlake_{uuid.uuid4().hex}"
-    warehouse.publish(lake_with_star(views.curated(spark, data_dir)), database)
+    warehouse.publish(_lake_with_star(views.curated(spark, data_dir)), database)
     return warehouse.flat_requests(spark, database)

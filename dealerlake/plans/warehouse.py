@@ -5,13 +5,13 @@ from pyspark.sql.types import StructType
 
 from dealerlake.columns import PERIOD, quoted
 from dealerlake.plans.lake import CURATED, GOLD_TABLES, Lake
-from dealerlake.sources.tsv import REPORT_SOURCE
+from dealerlake.sources.zone import REPORT_SOURCE
+from dealerlake.storage.files import Location
 from dealerlake.storage.tables import PeriodTable
 
 FLAT_VIEW = "gold_requests_flat"
 
 # Dimensions are unique by key and period, so the outer joins neither lose nor double a fact.
-# The customer dimension, the one sure to need a shuffle, is joined while the rows are narrowest.
 _FLAT_VIEW_QUERY = """
     SELECT fact._periodo, _record_hash, fact_id, ts_evento, monto_total,
            day.fecha, anio_mes, dia_semana, semana_anio,
@@ -23,6 +23,9 @@ _FLAT_VIEW_QUERY = """
     LEFT JOIN {database}.gold_dim_cliente AS customer USING (sk_cliente, _periodo)
 """
 
+# Division that gives null for a zero divisor, under the name that other SQL dialects have for it.
+_SAFE_DIVIDE = "safe_divide(x DOUBLE, y DOUBLE) RETURNS DOUBLE RETURN try_divide(x, y)"
+
 
 def publish(lake: Lake, database: str, source: str = REPORT_SOURCE) -> None:
     """Register ``silver_SOURCE_curated``, the five ``gold_`` tables and the flat view.
@@ -33,13 +36,14 @@ def publish(lake: Lake, database: str, source: str = REPORT_SOURCE) -> None:
     spark, schema_name = lake.spark, quoted(database)
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {schema_name} LOCATION :path",
-        args={"path": f"{lake.base}/warehouse"},
+        args={"path": Location(spark, f"{lake.base}/warehouse").full_path()},
     )
     names = {CURATED: f"silver_{source}_{CURATED}"} | {name: f"gold_{name}" for name in GOLD_TABLES}
     for stored_as, published_as in names.items():
         _register(lake.table(stored_as), f"{schema_name}.{quoted(published_as)}")
     flat_view = _FLAT_VIEW_QUERY.format(database=schema_name)
     spark.sql(f"CREATE OR REPLACE VIEW {schema_name}.{FLAT_VIEW} AS {flat_view}")
+    spark.sql(f"CREATE FUNCTION IF NOT EXISTS {schema_name}.{_SAFE_DIVIDE}")
 
 
 def flat_requests(spark: SparkSession, database: str) -> DataFrame:
@@ -50,8 +54,11 @@ def flat_requests(spark: SparkSession, database: str) -> DataFrame:
 def _register(table: PeriodTable, name: str) -> None:
     """Point a catalog name at a stored table. Its size is recorded for the choice of joins."""
     spark, schema = table.spark, table.read().schema
+    path = Location(spark, table.path).full_path()
     if spark.catalog.tableExists(name):
-        _check_location(table, name)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if properties.get("published_from") != path:
+            raise ValueError(f"{name} exists and was not published from {path}")
         known = {column.lower() for column in spark.table(name).columns}
         added = StructType([field for field in schema if field.name.lower() not in known])
         if added:
@@ -60,13 +67,7 @@ def _register(table: PeriodTable, name: str) -> None:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet PARTITIONED BY ({PERIOD}) "
             "LOCATION :path TBLPROPERTIES (published_from = :path)",
-            args={"path": table.path},
+            args={"path": path},
         )
     spark.catalog.recoverPartitions(name)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
-
-
-def _check_location(table: PeriodTable, name: str) -> None:
-    properties = dict(table.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if properties.get("published_from") != table.path:
-        raise ValueError(f"{name} exists and was not published from {table.path}")

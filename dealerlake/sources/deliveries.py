@@ -72,6 +72,10 @@ class Deliveries:
         }
         return replace(self, loads=self.loads.withColumns(neighbours))
 
+    def in_force(self) -> dict[str, int]:
+        """The id of the load in force, by period."""
+        return dict(self.newest().loads.select(PERIOD, LOAD_ID).collect())
+
     def rows(self, max_listed: int = MAX_LISTED_LOADS) -> DataFrame:
         """The lines of the chosen loads, each with the columns of its load.
 

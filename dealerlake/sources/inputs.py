@@ -50,9 +50,14 @@ _AUDIT_NAMES = {
 }
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where a raw table lies: one file, or a folder of files."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
 def with_audit_names(rows: DataFrame) -> DataFrame:

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dealerlake.columns import LOAD_ID, PERIOD, SOURCE_FILE, quoted, source_columns
-from dealerlake.periods import check_period
 from dealerlake.sources.deliveries import Deliveries
+from dealerlake.sources.zone import REPORT_SOURCE
 from dealerlake.storage.files import Location
 
-REPORT_SOURCE = "line_report"
-
 # Landed parts are read whole, one per task, so they are cut at about 100 MB.
 LINES_PER_PART = 400_000
 
@@ -46,12 +44,6 @@ PLAIN = Dialect()
 LANDED = Dialect(multiline=True)
 
 
-def landing_path(raw_base: str, period: str, source: str = REPORT_SOURCE) -> str:
-    """Where a source's file of one month lies: ``SOURCE/YYYY/MM/SOURCE.tsv``."""
-    year, month = check_period(period).split("-")
-    return f"{raw_base}/{source}/{year}/{month}/{source}.tsv"
-
-
 def clean_header(header: Sequence[str]) -> list[str]:
     """Strip the names and join their words by underscores; unnamed columns become ``_cN``.
 
@@ -126,7 +118,7 @@ def land_deliveries(
     _tsv_writer(placed).partitionBy("year", "month", "load").save(folder)
 
     spark = rows.sparkSession
-    if not any(Location(spark, folder).data_files()):
+    if not any(name.startswith("year=") for name in Location(spark, folder).children()):
         return replace(deliveries, lines=deliveries.lines.limit(0))
     load_folder = F.substring_index(F.substring_index(SOURCE_FILE, "/load=", -1), "/", 1)
     lines = read_tsv(spark, folder, LANDED).withColumn(LOAD_ID, load_folder.cast("bigint"))

@@ -1,6 +1,8 @@
 """The few file operations that the tables need, on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,19 +16,16 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme, as Spark reports it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that goes away with the application. An existing one is refused."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def children(self) -> list[str]:
         """Names of what lies directly in this folder; none if it does not exist."""
         if not self.exists():
@@ -62,3 +61,27 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> Location:
+    folder = Location(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    folder.make_folder()
+    return folder
+
+
+def application_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder of a new name in ``parent``, which is removed when the application ends."""
+    folder = _new_folder(spark, parent, purpose)
+    folder._system.deleteOnExit(folder._path)
+    return folder.path
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name in ``parent``, which is removed if the block succeeds.
+
+    After a failure it stays, since a later run may need its content to recover.
+    """
+    folder = _new_folder(spark, parent, "staging")
+    yield folder.path
+    folder._system.delete(folder._path, True)

@@ -1,11 +1,10 @@
 """Scratch space on shared storage, where intermediate results outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.storage.files import Location
+from dealerlake.storage.files import application_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared one. It lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    return application_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,29 +1,43 @@
 """Parquet tables partitioned by period, in which one period is replaced at a time."""
 
+import dataclasses
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealerlake.columns import PERIOD, quoted
-from dealerlake.storage.files import Location
+from dealerlake.storage.files import Location, staging_folder
 
 # A choice of periods; None stands for all of them.
 Periods = Collection[str] | None
 
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+
+# The last line of the note on a pending rewrite. A note that was cut short lacks it.
 _STAGED = "staged"
-_PUBLISHED = "published"
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
-    return spark.read.schema(schema).format("parquet").load([]).limit(0)
+    nothing = F.lit(None).cast(_parsed(schema))
+    return spark.range(1).select(nothing.alias("row")).select("row.*").limit(0)
+
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table that may not have been written yet."""
+    if not Location(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class PeriodTable:
     """A folder of Parquet files with one subfolder per period.
 
@@ -50,14 +64,12 @@ class PeriodTable:
 
     def declaring(self, schema: StructType | str) -> "PeriodTable":
         """The same table read under a known schema, or part of it, which spares its footers."""
-        return PeriodTable(self.spark, self.path, schema, self.period_column)
+        return dataclasses.replace(self, schema=schema)
 
     def read(self, periods: Periods = None) -> DataFrame:
         """Read some periods. The files of the others are not even listed."""
         folders = list(self._folders(periods).values())
-        schema = self.schema or self._stored_schema(folders)
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
+        schema = _parsed(self.schema or self._stored_schema(folders))
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -92,26 +104,30 @@ class PeriodTable:
 
         The new rows are staged beside the table first, and ``verify`` may compare the old and the
         staged rows and raise. A stop before that leaves the table as it was; after it, the next
-        write or ``recover`` finishes the job from the staged copy.
+        write or ``recover`` finishes the job from the staged copy. If none of the periods is stored
+        yet, there is nothing to lose, and the rows are written directly.
         """
         self.recover()
+        replaced = list(self._folders(periods))
         old_rows = self.read(periods)
         new_rows = change(old_rows)
-        staging = self._staging.declaring(new_rows.schema)
-        writer = self._writer(new_rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(staging.path)
-        staging._keep_readable(new_rows)
-        if verify:
-            verify(old_rows, staging.read())
-        replaced = list(self._folders(periods))
-        self._rewrite_state.write_note("\n".join([*replaced, _STAGED]))
-        self._publish(staging, replaced)
+        if not replaced:
+            self._overwrite(new_rows, replaced)
+            return
+        with staging_folder(self.spark, self._rewrites) as folder:
+            staged = dataclasses.replace(self, path=folder, schema=new_rows.schema)
+            staged.append(new_rows)
+            if verify:
+                verify(old_rows, staged.read())
+            self._pending_rewrite.write_note("\n".join([staged.name, *replaced, _STAGED]))
+            self._publish(staged, replaced)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it replaced the old files."""
-        *replaced, state = self._rewrite_state.read_note().split("\n")
-        if state == _STAGED:
-            self._publish(self._staging, replaced)
+        note = self._pending_rewrite.read_note().split("\n")
+        if note[-1] == _STAGED:
+            staged = dataclasses.replace(self, path=f"{self._rewrites}/{note[0]}", schema=None)
+            self._publish(staged, periods=note[1:-1])
 
     def _overwrite(self, rows: DataFrame, periods: Periods) -> None:
         """Spark only overwrites the partitions that receive rows.
@@ -130,18 +146,17 @@ class PeriodTable:
                 self._write_no_rows(rows, folder)
         self._keep_readable(rows)
 
-    def _publish(self, staging: "PeriodTable", periods: list[str]) -> None:
-        self._overwrite(staging.read(), periods)
-        self._rewrite_state.write_note(_PUBLISHED)
+    def _publish(self, staged: "PeriodTable", periods: list[str]) -> None:
+        self._overwrite(staged.read(), periods)
+        self._pending_rewrite.write_note("")
 
     @property
-    def _staging(self) -> "PeriodTable":
-        path = f"{self.path.rstrip('/')}.rewrite/rows"
-        return PeriodTable(self.spark, path, self.schema, self.period_column)
+    def _rewrites(self) -> str:
+        return f"{self.path.rstrip('/')}.rewrites"
 
     @property
-    def _rewrite_state(self) -> Location:
-        return self._at(f"{self.path.rstrip('/')}.rewrite/state")
+    def _pending_rewrite(self) -> Location:
+        return self._at(f"{self._rewrites}/pending")
 
     def _at(self, path: str) -> Location:
         return Location(self.spark, path)

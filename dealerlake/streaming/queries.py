@@ -6,7 +6,6 @@ them, and answers from the table that the stream stored.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dealerlake.columns import (
     DEALER,
@@ -18,102 +17,47 @@ from dealerlake.columns import (
     PHONE,
     RECORD_HASH,
 )
-from dealerlake.layers import silver
-from dealerlake.plans.lake import CURATED, scratch_lake
-from dealerlake.sources.inputs import read_input
-from dealerlake.storage.scratch import scratch_folder
-from dealerlake.streaming import claims, landing, report
+from dealerlake.plans.lake import scratch_lake
+from dealerlake.streaming import jobs
 from dealerlake.streaming.runner import replay
 
 
 def stream_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the report's lines into the history, and count the copies of each load's records."""
-    folder = scratch_folder(spark, "stream")
-    path, loads = f"{folder}/history", read_input(spark, data_dir, "report_loads")
-
-    def job(lines: DataFrame) -> DataStreamWriter:
-        return report.append_history(report.bronze_stream(lines, loads), path)
-
-    replay(spark, data_dir, ["report_rows"], job, folder)
-    record = (
-        f"{LOAD_ID} bigint, {RECORD_HASH} string, {PERIOD} string, "
-        "_fecha_evt date, _hora_evt timestamp"
-    )
-    history = spark.read.schema(record).parquet(path).withColumnRenamed(LOAD_ID, "load_id")
-    records = history.groupBy("load_id", RECORD_HASH, PERIOD, "_fecha_evt", "_hora_evt")
-    return records.agg(F.count("*").alias("copies"))
+    history = replay(spark, data_dir, jobs.report_history(data_dir, scratch_lake(spark)))
+    record = (F.col(LOAD_ID).alias("load_id"), RECORD_HASH, PERIOD, "_fecha_evt", "_hora_evt")
+    return history.groupBy(*record).agg(F.count("*").alias("copies"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivery's usable rows while they arrive."""
-    folder = scratch_folder(spark, "stream")
-    counts = report.quality_table(spark, f"{folder}/quality")
-    loads = read_input(spark, data_dir, "report_loads")
-
-    def job(lines: DataFrame) -> DataStreamWriter:
-        return report.monitor_quality(report.bronze_stream(lines, loads), counts)
-
-    replay(spark, data_dir, ["report_rows"], job, folder)
-    return counts.read()
+    """Stream the report's lines, and return each delivery's final quality counts."""
+    return replay(spark, data_dir, jobs.report_quality(data_dir, scratch_lake(spark)))
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver and the star as loads are announced, and return the headline figures."""
-    lake, lines = scratch_lake(spark), read_input(spark, data_dir, "report_rows")
-
-    def job(announcements: DataFrame) -> DataStreamWriter:
-        return report.refresh_star(announcements, lines, lake)
-
-    replay(spark, data_dir, ["report_loads"], job, lake.base)
-    return report.headline_table(lake).read()
+    """Stream the announcements of loads, and return each period's final headline figures."""
+    return replay(spark, data_dir, jobs.star_refresh(data_dir, scratch_lake(spark)))
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the offices' files as they arrive, and return each one's newest good file."""
-    folder = scratch_folder(spark, "stream")
-
-    def job(files: DataFrame) -> DataStreamWriter:
-        return landing.track_files(files, folder)
-
-    replay(spark, data_dir, ["landing_files"], job, folder)
-    return landing.status_table(spark, folder).read()
+    """Stream the offices' files, and return the newest good file of each source and period."""
+    return replay(spark, data_dir, jobs.office_files(data_dir, scratch_lake(spark)))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert arriving claims into their curated table."""
-    lake = scratch_lake(spark)
-    schema = claims.clean_claims(read_input(spark, data_dir, "claim_rows")).schema
-    curated = lake.table(CURATED).declaring(schema)
-
-    def job(claim_rows: DataFrame) -> DataStreamWriter:
-        return claims.upsert_curated(claims.clean_claims(claim_rows), curated)
-
-    replay(spark, data_dir, ["claim_rows"], job, lake.base)
-    return curated.read().select(
+    """Stream the claims, and return the curated table that their upserts leave."""
+    curated = replay(spark, data_dir, jobs.curated_claims(data_dir, scratch_lake(spark)))
+    return curated.select(
         PERIOD, PHONE, EVENT_DATE, EVENT_TIME, DEALER, "total", "dq_score", RECORD_HASH, INGESTED_AT
     )
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the distinct claims per day and dealer as they arrive."""
-    folder = scratch_folder(spark, "stream")
-    totals = claims.totals_table(spark, f"{folder}/totals")
-
-    def job(claim_rows: DataFrame) -> DataStreamWriter:
-        return claims.total_by_day(claims.clean_claims(claim_rows), totals)
-
-    replay(spark, data_dir, ["claim_rows"], job, folder)
-    return totals.read().drop("event_month")
+    """Stream the claims, and return their final totals per day and dealer."""
+    totals = replay(spark, data_dir, jobs.claim_totals(data_dir, scratch_lake(spark)))
+    return totals.drop("event_month")
 
 
 def stream_claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match claims with reported requests of the same line and time, whichever arrives first."""
-    folder = scratch_folder(spark, "stream")
-    path, loads = f"{folder}/matches", read_input(spark, data_dir, "report_loads")
-
-    def job(claim_rows: DataFrame, lines: DataFrame) -> DataStreamWriter:
-        reported = silver.clean(report.bronze_stream(lines, loads))
-        return claims.append_matches(claims.clean_claims(claim_rows), reported, path)
-
-    replay(spark, data_dir, ["claim_rows", "report_rows"], job, folder)
-    return claims.stored_matches(spark, path)
+    """Stream the claims and the report's lines, and return their matches."""
+    return replay(spark, data_dir, jobs.claim_matches(data_dir, scratch_lake(spark)))

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from dealerlake.columns import LOAD_ID, MONEY_TOTAL, PERIOD
 from dealerlake.functions.measures import money_sum, percentage, ratio, tally
 from dealerlake.layers import bronze, gold, silver
-from dealerlake.plans import jobs
-from dealerlake.plans.lake import CURATED, Lake
+from dealerlake.plans.jobs import store_with_star
+from dealerlake.plans.lake import Lake
 from dealerlake.plans.ledger import Ledger, awaiting
 from dealerlake.sources.deliveries import Deliveries
 from dealerlake.sources.inputs import with_audit_names
@@ -87,8 +87,7 @@ def refresh_star(announcements: DataFrame, report_rows: DataFrame, lake: Lake) -
         if not periods:
             return
         curated = silver.curate(bronze.annotate(Deliveries(due, lines).rows()))
-        stored = jobs.store(curated, lake.silver, CURATED, periods)
-        jobs.store_all(gold.star(stored), lake.gold, periods)
+        store_with_star(curated, lake, periods)
         headline_table(lake).replace(_headlines(lake, due, periods), periods)
         ledger.record(due, _REFRESHED)
 

@@ -1,81 +1,95 @@
-"""Feed and run the streams. Each job is a writer; this module gives it input and a checkpoint."""
+"""Feed and run the streams: from folders that files arrive in, or by replaying stored tables."""
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dealerlake.session import session_settings
-from dealerlake.sources.inputs import SCHEMAS, read_input
+from dealerlake.sources.inputs import SCHEMAS, input_path, read_input
 from dealerlake.storage.files import Location
+from dealerlake.storage.scratch import scratch_folder
 
-# Used unless the session has its own. A stream keeps its provider for the life of its checkpoint.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# State on disk, unless the session names a provider of its own.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+_MAX_FILE_AGE = "3650d"
+
 # A replay delivers this many waves of files, and restarts its stream after the first.
 WAVES = 3
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A ``writer`` that takes one stream per raw table, and a way to read what it has stored."""
+
+    tables: tuple[str, ...]
+    writer: Callable[..., DataStreamWriter]
+    result: Callable[[], DataFrame]
+
+
 def watch(
-    spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of a raw table as they arrive under ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    """Stream the files that arrive in the folder ``inbox/TABLE.parquet``, under its schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return reader.parquet(input_path(inbox, table))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a job, or resume it from its checkpoint."""
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    """Start a stream, or resume it from its checkpoint."""
+    with session_settings(spark, {} if spark.conf.get(_PROVIDER, None) else STATE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a job over all that has arrived since its last run, then stop it."""
+    """Run a stream over all that has arrived since its last run, then stop it."""
     start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: list[str],
-    job: Callable[..., DataStreamWriter],
-    folder: str,
-) -> None:
+def replay(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     """Run a job over stored raw tables as if their rows arrived in waves, with one restart.
 
-    ``job`` takes one stream per table. The files and the checkpoint go into the new ``folder``.
+    Its state ends with the replay, so unless the session says otherwise it has one part per core.
     """
-    wave_sizes = [_cut_into_waves(spark, data_dir, table, folder) for table in tables]
+    folder = scratch_folder(spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    sizes = {table: _cut_into_waves(spark, data_dir, table, waiting) for table in job.tables}
+    partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     for waves in (range(1), range(1, WAVES)):
-        streams = []
-        for table, wave_size in zip(tables, wave_sizes):
-            inbox = f"{folder}/inbox/{table}"
-            Location(spark, inbox).make_folder()
-            for wave in waves:
-                waiting = Location(spark, f"{folder}/waiting/{table}/wave={wave}")
-                if waiting.exists():
-                    waiting.move_to(f"{inbox}/{wave}")
-            streams.append(watch(spark, table, inbox, wave_size))
-        drain(spark, job(*streams), f"{folder}/checkpoint")
-
-
-def _cut_into_waves(spark: SparkSession, data_dir: str, table: str, folder: str) -> int:
+        for table in job.tables:
+            _deliver(spark, input_path(waiting, table), input_path(inbox, table), waves)
+        writer = job.writer(*(watch(spark, inbox, table, sizes[table]) for table in job.tables))
+        with session_settings(spark, {_PARTITIONS: partitions}):
+            drain(spark, writer, f"{folder}/checkpoint")
+    return job.result()
+
+
+def _cut_into_waves(spark: SparkSession, data_dir: str, table: str, waiting: str) -> int:
     """Deal all of a table's rows out to the waves, and count the files of one wave."""
-    waiting = f"{folder}/waiting/{table}"
     wave = F.pmod(F.monotonically_increasing_id(), F.lit(WAVES))
-    read_input(spark, data_dir, table).withColumn("wave", wave).write.parquet(
-        waiting, partitionBy="wave"
-    )
-    files = spark.read.schema(SCHEMAS[table]).parquet(waiting).inputFiles()
-    return math.ceil(len(files) / WAVES)
+    rows = read_input(spark, data_dir, table).withColumn("wave", wave)
+    rows.write.partitionBy("wave").parquet(input_path(waiting, table))
+    return math.ceil(len(read_input(spark, waiting, table).inputFiles()) / WAVES)
+
+
+def _deliver(spark: SparkSession, waiting: str, inbox: str, waves: range) -> None:
+    Location(spark, inbox).make_folder()
+    for wave in waves:
+        files = Location(spark, f"{waiting}/wave={wave}")
+        if files.exists():
+            files.move_to(f"{inbox}/{wave}")

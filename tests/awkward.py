@@ -106,15 +106,16 @@ def _office_file(chance: random.Random) -> bytes:
         pools = (_VALUES.get("_".join(name.lower().split()), ["x", "é"]) for name in header)
         values = [chance.choice([*pool[:60], "", " "]).replace("\n", "") for pool in pools]
         values = [f'"{v}"' if "\t" in v or chance.random() < 0.1 else v for v in values]
-        ragged = chance.choice([values] * 6 + [values[:3], [*values, "", "extra"], [" ", ""], header])
-        lines.append("\t".join(ragged))
+        misfits = [values[:3], [*values, "", "extra"], [" ", ""], header]
+        lines.append("\t".join(chance.choice([values] * 6 + misfits)))
     text = chance.choice(["\n", "\r\n"]).join([*chance.choice([[], ["", " \t"]]), *lines])
     text += chance.choice(["", "\n", "\r"])
     return text.encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"]), "replace")
 
 
 def _landing_files(chance: random.Random) -> list[dict]:
-    broken = [b"", b"\n \t\n", b"\xef\xbb\xbf", b"\xef\xbb\xbfFECHA\tHORA\t\xff", b"FECHA;HORA\n1;2"]
+    broken = [b"", b"\n \t\n", b"\xef\xbb\xbf", b"\xef\xbb\xbfFECHA\tHORA\t\xff"]
+    broken += [b"FECHA;HORA\n1;2"]
     broken += [b"TELF_CLIENTE\tFECHA\tHORA\tRuc\tRUC\n1", b"TELF_CLIENTE\tFECHA\tHORA\t\t\n1"]
     contents = [_office_file(chance) for _ in range(40)] + broken
     paths = [

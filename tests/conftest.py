@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,12 +1,15 @@
+import shutil
 from functools import partial
 
 import pytest
 
 from dealerlake.cli import main
+from dealerlake.layers.gold import FACTS
 from dealerlake.plans.lake import Lake
 from dealerlake.reports import REPORTS
 from dealerlake.session import concurrently, session_settings
-from tests.support import assert_same_table, expected, rows_of
+from dealerlake.storage.tables import PeriodTable
+from tests.support import assert_same_table, expected, line, load, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +40,58 @@ def test_the_three_layer_jobs_connect_by_default(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "totals"))) == [("MÓDULO", 1, 0)]
 
 
+def land(raw, source, month, text):
+    path = raw / source / month / f"{source}.tsv"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text)
+
+
+def test_landed_months_are_run_each_under_its_own_header(spark, run, tmp_path):
+    raw = tmp_path / "zone"
+    land(raw, "shop", "2024/12", "not a report")
+    land(raw, "shop", "2025/01", "TELF_CLIENTE\tFECHA\tHORA\tRUC\n1\t\t\t20-1\n")
+    land(raw, "shop", "2025/02", "Ruc Entidad\tHORA\tFECHA\tTELF_CLIENTE\n20-2\t\t\t2\n")
+    land(raw, "shop", "2025/old", "not a report")
+    run("months", raw, tmp_path, "--source", "shop", "--first", "2025-01")
+    dealers = Lake(spark, str(tmp_path)).read("dim_entidad").select("_periodo", "ruc_entidad")
+    assert rows_of(dealers) == [("2025-01", "201"), ("2025-02", "202")]
+
+
+def test_office_files_are_ingested_once_and_replaced_when_sent_again(spark, run, tmp_path):
+    raw, lake, header = tmp_path / "zone", Lake(spark, str(tmp_path)), "TELF_CLIENTE\tFECHA\tHORA\n"
+    land(raw, "north side", "2025/03", header + "1\n")
+    land(raw, "south", "2025/03", header + "2\n")
+    land(raw, "west", "2025/03", "TELF_CLIENTE;FECHA;HORA\n9\n")
+    run("offices", raw, tmp_path)
+    land(raw, "south", "2025/03", header + "3\n")
+    run("offices", raw, tmp_path)
+    assert rows_of(lake.read("historico").select("telf_cliente")) == [("1",), ("2",), ("3",)]
+    assert rows_of(lake.read(FACTS).select("telefono", "_source_file")) == [
+        ("1", "raw/north side/2025/03/north side.tsv"),
+        ("3", "raw/south/2025/03/south.tsv"),
+    ]
+
+
+def test_a_stream_takes_up_the_files_that_arrived_since_its_last_run(spark, run, tmp_path):
+    inbox = tmp_path / "data" / "claim_rows.parquet"
+    inbox.mkdir(parents=True)
+    for batch in ("1", "2"):
+        claim = load(0, "2025-03", 1) | line(0, batch, total="2,50")
+        written = write_tables(tmp_path / batch, claim_rows=[claim])
+        shutil.copy(f"{written}/claim_rows.parquet", inbox / f"{batch}.parquet")
+        run("stream", "claim-totals", inbox.parent, tmp_path)
+    totals = spark.read.parquet(str(tmp_path / "gold" / "claim_totals"))
+    assert rows_of(totals.select("claims", "total")) == [(2, 5)]
+
+
+def test_statements_and_quarantine_cover_only_their_period(spark, run, base):
+    for period in ("2025-02", "2025-03"):
+        run("statements", base, period)
+    run("quarantine", base)
+    assert PeriodTable(spark, f"{base}/gold/statements").periods() == ["2025-02", "2025-03"]
+    assert PeriodTable(spark, f"{base}/bronze/quarantine").periods() == ["2025-03"]
+
+
 def test_a_malformed_period_is_refused_before_anything_runs(run, capsys):
     with pytest.raises(SystemExit):
         run("month", "report.tsv", "lake", "March")
@@ -52,7 +107,8 @@ def test_every_report_runs_on_a_stored_lake(spark, base, sample_dir):
     def result(report):
         return report(Lake(spark, str(base)), "2025-03").toArrow()
 
-    results = dict(zip(REPORTS, concurrently(spark, [partial(result, r) for r in REPORTS.values()])))
+    tables = concurrently(spark, [partial(result, report) for report in REPORTS.values()])
+    results = dict(zip(REPORTS, tables))
     assert [name for name, table in results.items() if not table.num_rows] == []
     statements = {
         "top-dealers": "marts/top_dealers",

@@ -30,7 +30,7 @@ def test_unique_customers_are_within_five_percent_at_every_grain(spark, data_dir
             phones["all", None, None].append(row["telefono_cliente"])
 
     found = rows_of(queries.approx_unique_customers(spark, data_dir))
-    assert {row[:3]: row[3] for row in found} == {group: len(seen) for group, seen in phones.items()}
+    assert {row[:3]: row[3] for row in found} == {key: len(seen) for key, seen in phones.items()}
     for *group, _, customers in found:
         assert customers == pytest.approx(len(set(phones[tuple(group)])), rel=0.05, abs=2)
 
@@ -57,7 +57,8 @@ def test_quantiles_are_real_amounts_close_in_rank(spark, data_dir):
 
 def test_frequent_keys_are_all_found_and_none_is_rare(spark, data_dir):
     rows = expected("layers/cleaned_history", data_dir).to_pylist()
-    counts = Counter((name, row[name]) for row in rows for name in sketches.KEY_COLUMNS if row[name])
+    keys = ((name, row[name]) for row in rows for name in sketches.KEY_COLUMNS)
+    counts = Counter((name, value) for name, value in keys if value)
     found = rows_of(queries.approx_frequent_keys(spark, data_dir))
     assert {key for key in counts if counts[key] >= 0.005 * len(rows)} <= {row[:2] for row in found}
     for name, value, estimate, total in found:

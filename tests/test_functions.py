@@ -36,8 +36,9 @@ def test_phones_keep_their_digits_without_the_country_code(spark):
 def test_amounts_are_read_strictly(spark):
     numbers = {"1,005": "1.01", "-0,005": "-0.01", "1e3": "1000", " +.5\t": "0.5", "7.": "7"}
     numbers |= {"1e-999999999": "0", "0e99": "0", "9999999999999999.99": "9999999999999999.99"}
-    rejected = ["1.234,56", "S/ 12,50", "NaN", "", ".", "１２", "1e999999999", "9" * 17, "\x011", None]
-    cases = {written: Decimal(value) for written, value in numbers.items()} | dict.fromkeys(rejected)
+    rejected = ["1.234,56", "S/ 12,50", "NaN", "", ".", "１２", "1e999999999", "9" * 17, "\x011"]
+    cases = {written: Decimal(value) for written, value in numbers.items()}
+    cases |= dict.fromkeys([*rejected, None])
     assert evaluate(spark, parsing.parse_amount, cases) == cases
 
 
@@ -67,8 +68,9 @@ def test_spreadsheet_amounts_lose_their_decoration(spark):
 
 
 def test_dates_must_be_real_padded_and_alone(spark):
-    rejected = ["29/02/2025", "1/3/2025", " 01/03/2025", "01/03/2025\n", "01/03/+2025", "01/01/0000"]
-    cases = {"29/02/2024": date(2024, 2, 29), None: None} | dict.fromkeys(rejected)
+    rejected = ["29/02/2025", "1/3/2025", " 01/03/2025", "01/03/2025\n", "01/03/+2025"]
+    rejected += ["01/01/0000", None]
+    cases = {"29/02/2024": date(2024, 2, 29)} | dict.fromkeys(rejected)
     assert evaluate(spark, parsing.parse_date, cases) == cases
 
 
@@ -80,7 +82,8 @@ def test_minutes_are_utc_even_where_the_local_clock_skips(spark):
 
 def test_moments_are_hashed_as_utc_text(spark):
     cases = {"02/11/2025 06:30": "2025-11-02 06:30:00", "01/01/1900 00:01": "1900-01-01 00:01:00"}
-    assert evaluate(spark, lambda name: hashing.utc_text(parsing.parse_minute(name)), cases) == cases
+    written = evaluate(spark, lambda name: hashing.utc_text(parsing.parse_minute(name)), cases)
+    assert written == cases
 
 
 def test_fingerprints_treat_null_as_empty_text(spark):

@@ -32,7 +32,7 @@ def test_a_line_goes_from_text_to_fact(spark):
 
     assert row["_record_hash"] == sha("||".join(values[:-1]))
     assert (row["N.Caso"], row["_caja"], row["_source_file"]) == ("7", " c ", " report.tsv")
-    assert (row["monto_total"], row["ruc_entidad"], row["canal"]) == (Decimal("12.51"), "201", "Web")
+    assert (row.monto_total, row.ruc_entidad, row.canal) == (Decimal("12.51"), "201", "Web")
     assert fact["fact_id"] == sha("900000001||2024-12-30||2024-12-30 09:05:00||2025-03")
     assert (fact["sk_entidad"], fact["sk_canal"]) == (sha("201||"), sha("Web"))
     assert rows_of(gold.date_dimension(curated)) == [

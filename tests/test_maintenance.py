@@ -72,7 +72,7 @@ def test_loads_merge_alike_in_any_order_and_again(spark, awkward_dir, tmp_path):
     assert data_files(base) == files
 
 
-def test_periods_merge_alike_in_any_order_again_and_after_a_correction(spark, awkward_dir, tmp_path):
+def test_periods_merge_alike_in_any_order_again_and_once_corrected(spark, awkward_dir, tmp_path):
     curated = materialize(views.curated(spark, awkward_dir), "curated")
     customers = dimensions.customer_table(spark, str(tmp_path / "customers"))
     mistaken = curated.withColumn("telefono_cliente", F.reverse("telefono_cliente"))
@@ -94,5 +94,5 @@ def test_quarantined_and_accepted_rows_together_are_the_snapshot(spark, awkward_
 def test_the_offices_history_keeps_every_column_of_each_file(spark, tmp_path):
     content = 'FECHA\tHORA\tTelf Cliente\t_caja\tAÑO\r\n\t""\t1\t"a\tb"\r\n'.encode("latin-1")
     files = frame(spark, SCHEMAS["landing_files"], [(1, "stray.tsv", day(1), content)])
-    fields = offices.ingest(files, str(tmp_path)).first()["fields"]
-    assert fields == {"FECHA": None, "HORA": None, "Telf_Cliente": "1", "_caja": "a\tb", "AÑO": None}
+    fields = {"FECHA": None, "HORA": None, "Telf_Cliente": "1", "_caja": "a\tb", "AÑO": None}
+    assert offices.ingest(files, str(tmp_path)).first()["fields"] == fields

@@ -105,8 +105,9 @@ def test_planted_frauds_lead_the_ranking_of_their_period(spark):
     chance, report, claims = random.Random(5), [], []
     for period in ("2025-01", "2025-02", "2025-03"):
         for dealer in range(30):
+            markup = 3 if (dealer, period) == (7, "2025-03") else 1
             for _ in range(20 + 10 * dealer):
-                amount = Decimal(chance.randint(10, 50) * (3 if (dealer, period) == (7, "2025-03") else 1))
+                amount = Decimal(chance.randint(10, 50) * markup)
                 outcome = chance.choice(["BAJA", "RETENIDO", "BAJA", "ANULADO", None])
                 details = (date(2025, 1, 1), period, str(dealer), outcome, amount, amount, True)
                 report.append((f"9{len(report):08}", *details))

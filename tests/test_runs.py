@@ -53,7 +53,9 @@ def contents(lake):
     return {name: rows_of(lake.read(name)) for name in ALL_TABLES}
 
 
-def test_resends_touch_only_their_periods_and_a_second_sync_nothing(deliveries, lake, uninterrupted):
+def test_resends_touch_only_their_periods_and_a_second_sync_nothing(
+    deliveries, lake, uninterrupted
+):
     january = {path for path in data_files(lake.base) if "2025-01" in str(path)}
     sync(deliveries, lake)
     files = data_files(lake.base)
@@ -128,6 +130,8 @@ def test_publishing_again_shows_new_periods_replaced_rows_and_new_columns(
     assert published() == [("2025-01", "1"), ("2025-03", None), ("2025-03", "4"), ("2025-04", "7")]
     zones = spark.sql("SELECT DISTINCT zona FROM sales.silver_line_report_curated")
     assert rows_of(zones) == [(None,), ("sur",)]
+    quotients = spark.sql("SELECT sales.safe_divide(1, 4), sales.safe_divide(1, 0)")
+    assert quotients.first() == (0.25, None)
 
     with pytest.raises(ValueError, match="was not published from"):
         warehouse.publish(Lake(spark, str(shutil.copytree(lake.base, tmp_path / "other"))), "sales")

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from dealerlake.plans.lake import Lake
 from dealerlake.storage.tables import PeriodTable
-from dealerlake.streaming import landing, queries, runner
+from dealerlake.streaming import jobs, landing, queries, runner
 from tests.support import assert_same_table, expected, rows_of, stop_at
 
 
@@ -19,7 +20,9 @@ from tests.support import assert_same_table, expected, rows_of, stop_at
         (queries.stream_gold_refresh, "streaming/period_headlines"),
     ],
 )
-def test_a_batch_that_fails_while_writing_is_redone(spark, awkward_dir, monkeypatch, query, statement):
+def test_a_batch_that_fails_while_writing_is_redone(
+    spark, awkward_dir, monkeypatch, query, statement
+):
     drain = runner.drain
 
     def failing_once(session, writer, checkpoint):
@@ -57,12 +60,12 @@ def test_a_batch_written_but_not_checkpointed_counts_once(
 
 
 def test_stray_and_rejected_files_are_recorded_with_their_reason(spark, awkward_dir, tmp_path):
-    base = str(tmp_path)
-    runner.replay(spark, awkward_dir, ["landing_files"], lambda f: landing.track_files(f, base), base)
+    lake = Lake(spark, str(tmp_path))
+    runner.replay(spark, awkward_dir, jobs.office_files(awkward_dir, lake))
 
     verdicts = expected("landing/file_verdicts", awkward_dir).select(["file_id", "verdict"])
     statuses = expected("landing/file_catalog", awkward_dir).select(["file_id", "file_status"])
     reasons = {file_id: verdict for file_id, verdict in rows_of(verdicts) if verdict != "ok"}
     reasons |= {file_id: status for file_id, status in rows_of(statuses) if status == "stray"}
-    refused = landing.refused_files(spark, base).select("file_id", "verdict")
+    refused = landing.refused_files(spark, lake.bronze).select("file_id", "verdict")
     assert rows_of(refused) == sorted(reasons.items())

@@ -44,7 +44,7 @@ def test_parts_with_different_headers_fail_the_read(spark, tmp_path):
 
 def test_any_text_survives_landing(spark, tmp_path):
     chance = random.Random(2)
-    alphabet = ['"', "\\", "\t", "\n", "\r", " ", "#", ",", "a", "ñ", "😀", "\0", "﻿"]
+    alphabet = ['"', "\\", "\t", "\n", "\r", " ", "#", ",", "a", "ñ", "😀", "\0", "\ufeff"]
 
     def value():
         return "".join(chance.choices(alphabet, k=chance.randrange(5))) or None
@@ -65,7 +65,3 @@ def test_loads_land_by_source_year_and_month_and_are_never_overwritten(spark, tm
     }
     with pytest.raises(Exception, match="already exists"):
         tsv.land_deliveries(deliveries, str(raw))
-
-
-def test_a_month_has_one_landing_path():
-    assert tsv.landing_path("raw", "2025-03", "office") == "raw/office/2025/03/office.tsv"
