@@ -2,20 +2,23 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.analytics.dealers import store_statements
-from dealerlake.history import compaction
+from dealerlake.history import compaction, dimensions
+from dealerlake.history.revisions import curated_as_of
+from dealerlake.history.upsert import merge_deliveries
 from dealerlake.landing.offices import run_offices
 from dealerlake.layers import views
 from dealerlake.periods import DEFAULT_PERIOD, check_period
 from dealerlake.plans import jobs, warehouse
 from dealerlake.plans.lake import ALL_TABLES, CURATED, CURRENT, HISTORY, SNAPSHOT, Lake
-from dealerlake.plans.sync import backfill
+from dealerlake.plans.sync import backfill, stored_deliveries
 from dealerlake.quality.quarantine import split_snapshot
 from dealerlake.reports import REPORTS
-from dealerlake.session import build_session
+from dealerlake.session import build_session, local_session
 from dealerlake.sources import zone
 from dealerlake.sources.deliveries import read_deliveries
 from dealerlake.sources.tsv import PLAIN, Dialect
@@ -87,6 +90,24 @@ def statements(spark: SparkSession, args: Namespace) -> None:
     store_statements(lake.read(CURATED, periods), lake.gold, periods)
 
 
+def customers(spark: SparkSession, args: Namespace) -> None:
+    """Merge a period into the customer dimension that spans all periods."""
+    lake, periods = Lake(spark, args.base), [args.period]
+    table = dimensions.customer_table(spark, f"{lake.gold}/customers")
+    dimensions.merge_customers(table, lake.read(CURATED, periods), periods)
+
+
+def upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge a synced lake's new loads into a table that keeps withdrawn requests."""
+    lake = Lake(spark, args.base)
+    merge_deliveries(stored_deliveries(lake), f"{lake.silver}/merged")
+
+
+def rewind(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild a synced lake's Silver rows as they stood at a past moment. The lake is unchanged."""
+    return _kept(curated_as_of(stored_deliveries(Lake(spark, args.base)), args.moment), args)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Register Silver and the star in the catalog."""
     warehouse.publish(Lake(spark, args.base), args.database, args.source)
@@ -99,11 +120,7 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a stored lake."""
-    result = REPORTS[args.report](Lake(spark, args.base), args.period)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    return _kept(REPORTS[args.report](Lake(spark, args.base), args.period), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +130,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     runner.drain(spark, job.writer(*streams), f"{args.base}/checkpoints/{args.stream}")
 
 
+def _kept(result: DataFrame, args: Namespace) -> DataFrame:
+    """Store a result in full if ``--output`` asks for it, since only its first rows are shown."""
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return result.sparkSession.read.parquet(args.output)
+
+
 def _dialect(args: Namespace) -> Dialect:
     return Dialect(encoding=args.encoding, multiline=args.multiline)
 
@@ -124,12 +149,18 @@ def _period(text: str) -> str:
         raise ArgumentTypeError(str(error)) from error
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _ARGUMENTS = {
     "raw_path": {"help": "a TSV file, or a folder of its parts"},
     "raw_base": {"help": "a landing zone, laid out as SOURCE/YYYY/MM/SOURCE.tsv"},
     "data_dir": {"help": "a folder of raw tables, each stored as NAME.parquet"},
     "base": {"help": "a source's storage base, which holds bronze/, silver/ and gold/"},
     "period": {"nargs": "?", "default": DEFAULT_PERIOD, "type": _period, "help": "YYYY-MM"},
+    "moment": {"type": _moment, "help": "such as 2025-04-10T12:00, in UTC unless it names a zone"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
     "--encoding": {"default": PLAIN.encoding},
@@ -154,6 +185,9 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
     offices: ("raw_base", "base"),
     quarantine: ("base", "period"),
     statements: ("base", "period"),
+    customers: ("base", "period"),
+    upsert: ("base",),
+    rewind: ("base", "moment", "--output"),
     publish: ("base", "database", "--source"),
     compact: ("base", "--table"),
     report: ("report", "base", "period", "--output"),
@@ -163,6 +197,7 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dealerlake", description="Jobs on dealer commission reports.")
+    parser.add_argument("--local", action="store_true", help="tune Spark for a short run here")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for run, arguments in _COMMANDS.items():
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
@@ -174,6 +209,6 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.run(build_session(), args)
+    result = args.run(local_session() if args.local else build_session(), args)
     if result is not None:
         result.show(ROWS_SHOWN, truncate=False)

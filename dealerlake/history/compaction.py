@@ -1,11 +1,14 @@
 """Merge the small files that appends leave in the history, without changing its rows."""
 
+import math
+from functools import partial
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, PERIOD, RECORD_HASH, quoted
 from dealerlake.periods import periods_of
-from dealerlake.session import session_settings
 from dealerlake.storage.scratch import pin
 from dealerlake.storage.tables import PeriodTable
 
@@ -22,35 +25,42 @@ class CompactionError(RuntimeError):
 
 def file_counts(table: PeriodTable) -> DataFrame:
     """The number and total size of each period's data files, from the listing alone."""
-    files = table.spark.read.load(table.path, "binaryFile", _LISTING).groupBy(PERIOD)
+    listing = table.spark.read.load(table.path, "binaryFile", _LISTING)
+    files = listing.dropna(subset=PERIOD).groupBy(PERIOD)
     return pin(files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
 
 
 def compact(table: PeriodTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the periods made of small files, and count the files before and after.
 
-    A period qualifies if it has several files that average under a quarter of the target. Its new
-    files are staged and checked against the old ones before they replace them. Adaptive execution
-    cuts a large period into pieces of about the target, so no period is written by one task.
+    A period qualifies if its bytes would fit in half as many files of the target size. Its new
+    files are staged and checked against the old ones before they replace them.
     """
     table.recover()
     before = file_counts(table)
-    files = F.col("files")
-    scattered = periods_of(before.where((files > 1) & (F.col("bytes") < files * target_bytes / 4)))
-    if scattered:
-        sizes = {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-            "spark.sql.adaptive.enabled": "true",
-        }
-        with session_settings(table.spark, sizes):
-            table.rewrite(_gathered, scattered, _verify_same_rows)
-    return before.select(PERIOD, files.alias("files_before")).join(
-        file_counts(table).select(PERIOD, files.alias("files_after")), PERIOD
+    files_wanted = {}
+    for period, files, size in before.collect():
+        needed = math.ceil(size / target_bytes)
+        if files >= 2 * needed:
+            files_wanted[period] = needed
+    if files_wanted:
+        table.rewrite(partial(_gathered, files_wanted), list(files_wanted), _verify_same_rows)
+    return before.select(PERIOD, F.col("files").alias("files_before")).join(
+        file_counts(table).select(PERIOD, F.col("files").alias("files_after")), PERIOD
     )
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", PERIOD)
+def _gathered(files_wanted: dict[str, int], rows: DataFrame) -> DataFrame:
+    """Deal each period's rows evenly to tasks of its own, one task for each new file.
+
+    Rows are dealt by their place in the old files, which is the same when a task is retried.
+    """
+    counts = list(files_wanted.values())
+    index = F.array_position(F.lit(list(files_wanted)), F.col(PERIOD)).cast("int")
+    first_task = F.element_at(F.lit([0, *accumulate(counts)]), index)
+    tasks = F.element_at(F.lit(counts), index)
+    task = first_task + F.pmod(F.hash(F.monotonically_increasing_id()), tasks)
+    return rows.withColumn("_task", task).repartitionById(sum(counts), "_task").drop("_task")
 
 
 def _verify_same_rows(old: DataFrame, new: DataFrame) -> None:

@@ -15,9 +15,16 @@ from dealerlake.functions.text import is_filled, is_real_line
 from dealerlake.operators.groups import with_running_sums
 from dealerlake.storage.scratch import materialize, pin
 
+# Every dealer is credited with this many ordinary observations, so that one odd request of a tiny
+# dealer does not outrank a pattern.
+PRIOR_OBSERVATIONS = 10
+
 
 def signal_totals(report: DataFrame, claims: DataFrame) -> DataFrame:
-    """The count ``n``, ``sum`` and sum of ``squares`` of each signal, per dealer and period."""
+    """The count ``n``, ``sum`` and sum of ``squares`` of each signal, per dealer and period.
+
+    Tickets are taken on a logarithmic scale, where a misplaced decimal mark weighs little.
+    """
     outcome = F.upper("estado")
     reported = report.select(
         *REQUEST_KEY, DEALER, "estado", "monto_total", "total", F.lit(True).alias("is_reported")
@@ -26,7 +33,7 @@ def signal_totals(report: DataFrame, claims: DataFrame) -> DataFrame:
         *REQUEST_KEY, F.col(DEALER).alias("claimant"), F.col("total").alias("claimed")
     )
     signals = {
-        "ticket": (DEALER, F.col("monto_total")),
+        "ticket": (DEALER, F.log1p(F.abs("monto_total"))),
         "retained": (DEALER, outcome == RETAINED),
         "voided": (DEALER, outcome == VOIDED),
         "untraceable_line": (DEALER, ~is_real_line(PHONE).eqNullSafe(True)),
@@ -77,16 +84,18 @@ def rank_dealers(report: DataFrame, claims: DataFrame) -> DataFrame:
     """Score and rank all dealers of each period, naming the signal that stands out most."""
     totals = materialize(signal_totals(report, claims), "signals")
     n, variance = F.col("n"), F.col("variance")
-    deviation = F.col("sum") / n - F.col("norm")
+    surplus = F.col("sum") - n * F.col("norm")
+    weight = n + PRIOR_OBSERVATIONS
+    deviation = surplus / weight
     # The past is measured against the norms of its own time, so a campaign alarms no one.
     earlier = Window.partitionBy(DEALER, "signal").orderBy(PERIOD)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    past_n = F.sum(n).over(earlier)
-    past_deviation = F.sum(deviation * n).over(earlier) / past_n
+    past_weight = F.sum(n).over(earlier) + PRIOR_OBSERVATIONS
+    past_deviation = F.sum(surplus).over(earlier) / past_weight
     scored = totals.join(pin(peer_norms(totals)), [PERIOD, "signal"]).withColumns(
         {
-            "peer": _excess(deviation, variance / n + F.col("between")),
-            "past": _excess(deviation - past_deviation, variance / n + variance / past_n),
+            "peer": _excess(deviation, variance / weight + F.col("between")),
+            "past": _excess(deviation - past_deviation, variance / weight + variance / past_weight),
         }
     )
 

@@ -1,5 +1,6 @@
 """Spark sessions for the jobs, and two ways of borrowing one."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,20 +16,38 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A short run ends before the JVM's optimising compiler pays off, so only its quick one is used.
+_SHORT_RUN_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session wherever ``spark-submit`` or Spark's defaults put it."""
     builder = SparkSession.builder.appName("dealerlake")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on this machine, for runs of up to a few million rows."""
+    cores = cores or os.cpu_count()
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": _SHORT_RUN_OPTIONS,
+        "spark.buffer.pageSize": "4m",
+    }
+    return build_session({**local, **(settings or {})})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, and put the previous ones back afterwards."""

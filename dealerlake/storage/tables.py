@@ -14,6 +14,9 @@ from dealerlake.storage.files import Location, staging_folder
 # A choice of periods; None stands for all of them.
 Periods = Collection[str] | None
 
+# Hex hashes fill much of these tables. Zstandard halves them, where Snappy gains nothing.
+_DEFAULT_CODEC = "zstd"
+
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 # The last line of the note on a pending rewrite. A note that was cut short lacks it.
@@ -178,7 +181,9 @@ class PeriodTable:
         return files.schema.add(self.period_column, "string")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(self.period_column)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
+        writer = rows.write.format("parquet").option("compression", codec)
+        return writer.partitionBy(self.period_column)
 
     def _write_no_rows(self, like: DataFrame, folder: str) -> None:
         like.drop(self.period_column).limit(0).write.mode("overwrite").parquet(folder)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from dealerlake.session import build_session
+from dealerlake.session import local_session
 from tests import awkward
 from tests.support import write_tables
 
@@ -16,11 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

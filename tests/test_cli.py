@@ -92,6 +92,23 @@ def test_statements_and_quarantine_cover_only_their_period(spark, run, base):
     assert PeriodTable(spark, f"{base}/bronze/quarantine").periods() == ["2025-03"]
 
 
+def test_the_past_is_rebuilt_from_the_stored_history(spark, run, base, sample_dir, tmp_path):
+    run("rewind", base, "2025-04-10", "--output", tmp_path / "past")
+    past = spark.read.parquet(str(tmp_path / "past")).withColumnRenamed("_load_id", "load_id")
+    wanted = expected("history/curated_as_of", sample_dir)
+    assert_same_table(past.select(wanted.column_names).toArrow(), wanted)
+
+
+def test_maintenance_commands_work_on_a_synced_lake(spark, run, base, sample_dir):
+    run("upsert", base)
+    run("customers", base)
+    run("compact", base, "--table", "curated")
+    merged = spark.read.parquet(f"{base}/silver/merged/requests")
+    assert merged.count() == expected("history/merged_requests", sample_dir).num_rows
+    phones = Lake(spark, str(base)).read("dim_cliente", ["2025-03"])
+    assert spark.read.parquet(f"{base}/gold/customers").count() == phones.count()
+
+
 def test_a_malformed_period_is_refused_before_anything_runs(run, capsys):
     with pytest.raises(SystemExit):
         run("month", "report.tsv", "lake", "March")

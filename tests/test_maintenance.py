@@ -42,9 +42,19 @@ def test_only_periods_of_several_small_files_are_rewritten(scattered):
     assert april <= data_files(scattered.path)
 
 
+def test_a_large_period_is_written_by_several_tasks_and_then_left_alone(spark, scattered):
+    # Random values do not compress, so the period keeps its size when its footers are merged.
+    noise = spark.range(0, 100_000, numPartitions=8).select(F.xxhash64("id").alias("id"))
+    scattered.append(noise.withColumn("_periodo", F.lit("2025-03")))
+    size = sum(path.stat().st_size for path in data_files(f"{scattered.path}/_periodo=2025-03"))
+    for files_before in (20, 3):
+        counts = compaction.compact(scattered, target_bytes=size // 3 + 1)
+        assert rows_of(counts)[0] == ("2025-03", files_before, 3)
+
+
 def test_a_compaction_that_would_lose_rows_is_refused(scattered):
     files = data_files(scattered.path)
-    losing_repeats = patch.object(compaction, "_gathered", lambda rows, *_: rows.distinct())
+    losing_repeats = patch.object(compaction, "_gathered", lambda _, rows: rows.distinct())
     with losing_repeats, pytest.raises(compaction.CompactionError, match="2025-03"):
         compaction.compact(scattered)
     assert data_files(scattered.path) == files

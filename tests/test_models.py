@@ -113,6 +113,7 @@ def test_planted_frauds_lead_the_ranking_of_their_period(spark):
                 report.append((f"9{len(report):08}", *details))
                 invented = chance.random() < (0.6 if (dealer, period) == (8, "2025-03") else 0.03)
                 claims.append((f"8{len(report):08}", *details) if invented else report[-1])
+    report.append(("900000000", date(2025, 1, 2), "2025-03", "tiny", "ANULADO", None, None, True))
     schema = (
         "telefono_cliente string, fecha_evento date, _periodo string, ruc_entidad string, "
         "estado string, monto_total decimal(18,2), total decimal(18,2), dq_key_ok boolean"
@@ -121,7 +122,8 @@ def test_planted_frauds_lead_the_ranking_of_their_period(spark):
     ranking = local(ranked, "_periodo", "rank_no")
     march = ranking[ranking["_periodo"] == "2025-03"]
 
-    assert march.rank_no.tolist() == list(range(1, 31))
+    assert march.rank_no.tolist() == list(range(1, 32))
+    assert march.set_index("ruc_entidad").anomaly_score["tiny"] < 1
     leaders = dict(zip(march.ruc_entidad[:2], march.main_signal))
     assert leaders == {"7": "ticket", "8": "unreported_claim"}
     assert march.anomaly_score[:2].min() > 2 * ranking.anomaly_score.drop(march.index[:2]).max()

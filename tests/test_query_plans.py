@@ -11,9 +11,9 @@ from dealerlake.landing import parsing
 from dealerlake.layers import gold, views
 from dealerlake.marts import queries as marts
 from dealerlake.session import session_settings
-from dealerlake.sources.inputs import read_input
+from dealerlake.sources.inputs import SCHEMAS, read_input
 from dealerlake.storage.scratch import materialize
-from tests.support import final_plan
+from tests.support import day, final_plan, frame
 
 
 def shuffles(plan: str) -> int:
@@ -44,11 +44,9 @@ def test_reconciliation_joins_on_the_shuffles_of_deduplication(spark, sample_dir
     assert shuffles(final_plan(analytics.sources_reconcile(spark, sample_dir))) == 2
 
 
-def test_office_files_are_decoded_once_and_never_shuffled(spark, sample_dir):
+def test_office_files_are_decoded_once(spark, sample_dir):
     files = read_input(spark, sample_dir, "landing_files")
-    plan = final_plan(parsing.bronze_rows(parsing.inspect(files)))
-    assert plan.count("ISO-8859-1") == 1
-    assert shuffles(plan) == 0
+    assert final_plan(parsing.bronze_rows(parsing.inspect(files))).count("ISO-8859-1") == 1
 
 
 @pytest.fixture
@@ -66,6 +64,15 @@ def as_if_large(spark):
         yield spark
 
 
+def test_one_large_file_is_parsed_by_many_tasks(as_if_large):
+    content = "\n".join(["TELF_CLIENTE\tFECHA\tHORA", *map(str, range(2, 40_002))]).encode()
+    files = frame(as_if_large, SCHEMAS["landing_files"], [(1, "large.tsv", day(1), content)])
+    rows = parsing.bronze_rows(parsing.inspect(files)).withColumn("task", F.spark_partition_id())
+    lines = dict(rows.where("line_no = telf_cliente").groupBy("task").count().collect())
+    assert sum(lines.values()) == 40_000
+    assert max(lines.values()) <= 10_000
+
+
 def test_an_account_shared_by_most_lines_is_spread_over_all_tasks(as_if_large):
     number = F.col("id")
     curated = as_if_large.range(30_000).select(
