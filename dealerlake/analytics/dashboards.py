@@ -5,29 +5,41 @@ from pyspark.sql import functions as F
 
 from dealerlake.columns import PERIOD, PHONE
 from dealerlake.functions.measures import money_sum, ratio, tally
-from dealerlake.functions.text import blank_to_null, label
+from dealerlake.functions.text import is_filled, label
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
+# The axes of the cube, and what each adds to ``rolled_up`` when it is left out.
+_AXES = {PERIOD: 4, "canal": 2, "estado": 1}
+
 
 def totals_cube(curated: DataFrame) -> DataFrame:
     """Requests, exact customers and commission for every subset of period, channel and outcome.
 
-    ``rolled_up`` adds 4, 2 and 1 for those left out, which tells a total from an unknown value.
+    An axis that is left out is null, and ``rolled_up`` tells such a total from an unknown value.
+    ``cube`` with a distinct count would shuffle all eight copies of each row. Here the rows are
+    shuffled by phone first, so that each task copies and counts its own phones. No phone is hot,
+    since Silver has one row per phone, day and period.
     """
-    axes = (PERIOD, "canal", "estado")
-    requests = curated.withColumns(
-        {"canal": label("canal"), "estado": label("estado"), PHONE: blank_to_null(PHONE)}
+    labels = [label(name).alias(name) for name in ("canal", "estado")]
+    rolled_up = F.col("rolled_up")
+    cell = [
+        F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in _AXES.items()
+    ]
+    phones = (
+        curated.select(PHONE, PERIOD, "monto_total", *labels)
+        .repartition(PHONE)
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_AXES))))))
+        .groupBy(PHONE, rolled_up, *cell)
+        .agg(F.count("*").alias("events"), F.sum("monto_total").alias("monto_total"))
     )
-    cube = requests.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("events"),
-        F.count_distinct(PHONE).alias("customers"),
+    cube = phones.groupBy(rolled_up, *_AXES).agg(
+        F.sum("events").alias("events"),
+        F.count_if(is_filled(PHONE)).alias("customers"),
         money_sum("monto_total").alias("monto_total"),
     )
-    return cube.select("rolled_up", *axes, "events", "customers", "monto_total").withColumn(
-        "ticket_promedio", ratio("monto_total", "events")
-    )
+    return cube.withColumn("ticket_promedio", ratio("monto_total", "events"))
 
 
 def weekly_calendar(facts: DataFrame, dates: DataFrame, channels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.columns import INGESTED_AT, PERIOD, RECORD_HASH, SOURCE_FILE
+from dealerlake.columns import INGESTED_AT, LOAD_ID, PERIOD, RECORD_HASH, SOURCE_FILE
 from dealerlake.sources.deliveries import ARRIVAL_ORDER
 
 _RAW_NAMES = {"telf_cliente": "raw_phone", "fecha": "raw_fecha", "monto_total": "raw_monto_total"}
@@ -12,19 +12,13 @@ _RAW_NAMES = {"telf_cliente": "raw_phone", "fecha": "raw_fecha", "monto_total":
 def trace_facts(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Give each fact its raw values, its copies in the history, and the load that first had it.
 
-    Copies are counted per load first, so a record repeated at will is one row in the join.
+    Each task folds its copies of a record before the shuffle, keeping only the ids of their loads.
     """
     record = [RECORD_HASH, PERIOD]
-    sighting = [*ARRIVAL_ORDER, SOURCE_FILE, *_RAW_NAMES]
-    origins = (
-        history.groupBy(*record, *sighting)
-        .count()
-        .groupBy(*record)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("loads"),
-            F.min(F.struct(*sighting)).alias("first"),
-        )
+    origins = history.groupBy(*record).agg(
+        F.count("*").alias("copies"),
+        F.size(F.collect_set(LOAD_ID)).cast("bigint").alias("loads"),
+        F.min(F.struct(*ARRIVAL_ORDER, SOURCE_FILE, *_RAW_NAMES)).alias("first"),
     )
     first = F.col("first")
     return facts.join(origins, record).select(

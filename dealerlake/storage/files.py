@@ -33,13 +33,14 @@ class Location:
         entries = self._system.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def data_files(self) -> Iterator[str]:
-        """Names of the files that Spark would read in this folder, listed lazily."""
+    def first_data_file(self) -> str | None:
+        """Name of the first file that Spark would read in this folder, if there is any."""
         entries = self._system.listStatusIterator(self._path)
         while entries.hasNext():
             name = entries.next().getPath().getName()
             if not name.startswith(("_", ".")):
-                yield name
+                return name
+        return None
 
     def move_to(self, target: str) -> None:
         if not self._system.rename(self._path, Location(self.spark, target)._path):

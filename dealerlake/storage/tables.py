@@ -133,20 +133,18 @@ class PeriodTable:
             self._publish(staged, periods=note[1:-1])
 
     def _overwrite(self, rows: DataFrame, periods: Periods) -> None:
-        """Spark only overwrites the partitions that receive rows.
+        """Overwrite the periods that receive rows, and empty those of ``periods`` that do not.
 
-        A period whose old files are still there afterwards received none, and is overwritten with
-        a file without rows.
+        Spark leaves the latter as they were. Every write names its files anew, so they are the
+        ones whose first file has not changed.
         """
-        old_files = {
-            folder: next(self._at(folder).data_files(), None)
-            for folder in self._folders(periods).values()
-        }
+        folders = [self._at(folder) for folder in self._folders(periods).values()]
+        first_files = [folder.first_data_file() for folder in folders]
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
-        for folder, old_file in old_files.items():
-            if old_file and self._at(f"{folder}/{old_file}").exists():
-                self._write_no_rows(rows, folder)
+        for folder, first_file in zip(folders, first_files):
+            if folder.first_data_file() == first_file:
+                self._write_no_rows(rows, folder.path)
         self._keep_readable(rows)
 
     def _publish(self, staged: "PeriodTable", periods: list[str]) -> None:

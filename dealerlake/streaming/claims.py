@@ -11,6 +11,7 @@ from dealerlake.functions.measures import money_sum
 from dealerlake.functions.text import blank_to_null, is_real_line
 from dealerlake.layers import bronze, silver
 from dealerlake.operators.ranking import keep_latest
+from dealerlake.operators.repeats import first_sightings
 from dealerlake.periods import periods_of
 from dealerlake.sources.inputs import with_audit_names
 from dealerlake.storage.tables import PeriodTable
@@ -72,10 +73,9 @@ def total_by_day(claims: DataFrame, totals: PeriodTable) -> DataStreamWriter:
     stored and an emitted row the one with more claims is the newer.
     """
     event_day = F.date_from_unix_date(_time_slot(EVENT_TIME, _SECONDS_PER_DAY).cast("int"))
+    records = claims.select(F.unhex(RECORD_HASH).alias("record"), EVENT_TIME, DEALER, "total")
     changed = (
-        claims.dropna(subset=EVENT_TIME)
-        .select(F.unhex(RECORD_HASH).alias("record"), EVENT_TIME, DEALER, "total")
-        .distinct()
+        first_sightings(records.dropna(subset=EVENT_TIME))
         .groupBy(event_day.alias("event_day"), blank_to_null(DEALER).alias(DEALER))
         .agg(
             F.count("*").alias("claims"),
@@ -98,7 +98,7 @@ def matches(claims: DataFrame, report: DataFrame, minutes: int = MATCH_MINUTES)
 
     def records(cleaned: DataFrame, side: str, total: str) -> DataFrame:
         timed = cleaned.where(is_real_line(PHONE) & F.col(EVENT_TIME).isNotNull())
-        narrow = timed.select(RECORD_HASH, PHONE, EVENT_TIME, "total").distinct()
+        narrow = first_sightings(timed.select(RECORD_HASH, PHONE, EVENT_TIME, "total"))
         return narrow.toDF(f"{side}_hash", PHONE, f"{side}_ts", total)
 
     reach = minutes * 60

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealerlake.operators.components import connected_components
 from dealerlake.operators.groups import with_group_totals, with_running_sums
 from dealerlake.operators.ranking import top_per_group
+from dealerlake.operators.repeats import thin_out_repeats
 from dealerlake.operators.succession import beside_previous_period
 from dealerlake.session import session_settings
 from tests.support import frame, rows_of
@@ -71,6 +72,13 @@ def test_rows_are_carried_over_gaps_between_periods(spark):
     ]
 
 
+def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
+    distinct = [(None, None, None), ("hot", 1, 1), ("hot", 1, 2)]
+    thinned = rows_of(thin_out_repeats(frame(spark, SCHEMA, distinct * 5000)))
+    assert set(thinned) == set(distinct)
+    assert len(thinned) <= 2 * len(distinct)
+
+
 def components_by_search(edges):
     neighbours = defaultdict(set)
     for a, b in edges:

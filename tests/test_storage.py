@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -40,6 +41,12 @@ def test_no_rows_clear_a_period_and_any_reader_still_opens_the_table(spark, tabl
     assert spark.read.parquet(table.path).count() == 0
 
 
+def test_a_period_that_a_stop_left_without_files_is_made_readable(spark, table):
+    Path(table.path, "_periodo=2025-04").mkdir()
+    table.replace(frame(spark, SCHEMA, []), ["2025-04"])
+    assert amounts(table, ["2025-04"]) == []
+
+
 def test_a_failed_write_keeps_the_old_period(spark, table):
     failing = frame(spark, SCHEMA, [("2025-03", 0)]).withColumn("amount", 1 / F.col("amount"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
