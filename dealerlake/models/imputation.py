@@ -53,7 +53,7 @@ def tariff_medians(training: DataFrame) -> DataFrame:
     """
     finest = training.groupBy(*TARIFF).agg(
         F.count("*").alias("rows"),
-        F.percentile_approx(F.col("monto_total").cast("double"), 0.5, 1000).alias("median"),
+        F.percentile_approx(F.col("monto_total").cast("double"), 0.5).alias("median"),
     )
     return finest.rollup(*TARIFF).agg(
         (len(TARIFF) - F.bit_count(F.grouping_id())).alias("depth"),

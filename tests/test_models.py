@@ -65,9 +65,7 @@ def test_estimated_amounts_beat_the_median_without_seeing_the_holdout(curated, r
     is_held_out = F.col("_record_hash") < "2"
     inflated = F.col("monto_total") * F.when(is_held_out, 100).otherwise(1)
     blind = imputation.estimate_amounts(curated.withColumn("monto_total", inflated))
-    np.testing.assert_allclose(
-        local(blind, "_periodo", "_record_hash").estimate, estimated.estimate, rtol=0.02
-    )
+    assert local(blind, "_periodo", "_record_hash").estimate.equals(estimated.estimate)
 
 
 def test_the_forecast_beats_the_recent_mean_without_seeing_the_month(curated, requests):

@@ -130,6 +130,12 @@ def test_publishing_again_shows_new_periods_replaced_rows_and_new_columns(
     assert published() == [("2025-01", "1"), ("2025-03", None), ("2025-03", "4"), ("2025-04", "7")]
     zones = spark.sql("SELECT DISTINCT zona FROM sales.silver_line_report_curated")
     assert rows_of(zones) == [(None,), ("sur",)]
+    spark.sql("DECLARE OR REPLACE chosen STRING DEFAULT '2025-03'")
+    tickets = spark.sql(
+        "SELECT dia_semana, sales.safe_divide(sum(monto_total), count(*)) "
+        "FROM sales.gold_requests_flat WHERE _periodo = chosen GROUP BY dia_semana"
+    )
+    assert rows_of(tickets) == [("Sat", 10.0)]
     quotients = spark.sql("SELECT sales.safe_divide(1, 4), sales.safe_divide(1, 0)")
     assert quotients.first() == (0.25, None)
 
