@@ -51,14 +51,8 @@ def month(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def months(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run every month that a source has in a landing zone, each under its own header."""
-    landed = zone.landed_periods(spark, args.raw_base, args.source)
-    periods = [each for each in landed if (args.first or each) <= each <= (args.last or each)]
-    if not periods:
-        raise FileNotFoundError(f"no month of {args.source} to run under {args.raw_base}")
-    for period in periods:
-        raw_path = zone.landing_path(args.raw_base, period, args.source)
-        jobs.run_month(spark, raw_path, args.base, period, _dialect(args))
-    return Lake(spark, args.base).summary(periods)
+    chosen = (args.source, args.first, args.last)
+    return jobs.run_months(spark, args.raw_base, args.base, *chosen, _dialect(args))
 
 
 def sync(spark: SparkSession, args: Namespace) -> DataFrame:

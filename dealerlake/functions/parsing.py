@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.functions.text import as_column
 
-# Formats in which the reports give the day and the moment of a request.
-DATE_FORMAT = "dd/MM/yyyy"
+# The format in which the reports give the moment of a request.
 MINUTE_FORMAT = "dd/MM/yyyy HH:mm"
 
 _DATE = r"\d\d/\d\d/(?!0000)\d{4}"
@@ -18,9 +17,13 @@ _NUMBER = r"\s*+[+-]?(?:\d++[.,]?\d*+|[.,]\d++)"
 
 
 def parse_date(text: Column | str) -> Column:
-    """Read a zero-padded ``dd/MM/yyyy`` date with nothing around it."""
+    """Read a zero-padded ``dd/MM/yyyy`` date with nothing around it.
+
+    Casting the parts in ISO order is faster than ``to_date``, and involves no time zone.
+    """
     text = as_column(text)
-    return F.when(text.rlike(rf"^{_DATE}\z"), F.try_to_date(text, DATE_FORMAT))
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(rf"^{_DATE}\z"), iso.try_cast("date"))
 
 
 def parse_minute(text: Column | str) -> Column:

@@ -55,6 +55,11 @@ def is_real_line(phone: Column | str) -> Column:
     return (F.length(phone) == PHONE_DIGITS) & (phone != FILLER_PHONE)
 
 
+def month_text(date: Column | str) -> Column:
+    """The month of a date, written ``yyyy-MM`` like a period."""
+    return as_column(date).cast("string").substr(1, 7)
+
+
 def shape(text: Column | str) -> Column:
     """Mask ASCII digits as ``9`` and ASCII letters as ``A``, leaving the format of a value."""
     masks = "9" * len(string.digits) + "A" * len(string.ascii_letters)

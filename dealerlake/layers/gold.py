@@ -24,6 +24,7 @@ from dealerlake.columns import (
     with_optional_columns,
 )
 from dealerlake.functions.hashing import date_text, fingerprint, utc_text
+from dealerlake.functions.text import month_text
 
 FACTS = "fact_bajas_retenciones"
 
@@ -107,7 +108,7 @@ def date_dimension(curated: DataFrame) -> DataFrame:
         F.year("fecha").alias("anio"),
         F.month("fecha").alias("mes"),
         F.day("fecha").alias("dia"),
-        F.date_format("fecha", "yyyy-MM").alias("anio_mes"),
+        month_text("fecha").alias("anio_mes"),
         F.dayname("fecha").alias("dia_semana"),
         F.weekofyear("fecha").alias("semana_anio"),
         PERIOD,

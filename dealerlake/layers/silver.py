@@ -4,7 +4,7 @@ The rules follow the columns that are present, so they serve every source. Bad v
 or are flagged; their raw text stays in Bronze under the same ``_record_hash``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,13 @@ PRECEDENCE = (EVENT_TIME, INGESTED_AT, RECORD_HASH)
 QUALITY_COLUMNS = ("dq_tel_no_nulo", "dq_tel_len_9", "dq_fecha_valida", "dq_key_ok", "dq_score")
 
 
+def tax_id_columns(names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that hold the dealer's tax id, the one that counts last."""
+    aliases = [header.lower() for header in TAX_ID_HEADERS]
+    found = (name for name in names if name.lower() in aliases)
+    return sorted(found, key=lambda name: aliases.index(name.lower()))
+
+
 @cache
 def _key_columns(has_phone: bool) -> dict[str, Column]:
     return {
@@ -52,7 +59,7 @@ def _typed_columns(*delivered: str) -> dict[str, Column]:
             typed[known_as] = parse_amount(name)
         elif known_as != DEALER:
             typed[known_as if known_as in LABELS else name] = F.trim(quoted(name))
-    tax_ids = [texts[header.lower()] for header in TAX_ID_HEADERS if header.lower() in texts]
+    tax_ids = tax_id_columns(delivered)
     if tax_ids:
         typed[DEALER] = digits_only(tax_ids[-1])
     return typed

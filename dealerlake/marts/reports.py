@@ -5,7 +5,6 @@ Rankings end in their group keys, so that ties always fall the same way.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from dealerlake.columns import DEALER, EVENT_DATE, PERIOD, PHONE
 from dealerlake.functions.measures import money_sum, percentage, ratio
 from dealerlake.operators.ranking import top_per_group
+from dealerlake.operators.stacking import stack
 from dealerlake.periods import in_period
 
 RANKING_SIZE = 50
@@ -86,11 +86,10 @@ def key_quality(curated: DataFrame, period: str) -> DataFrame:
 
 
 def _stacked(layers: Mapping[str, DataFrame], period: str, *columns: str) -> DataFrame:
-    labelled = (
+    return stack(
         in_period(rows, period).select(F.lit(name).alias("layer"), *columns)
         for name, rows in layers.items()
     )
-    return reduce(DataFrame.union, labelled)
 
 
 def repeated_keys(

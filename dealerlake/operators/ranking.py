@@ -11,12 +11,19 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``size`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark turns a bound on a row number into a group limit that runs before the shuffle (up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``). Each task thus sends at most ``size`` rows
-    per key, and a key that holds a third of the table costs no more than any other.
+    Spark turns a small bound on a row number into a group limit that runs before the shuffle. Each
+    task thus sends at most ``size`` rows per key, and a key that holds a third of the table costs
+    no more than any other. For a larger bound, a ranking per task does that first.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= size)
+
+    def leading(candidates: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= size)
+
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leading(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+        rows = rows.drop("_task", rank)
+    return leading(rows, *keys)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, LOAD_ID, PERIOD
 from dealerlake.layers import bronze, gold, silver
+from dealerlake.operators.stacking import stack
 from dealerlake.periods import DEFAULT_PERIOD, check_period
 from dealerlake.plans.lake import CURATED, CURRENT, HISTORY, SNAPSHOT, Lake, layer_table
 from dealerlake.session import concurrently
 from dealerlake.sources.deliveries import Deliveries
 from dealerlake.sources.tsv import PLAIN, Dialect, read_tsv
+from dealerlake.sources.zone import REPORT_SOURCE, landed_periods, landing_path
 from dealerlake.storage.scratch import pin
-from dealerlake.storage.tables import Periods
+from dealerlake.storage.tables import Periods, PeriodTable
 
 
 def _chosen(periods: str | Periods) -> Periods:
@@ -104,8 +106,20 @@ def build_silver(
     deduplication then settles the rows of all loads.
     """
     periods = _chosen(periods)
-    bronze_rows = layer_table(spark, bronze_base, bronze_table).read(periods)
-    return store(silver.curate(bronze_rows), silver_base, CURATED, periods)
+    curated = _curate_stored(layer_table(spark, bronze_base, bronze_table), periods)
+    return store(curated, silver_base, CURATED, periods)
+
+
+def _curate_stored(table: PeriodTable, periods: Periods) -> DataFrame:
+    """Curate periods in one plan, unless they may have their tax ids under different headers.
+
+    Read together, a header that only one month has would be null in the others, and win there too.
+    """
+    rows = table.read(periods)
+    if len(silver.tax_id_columns(rows.columns)) < 2:
+        return silver.curate(rows)
+    months = [table.read([period]) for period in table.periods(periods)] or [rows]
+    return stack(map(silver.curate, months))
 
 
 def build_gold(
@@ -145,3 +159,22 @@ def run_month(
     build_silver(spark, lake.bronze, lake.silver, period)
     build_gold(spark, lake.silver, lake.gold, period)
     return pin(lake.summary([period]))
+
+
+def run_months(
+    spark: SparkSession,
+    raw_base: str,
+    base: str,
+    source: str = REPORT_SOURCE,
+    first: str | None = None,
+    last: str | None = None,
+    dialect: Dialect = PLAIN,
+) -> DataFrame:
+    """Run a source's landed months from ``first`` to ``last``, each under its own header."""
+    landed = landed_periods(spark, raw_base, source)
+    periods = [period for period in landed if (first or period) <= period <= (last or period)]
+    if not periods:
+        raise FileNotFoundError(f"no month of {source} to run under {raw_base}")
+    for period in periods:
+        run_month(spark, landing_path(raw_base, period, source), base, period, dialect)
+    return pin(Lake(spark, base).summary(periods))

@@ -1,7 +1,6 @@
 """The nine tables of one source, and where they lie under a storage base."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from dealerlake.columns import MONEY, PERIOD
 from dealerlake.functions.measures import money_sum
 from dealerlake.layers import gold
+from dealerlake.operators.stacking import stack
 from dealerlake.storage.scratch import scratch_folder
 from dealerlake.storage.tables import Periods, PeriodTable
 
@@ -70,10 +70,7 @@ class Lake:
             rows = self.table(name).declaring(f"{amount}{PERIOD} string").read(periods)
             return rows.withColumn("table_name", F.lit(name))
 
-        return reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            map(narrow, ALL_TABLES),
-        )
+        return stack(map(narrow, ALL_TABLES))
 
     def summary(self, periods: Periods = None) -> DataFrame:
         """The path and row count of each table, and the commission in Silver and in the facts."""
@@ -83,7 +80,7 @@ class Lake:
         counts = stored.agg(F.count("*").alias("row_count"), F.sum("monto_total").alias("amount"))
         has_amounts = F.col("table_name").isin(*_TABLES_WITH_AMOUNTS)
         return (
-            tables.unionByName(counts, allowMissingColumns=True)
+            stack([tables, counts])
             .groupBy("table_name")
             .agg(
                 F.max("path").alias("path"),

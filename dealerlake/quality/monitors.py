@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.columns import DEALER, EVENT_DATE, PERIOD
 from dealerlake.functions.measures import money_sum, ratio
-from dealerlake.functions.text import blank_to_null, label
+from dealerlake.functions.text import blank_to_null, label, month_text
 from dealerlake.operators.succession import beside_previous_period
 from dealerlake.storage.scratch import materialize, pin
 
@@ -29,7 +29,7 @@ def dealer_scorecard(curated: DataFrame) -> DataFrame:
 
 def event_timing(curated: DataFrame) -> DataFrame:
     """The event months that each period's report holds: late, on time, future or undated."""
-    months = curated.groupBy(PERIOD, F.date_format(EVENT_DATE, "yyyy-MM").alias("event_month")).agg(
+    months = curated.groupBy(PERIOD, month_text(EVENT_DATE).alias("event_month")).agg(
         F.count("*").alias("events"), money_sum("monto_total").alias("monto_total")
     )
     month, period = F.col("event_month"), F.col(PERIOD)

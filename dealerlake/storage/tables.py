@@ -61,9 +61,9 @@ class PeriodTable:
     def exists(self) -> bool:
         return bool(self._folders())
 
-    def periods(self) -> list[str]:
+    def periods(self, among: Periods = None) -> list[str]:
         """The periods that have a folder, including any that were emptied."""
-        return [period for period in self._folders() if period != _NO_PERIOD]
+        return [period for period in self._folders(among) if period != _NO_PERIOD]
 
     def declaring(self, schema: StructType | str) -> "PeriodTable":
         """The same table read under a known schema, or part of it, which spares its footers."""

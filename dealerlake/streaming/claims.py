@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dealerlake.columns import DEALER, EVENT_TIME, MONEY, MONEY_TOTAL, PHONE, RECORD_HASH
 from dealerlake.functions.measures import money_sum
-from dealerlake.functions.text import blank_to_null, is_real_line
+from dealerlake.functions.text import blank_to_null, is_real_line, month_text
 from dealerlake.layers import bronze, silver
 from dealerlake.operators.ranking import keep_latest
 from dealerlake.operators.repeats import first_sightings
@@ -82,7 +82,7 @@ def total_by_day(claims: DataFrame, totals: PeriodTable) -> DataStreamWriter:
             money_sum("total").alias("total"),
             F.max(EVENT_TIME).alias("last_event"),
         )
-        .withColumn("event_month", F.date_format("event_day", "yyyy-MM"))
+        .withColumn("event_month", month_text("event_day"))
     )
     sink = _upsert_into(totals, lambda rows: keep_latest(rows, _TOTALS_KEY, ["claims"]))
     return changed.writeStream.outputMode("update").foreachBatch(sink)

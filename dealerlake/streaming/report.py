@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dealerlake.columns import LOAD_ID, MONEY_TOTAL, PERIOD
 from dealerlake.functions.measures import money_sum, percentage, ratio, tally
 from dealerlake.layers import bronze, gold, silver
+from dealerlake.operators.stacking import stack
 from dealerlake.plans.jobs import store_with_star
 from dealerlake.plans.lake import Lake
 from dealerlake.plans.ledger import Ledger, awaiting
@@ -99,9 +100,7 @@ def _headlines(lake: Lake, loads: DataFrame, periods: list[str]) -> DataFrame:
     facts = lake.read(gold.FACTS, periods).select(PERIOD, "conteo_evento", "monto_total")
     customers = lake.read("dim_cliente", periods).select(PERIOD, F.lit(1).alias("customer"))
     return (
-        loads.select(PERIOD, LOAD_ID)
-        .unionByName(facts, allowMissingColumns=True)
-        .unionByName(customers, allowMissingColumns=True)
+        stack([loads.select(PERIOD, LOAD_ID), facts, customers])
         .groupBy(PERIOD)
         .agg(
             F.max(LOAD_ID).alias("load_id"),

@@ -5,6 +5,7 @@ import pytest
 
 from dealerlake.cli import main
 from dealerlake.layers.gold import FACTS
+from dealerlake.plans.jobs import build_silver
 from dealerlake.plans.lake import Lake
 from dealerlake.reports import REPORTS
 from dealerlake.session import concurrently, session_settings
@@ -53,8 +54,10 @@ def test_landed_months_are_run_each_under_its_own_header(spark, run, tmp_path):
     land(raw, "shop", "2025/02", "Ruc Entidad\tHORA\tFECHA\tTELF_CLIENTE\n20-2\t\t\t2\n")
     land(raw, "shop", "2025/old", "not a report")
     run("months", raw, tmp_path, "--source", "shop", "--first", "2025-01")
-    dealers = Lake(spark, str(tmp_path)).read("dim_entidad").select("_periodo", "ruc_entidad")
-    assert rows_of(dealers) == [("2025-01", "201"), ("2025-02", "202")]
+    lake, tax_ids = Lake(spark, str(tmp_path)), [("2025-01", "201"), ("2025-02", "202")]
+    assert rows_of(lake.read("dim_entidad").select("_periodo", "ruc_entidad")) == tax_ids
+    curated_together = build_silver(spark, lake.bronze, lake.silver, periods=None)
+    assert rows_of(curated_together.select("_periodo", "ruc_entidad")) == tax_ids
 
 
 def test_office_files_are_ingested_once_and_replaced_when_sent_again(spark, run, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealerlake.functions import hashing, measures, parsing, text
 from dealerlake.periods import check_period
 from dealerlake.quality.payments import spreadsheet_amount
+from dealerlake.session import session_settings
 from tests.support import frame, rows_of
 
 
@@ -74,6 +75,12 @@ def test_dates_must_be_real_padded_and_alone(spark):
     assert evaluate(spark, parsing.parse_date, cases) == cases
 
 
+def test_a_day_that_the_local_calendar_skipped_is_still_read(spark):
+    cases = {"30/12/2011": date(2011, 12, 30)}
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert evaluate(spark, parsing.parse_date, cases) == cases
+
+
 def test_minutes_are_utc_even_where_the_local_clock_skips(spark):
     rejected = ["01/03/2025", "01/03/2025 24:00", "01/03/2025 9:05", "01/03/2025 09:05:33"]
     cases = {"09/03/2025 02:30": datetime(2025, 3, 9, 2, 30, tzinfo=UTC)} | dict.fromkeys(rejected)
