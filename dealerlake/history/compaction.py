@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, PERIOD, RECORD_HASH, quoted
 from dealerlake.periods import periods_of
+from dealerlake.storage.files import Location
 from dealerlake.storage.scratch import pin
 from dealerlake.storage.tables import PeriodTable
 
@@ -20,7 +21,7 @@ _LISTING = (
 
 
 class CompactionError(RuntimeError):
-    """A rewritten period does not hold the rows of the original, which stays in place."""
+    """Compacting would harm the table, which is left as it was."""
 
 
 def file_counts(table: PeriodTable) -> DataFrame:
@@ -36,6 +37,8 @@ def compact(table: PeriodTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
     A period qualifies if its bytes would fit in half as many files of the target size. Its new
     files are staged and checked against the old ones before they replace them.
     """
+    if Location(table.spark, f"{table.path}/_spark_metadata").exists():
+        raise CompactionError(f"{table.path} belongs to a stream, whose log names every file")
     table.recover()
     before = file_counts(table)
     files_wanted = {}
@@ -65,7 +68,11 @@ def _gathered(files_wanted: dict[str, int], rows: DataFrame) -> DataFrame:
 
 def _verify_same_rows(old: DataFrame, new: DataFrame) -> None:
     """Compare each period's row count, and a sum of row hashes that ignores order."""
-    row_hash = F.xxhash64(*map(quoted, old.columns)).cast("decimal(20,0)")
+    hashable = (
+        F.map_entries(quoted(name)) if kind.startswith("map") else quoted(name)
+        for name, kind in old.dtypes
+    )
+    row_hash = F.xxhash64(*hashable).cast("decimal(20,0)")
     signed = old.select(PERIOD, F.lit(1).alias("sign"), row_hash.alias("hash")).union(
         new.select(PERIOD, F.lit(-1), -row_hash)
     )

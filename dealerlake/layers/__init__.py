@@ -1,4 +1,4 @@
-"""The rules of Bronze, Silver and Gold, as transformations that read and write nothing.
+"""The rules of Bronze, Silver and Gold, as functions from DataFrames to DataFrames.
 
 The same functions serve one month, a backfill of many, and a stream. Their column expressions are
 built once and cached, since building them costs hundreds of calls into the JVM.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dealerlake.layers import silver
-from dealerlake.plans.lake import CURATED, HISTORY, Lake
+from dealerlake.plans.lake import CURATED, Lake
 from dealerlake.sources.inputs import SCHEMAS, read_input
 from dealerlake.storage.tables import no_rows
 from dealerlake.streaming import claims, landing, report
@@ -18,7 +18,7 @@ from dealerlake.streaming.runner import StreamJob
 
 def report_history(data_dir: str, lake: Lake) -> StreamJob:
     """Append the report's lines to the Bronze history as they land."""
-    spark, path = lake.spark, lake.table(HISTORY).path
+    spark, path = lake.spark, f"{lake.bronze}/streamed_history"
     loads = read_input(spark, data_dir, "report_loads")
 
     def writer(lines: DataFrame) -> DataStreamWriter:

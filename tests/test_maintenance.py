@@ -1,5 +1,6 @@
 """Tables that are changed in place: compaction, upserts, merges and quarantine."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,7 @@ from dealerlake.landing import offices
 from dealerlake.layers import views
 from dealerlake.quality import quarantine
 from dealerlake.sources.deliveries import read_deliveries
-from dealerlake.sources.inputs import SCHEMAS
+from dealerlake.sources.inputs import SCHEMAS, read_input
 from dealerlake.storage.scratch import materialize
 from dealerlake.storage.tables import PeriodTable
 from tests.support import assert_same_table, data_files, day, expected, frame, rows_of, stop_at
@@ -60,6 +61,21 @@ def test_a_compaction_that_would_lose_rows_is_refused(scattered):
     assert data_files(scattered.path) == files
 
 
+def test_a_table_of_a_stream_is_not_compacted(scattered):
+    Path(scattered.path, "_spark_metadata").mkdir()
+    with pytest.raises(compaction.CompactionError, match="stream"):
+        compaction.compact(scattered)
+
+
+def test_the_offices_history_is_compacted_with_its_map_of_fields(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        lines = offices.ingest(read_input(spark, awkward_dir, "landing_files"), str(tmp_path))
+    before = rows_of(lines.withColumn("fields", F.to_json("fields")))
+    history = PeriodTable(spark, str(tmp_path / "historico"))
+    assert {after for _, _, after in rows_of(compaction.compact(history))} == {1}
+    assert rows_of(history.read().withColumn("fields", F.to_json("fields"))) == before
+
+
 def test_a_stopped_compaction_loses_and_doubles_nothing(scattered):
     rows = rows_of(scattered.read())
     with stop_at(PeriodTable, "_overwrite"):
