@@ -40,8 +40,9 @@ def amount_losses(snapshot: DataFrame) -> DataFrame:
 
     Reports count the first and the last as zero. ``top_rejected`` is the text to fix first.
     """
+    delivered = [name.lower() for name in snapshot.columns if name.lower() in AMOUNTS]
     texts = (
-        snapshot.unpivot(PERIOD, list(AMOUNTS), "column_name", "text")
+        snapshot.unpivot(PERIOD, delivered, "column_name", "text")
         .groupBy(PERIOD, "column_name", F.trim("text").alias("text"))
         .count()
         .withColumn("number", parse_amount("text"))

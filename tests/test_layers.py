@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from dealerlake.columns import MissingColumnsError
 from dealerlake.layers import bronze, gold, silver, views
 from dealerlake.marts import reports
+from dealerlake.quality.profiles import amount_losses
 from dealerlake.quality.star import integrity
 from dealerlake.sources.deliveries import read_deliveries
 from tests.support import day, frame, rows_of
@@ -52,6 +53,11 @@ def test_a_source_without_phones_is_flagged_not_refused(spark):
     assert rows_of(flags) == [(None, False, False, True, False, 1)]
 
 
+def test_only_the_delivered_amounts_are_audited(spark):
+    rows = bronze_rows(spark, "TELF_CLIENTE FECHA HORA TOTAL", ("1", None, None, " S/ 5"))
+    assert rows_of(amount_losses(rows)) == [("2025-03", "total", 0, 0, 1, 0, "S/ 5")]
+
+
 def test_bronze_names_the_key_columns_that_a_delivery_lacks(spark):
     with pytest.raises(MissingColumnsError, match="telf_cliente, hora"):
         bronze_rows(spark, "FECHA TOTAL")

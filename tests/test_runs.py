@@ -155,6 +155,11 @@ def test_each_execution_has_one_moment_in_all_bronze_tables(spark, tmp_path):
     assert (snapshot, current) == (history[2:], history[3:])
 
 
+def test_a_lake_that_was_never_synced_cannot_list_its_loads(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no ledger"):
+        stored_deliveries(Lake(spark, str(tmp_path)))
+
+
 def test_gold_writes_nothing_when_silver_lacks_its_keys(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.table(CURATED).replace(frame(spark, "canal string, _periodo string", [("WEB", "2025-03")]))
