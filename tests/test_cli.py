@@ -112,6 +112,14 @@ def test_maintenance_commands_work_on_a_synced_lake(spark, run, base, sample_dir
     assert spark.read.parquet(f"{base}/gold/customers").count() == phones.count()
 
 
+def test_the_claims_get_a_star_that_is_published_under_their_name(spark, run, sample_dir, tmp_path):
+    run("claims", sample_dir, tmp_path)
+    run("publish", tmp_path, "claimed", "--source", "claims")
+    requests = expected("layers/curated_claims", sample_dir).num_rows
+    assert spark.table("claimed.silver_claims_curated").count() == requests
+    assert spark.table("claimed.gold_requests_flat").count() == requests
+
+
 def test_a_malformed_period_is_refused_before_anything_runs(run, capsys):
     with pytest.raises(SystemExit):
         run("month", "report.tsv", "lake", "March")
