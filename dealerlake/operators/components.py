@@ -24,7 +24,7 @@ CHUNK_EDGES = 1_000_000
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Label each ``node`` of a graph with its ``component``, which is one of its nodes.
 
-    ``edges`` has two text columns. Loops, and edges with a null end, are ignored.
+    ``edges`` has two columns of one type. Loops, and edges with a null end, are ignored.
     """
     edges = _stored_edges(edges.toDF("a", "b"))
     merges = []
@@ -100,6 +100,7 @@ def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
         return F.xxhash64(node, F.lit(seed))
 
     ranked = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
-    roots = ranked.mapInArrow(local_roots, "node string, root string")
+    kind = edges.schema["a"].dataType.simpleString()
+    roots = ranked.mapInArrow(local_roots, f"node {kind}, root {kind}")
     lowest = F.min(F.struct(rank("root"), "root"))["root"]
     return roots.groupBy("node").agg(lowest.alias("component"))

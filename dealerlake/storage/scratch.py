@@ -1,10 +1,13 @@
 """Scratch space on shared storage, where intermediate results outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.storage.files import application_folder
+from dealerlake.storage.files import application_folder, staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,10 +40,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     also knows the true size: a join broadcasts the table if it is small, and otherwise shuffles
     both sides afresh, the only shape in which adaptive execution can split a hot key.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are removed at the end of the block.
+
+    It is for jobs whose steps are each as large as their input. Spark frees shuffle files only when
+    the application's JVM collects its garbage, so that is asked for after each stored step.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        stored = _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+        spark._jvm.System.gc()
+        return stored
+
+    with staging_folder(spark, scratch_folder(spark, purpose)) as folder:
+        yield store
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def pin(summary: DataFrame) -> DataFrame:
