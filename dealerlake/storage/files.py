@@ -20,6 +20,10 @@ class Location:
         """The absolute path with its scheme, as Spark reports it."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The absolute path with its scheme and escapes, as other file system clients want it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
