@@ -59,12 +59,13 @@ def remove_repeated_lines(
 
     text = documents["text"].cast("string")
     n_lines = F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long")
+    numbers = F.coalesce(kept["kept"], F.array())
     return with_results(
         documents,
-        documents.join(kept.hint("shuffle_hash"), "doc_id"),
-        text=F.when(text.isNotNull(), F.array_join(_lines_at(text, kept["kept"]), "\n")),
+        documents.join(kept.hint("shuffle_hash"), "doc_id", "left"),
+        text=F.when(text.isNotNull(), F.array_join(_lines_at(text, numbers), "\n")),
         n_lines=n_lines,
-        n_removed=n_lines - F.size(kept["kept"]),
+        n_removed=n_lines - F.size(numbers),
     )
 
 
