@@ -83,13 +83,13 @@ class Normalizer:
         data, offsets = from_binaries(texts)
         begins_character = data & 0xC0 != 0x80
         origins = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * begins_character)
-        text = Aligned(data, offsets, origins, offsets[1:])
+        text, gives_space = Aligned(data, offsets, origins, offsets[1:]), data == SPACE
         if self.rules:
-            text = self._replaced(text, np.flatnonzero(begins_character))
+            text, gives_space = self._replaced(text, np.flatnonzero(begins_character))
         if self.squeeze_spaces:
             text = _right_trimmed(_marks_as_spaces(_squeezed(text)))
-            filled = np.diff(text.offsets) > 0
-            beginnings = text.origins[text.offsets[:-1][filled]]
+            filled, others = np.diff(text.offsets) > 0, np.flatnonzero(~gives_space)
+            beginnings = others[np.searchsorted(others, offsets[:-1][filled])]
         else:
             text, filled = _marks_as_spaces(text), np.diff(offsets) > 0
             beginnings = offsets[:-1][filled]
@@ -103,8 +103,11 @@ class Normalizer:
             text.ends,
         )
 
-    def _replaced(self, text: Aligned, starts: np.ndarray) -> Aligned:
-        """Apply the longest rule at each character that no earlier rule has consumed."""
+    def _replaced(self, text: Aligned, starts: np.ndarray) -> tuple[Aligned, np.ndarray]:
+        """Apply the longest rule at each character that no earlier rule has consumed.
+
+        Also tell, for each source byte, whether its character or rule gives just one space.
+        """
         limits = text.offsets[np.searchsorted(text.offsets, starts, side="right")]
         matches = self.rules.longest_matches(text.data, starts, limits)
         matches[1] += len(text.data)
@@ -118,8 +121,11 @@ class Normalizer:
         produced[ranges(starts, lengths)] = 0
         sources[starts], produced[starts] = values, sizes
         data = np.concatenate([text.data, self.rules.replacements])[ranges(sources, produced)]
-        offsets = offsets_of(produced)[text.offsets]
-        return Aligned(data, offsets, np.repeat(text.origins, produced), text.ends)
+        places = offsets_of(produced)
+        gives_space = (produced == 1) & (np.append(data, 0)[places[:-1]] == SPACE)
+        gives_space[ranges(starts, lengths)] = np.repeat(gives_space[starts], lengths)
+        origins = np.repeat(text.origins, produced)
+        return Aligned(data, places[text.offsets], origins, text.ends), gives_space
 
     def _protected_spans(self, text: Aligned) -> list[tuple[int, int]]:
         if not self.protected:
