@@ -7,7 +7,6 @@ which bounds the table whatever the vocabulary; a frequent word dominates its sl
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,10 @@ from dealerlake.llm.words import Words, mix, split_words
 
 SLOTS = 1 << 16
 DIMENSIONS = 48
-FEATURES = 2 * DIMENSIONS + 1
+FEATURES = 3 * DIMENSIONS + 2
 
 _INDEX_ENTRIES = 3
+_WORDS_AT_ONCE = 4096
 
 # Tasks exchange their sums in this many strips of slots, each adding up so many of them at most.
 _STRIPS = 1024
@@ -44,16 +44,25 @@ def word_vectors(documents: DataFrame) -> np.ndarray:
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text, the mean and the spread of its words' vectors, and the logarithm of their number."""
+    """Pool the vectors of all words of each text. One without words gives zeros.
+
+    The features are their mean, their spread, and the mean step from one to the next, which is
+    small where a text stutters; then the share of distinct vectors, and the log of their number.
+    """
     words = split_words(texts)
     slots = _slots(words.hashes())
     features = np.zeros((len(texts), FEATURES))
-    for row, (start, end) in enumerate(pairwise(words.offsets.tolist())):
-        used, counts = np.unique(slots[start:end], return_counts=True)
-        shares, own = counts / max(end - start, 1), vectors[used].astype(np.float64)
-        mean = shares @ own
-        features[row, :-1] = np.concatenate([mean, np.sqrt(shares @ (own - mean) ** 2)])
-    features[:, -1] = np.log1p(words.counts)
+    for row in np.flatnonzero(words.counts):
+        own = slots[words.offsets[row] : words.offsets[row + 1]]
+        sums = np.zeros((3, DIMENSIONS))
+        for start in range(0, len(own), _WORDS_AT_ONCE):
+            with_next = vectors.take(own[start : start + _WORDS_AT_ONCE + 1], axis=0)
+            run, steps = with_next[:_WORDS_AT_ONCE], np.abs(np.diff(with_next, axis=0))
+            sums += [np.ones(len(terms), np.float32) @ terms for terms in (run, run * run, steps)]
+        mean, square, step = sums / len(own)
+        spread = np.sqrt(np.maximum(square - mean * mean, 0))
+        variety = (np.count_nonzero(np.diff(np.sort(own))) + 1) / len(own)
+        features[row] = np.concatenate([mean, spread, step, [variety, np.log1p(len(own))]])
     return features
 
 
