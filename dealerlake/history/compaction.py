@@ -32,22 +32,24 @@ def file_counts(table: PeriodTable) -> DataFrame:
 
 
 def compact(table: PeriodTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the periods made of small files, and count the files before and after.
+    """Merge the small files of each period that has several, and count the files before and after.
 
-    A period qualifies if its bytes would fit in half as many files of the target size. Its new
-    files are staged and checked against the old ones before they replace them.
+    A file is small if it has under half the target size. The others are neither read nor moved. The
+    new files are checked against the old ones before they replace them.
     """
     if Location(table.spark, f"{table.path}/_spark_metadata").exists():
         raise CompactionError(f"{table.path} belongs to a stream, whose log names every file")
     table.recover()
     before = file_counts(table)
-    files_wanted = {}
-    for period, files, size in before.collect():
-        needed = math.ceil(size / target_bytes)
-        if files >= 2 * needed:
-            files_wanted[period] = needed
-    if files_wanted:
-        table.rewrite(partial(_gathered, files_wanted), list(files_wanted), _verify_same_rows)
+    merged, files_wanted = [], {}
+    for period in table.periods():
+        sizes = table.files([period])
+        small = [name for name in sizes if 2 * sizes[name] < target_bytes]
+        if len(small) > 1:
+            merged += small
+            files_wanted[period] = math.ceil(sum(map(sizes.get, small)) / target_bytes)
+    if merged:
+        table.rewrite_files(partial(_gathered, files_wanted), merged, _verify_same_rows)
     return before.select(PERIOD, F.col("files").alias("files_before")).join(
         file_counts(table).select(PERIOD, F.col("files").alias("files_after")), PERIOD
     )

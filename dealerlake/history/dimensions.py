@@ -9,7 +9,8 @@ from dealerlake.columns import DEALER, EVENT_DATE, PERIOD, PHONE
 from dealerlake.functions.hashing import fingerprint
 from dealerlake.functions.measures import most_frequent
 from dealerlake.functions.text import is_filled
-from dealerlake.storage.tables import PeriodTable
+from dealerlake.storage.scratch import materialize
+from dealerlake.storage.tables import PeriodTable, gathered
 
 _HOLDER = ("cliente", "nombre_cliente")
 _PROFILE = "events bigint, cliente string, nombre_cliente string"
@@ -52,23 +53,31 @@ def customer_table(spark: SparkSession, path: str) -> PeriodTable:
 
 def build_customers(customers: PeriodTable, curated: DataFrame) -> None:
     """Fill the customer dimension from scratch."""
-    customers.replace(customers_across_periods(customer_activity(curated)))
+    rows = customers_across_periods(customer_activity(curated))
+    customers.replace(gathered(rows, None, customers.period_column))
 
 
 def merge_customers(customers: PeriodTable, curated: DataFrame, periods: Collection[str]) -> None:
     """Merge the curated rows of ``periods`` into the stored dimension.
 
     New customers are inserted and known ones updated. What those periods contributed before is
-    taken out first, so a period can be merged in any order, again, or after a correction.
+    taken out first, so a period can be merged in any order, again, or after a correction. Only
+    their customers are regrouped, and only the files of those who changed are rewritten.
     """
-    merging = F.col(PERIOD).isin(list(periods))
-    arriving = customer_activity(curated.where(merging))
-
-    def merged(stored: DataFrame) -> DataFrame:
-        kept = stored.select("telefono", F.inline("activity")).where(~merging)
-        return customers_across_periods(kept.unionByName(arriving))
-
-    customers.rewrite(merged)
+    periods = list(periods)
+    merging = F.col(PERIOD).isin(periods)
+    arriving = materialize(customer_activity(curated.where(merging)), "activity")
+    stored = customers.read().select("telefono", "activity")
+    was_active = F.exists("activity", lambda entry: entry[PERIOD].isin(periods))
+    phones = arriving.select("telefono", F.lit(True).alias("arrives")).distinct()
+    affected = stored.join(phones, "telefono", "left").where(F.col("arrives") | was_active)
+    affected = materialize(affected.select("telefono", F.col("activity").alias("before")), "known")
+
+    kept = affected.select("telefono", F.inline("before")).where(~merging)
+    regrouped = customers_across_periods(kept.unionByName(arriving)).join(affected, "telefono", "full")
+    changes = regrouped.where(~F.col("activity").eqNullSafe(F.col("before"))).drop("before")
+    still_active = F.col("activity").isNotNull()
+    customers.upsert(materialize(changes, "changes"), ["telefono"], None, keep=still_active)
 
 
 def dealer_name_versions(curated: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from dealerlake.layers import bronze, silver
 from dealerlake.periods import periods_of
 from dealerlake.plans.ledger import Ledger
 from dealerlake.sources.deliveries import ARRIVAL_ORDER, Deliveries
-from dealerlake.storage.tables import PeriodTable
+from dealerlake.storage.tables import PeriodTable, gathered
 
 _STEP = "merged"
 _VALUES = (EVENT_TIME, "monto_total", "estado", RECORD_HASH)
@@ -46,7 +46,7 @@ def merge_deliveries(deliveries: Deliveries, base: str) -> DataFrame:
     if periods:
         arriving = _requests_by_load(new)
         in_force = [load[LOAD_ID] for load in ledger.in_force(new.loads).collect()]
-        table.rewrite(lambda stored: _merged(stored, arriving, in_force), periods)
+        table.rewrite(lambda rows: gathered(_merged(rows, arriving, in_force), periods), periods)
         ledger.record(new.loads, _STEP)
     return table.read().select(
         PERIOD,

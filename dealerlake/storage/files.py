@@ -1,10 +1,15 @@
 """The few file operations that the tables need, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_PART_NAME = re.compile(r".*/part-\d+-([0-9a-f-]{36})[^/]*")
+_GLOB_MARK = re.compile(r"[][{}*?\\]")
 
 
 class Location:
@@ -37,6 +42,13 @@ class Location:
         entries = self._system.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def data_files(self) -> dict[str, int]:
+        """The size of each file that Spark would read in this folder, by name."""
+        listed = self._system.listStatus(self._path)
+        entries = (listed[index] for index in range(len(listed)))
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
+
     def first_data_file(self) -> str | None:
         """Name of the first file that Spark would read in this folder, if there is any."""
         entries = self._system.listStatusIterator(self._path)
@@ -68,6 +80,20 @@ class Location:
             stream.close()
 
 
+def scanned_file_count(rows: DataFrame) -> int:
+    """The number of files behind ``rows``, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def one_file_per_write(rows: DataFrame) -> list[str]:
+    """One of the files behind ``rows`` for each Spark write that made any, as their names tell."""
+    # As one text, the names take one call into the JVM instead of one each.
+    listed = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+    uris = sorted(filter(None, listed.mkString("\n").split("\n")))
+    by_write = {_PART_NAME.sub(r"\1", uri): uri for uri in uris}
+    return [_GLOB_MARK.sub(r"\\\g<0>", unquote(uri)) for uri in by_write.values()]
+
+
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> Location:
     folder = Location(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
@@ -82,11 +108,11 @@ def application_folder(spark: SparkSession, parent: str, purpose: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def staging_folder(spark: SparkSession, parent: str, purpose: str = "staging") -> Iterator[str]:
     """Make a folder of a new name in ``parent``, which is removed if the block succeeds.
 
     After a failure it stays, since a later run may need its content to recover.
     """
-    folder = _new_folder(spark, parent, "staging")
+    folder = _new_folder(spark, parent, purpose)
     yield folder.path
     folder._system.delete(folder._path, True)

@@ -11,6 +11,8 @@ from dealerlake.storage.files import application_folder, staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -44,20 +46,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like ``materialize`` whose tables are removed at the end of the block.
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables are removed at the end of the block."""
+    with staging_folder(spark, shared_folder(spark), purpose) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Temporary tables for a job whose steps are each as large as its input.
 
-    It is for jobs whose steps are each as large as their input. Spark frees shuffle files only when
-    the application's JVM collects its garbage, so that is asked for after each stored step.
+    Spark frees shuffle files only when the application's JVM collects its garbage, so that is asked
+    for after each stored step.
     """
 
-    def store(rows: DataFrame) -> DataFrame:
-        stored = _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    def store_and_free(rows: DataFrame) -> DataFrame:
+        stored = store(rows)
         spark._jvm.System.gc()
         return stored
 
-    with staging_folder(spark, scratch_folder(spark, purpose)) as folder:
-        yield store
+    with temporary_tables(spark, purpose) as store:
+        yield store_and_free
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Parquet tables partitioned by period, in which one period is replaced at a time."""
 
 import dataclasses
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealerlake.columns import PERIOD, quoted
-from dealerlake.storage.files import Location, staging_folder
+from dealerlake.storage.files import Location, one_file_per_write, staging_folder
+from dealerlake.storage.swaps import SwapLog
 
 # A choice of periods; None stands for all of them.
 Periods = Collection[str] | None
@@ -19,8 +21,8 @@ _DEFAULT_CODEC = "zstd"
 
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-# The last line of the note on a pending rewrite. A note that was cut short lacks it.
-_STAGED = "staged"
+# Compares the old and the new rows of a rewrite, and raises to refuse it.
+Check = Callable[[DataFrame, DataFrame], None]
 
 
 def _parsed(schema: StructType | str) -> StructType:
@@ -33,6 +35,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(nothing.alias("row")).select("row.*").limit(0)
 
 
+def gathered(rows: DataFrame, periods: Periods, column: str = PERIOD) -> DataFrame:
+    """Bring each period's rows together before a write, unless there is only one.
+
+    After a shuffle by key every task holds every period, and would write a file for each. Adaptive
+    execution cuts a large period into tasks of the advisory size.
+    """
+    return rows if periods is not None and len(periods) < 2 else rows.hint("rebalance", column)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table that may not have been written yet."""
     if not Location(spark, path).exists():
@@ -69,20 +80,41 @@ class PeriodTable:
         """The same table read under a known schema, or part of it, which spares its footers."""
         return dataclasses.replace(self, schema=schema)
 
+    def files(self, periods: Periods = None) -> dict[str, int]:
+        """The size of each data file of some periods, by its name ``FOLDER/FILE``."""
+        return {
+            f"{folder.rpartition('/')[2]}/{name}": size
+            for folder in self._folders(periods).values()
+            for name, size in self._at(folder).data_files().items()
+        }
+
     def read(self, periods: Periods = None) -> DataFrame:
-        """Read some periods. The files of the others are not even listed."""
-        folders = list(self._folders(periods).values())
-        schema = _parsed(self.schema or self._stored_schema(folders))
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*map(quoted, schema.names))
+        """Read some periods. The files of the others are not even listed.
+
+        If a rewrite was stopped while it exchanged files, the rows are those after it.
+        """
+        rows = self._scan(list(self._folders(periods).values()))
+        if swap := self._swaps.pending():
+            current = self.files(periods).keys() - swap.old
+            table = self.declaring(rows.schema)
+            staged = dataclasses.replace(table, path=f"{self._swaps.path}/{swap.staging}")
+            return table.read_files(current).unionByName(staged.read(periods))
+        return rows
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        return self._scan([f"{self.path}/{name}" for name in files])
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._writer(rows).mode("append").save(self.path)
         self._keep_readable(rows)
 
+    def append_whole(self, rows: DataFrame, label: str | None = None) -> None:
+        """Append all of ``rows`` or, after a stop, none. Under a ``label`` it happens only once."""
+        self.recover()
+        if not (label and self._swaps.has_finished(label)):
+            self._swap([], rows, label=label)
+
     def settle_appends(self) -> None:
         """Bring to light the files that a killed append wrote but never committed.
 
@@ -101,36 +133,63 @@ class PeriodTable:
         self,
         change: Callable[[DataFrame], DataFrame],
         periods: Periods = None,
-        verify: Callable[[DataFrame, DataFrame], None] | None = None,
+        verify: Check | None = None,
     ) -> None:
-        """Replace ``periods`` by ``change`` of their own rows, surviving a stop at any point.
+        """Replace ``periods`` by ``change`` of their own rows, surviving a stop at any point."""
+        self.recover()
+        self.rewrite_files(change, self.files(periods), verify)
 
-        The new rows are staged beside the table first, and ``verify`` may compare the old and the
-        staged rows and raise. A stop before that leaves the table as it was; after it, the next
-        write or ``recover`` finishes the job from the staged copy. If none of the periods is stored
-        yet, there is nothing to lose, and the rows are written directly.
+    def rewrite_files(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        files: Collection[str],
+        verify: Check | None = None,
+    ) -> None:
+        """Replace files, listed since the last ``recover``, by ``change`` of their rows.
+
+        The new rows are written once, and ``verify`` sees them before they enter the table.
+        """
+        old_rows = self.read_files(files)
+        self._swap(files, change(old_rows), verify and partial(verify, old_rows))
+
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], periods: Periods, keep: Column | None = None
+    ) -> None:
+        """Put ``changes`` in place of the rows with their keys in ``periods``. Null keys match.
+
+        A change for which ``keep`` does not hold only deletes. The table's key columns are scanned,
+        and only the files that hold a changed key are rewritten. ``changes`` is read three times.
         """
         self.recover()
-        replaced = list(self._folders(periods))
-        old_rows = self.read(periods)
-        new_rows = change(old_rows)
-        if not replaced:
-            self._overwrite(new_rows, replaced)
-            return
-        with staging_folder(self.spark, self._rewrites) as folder:
-            staged = dataclasses.replace(self, path=folder, schema=new_rows.schema)
-            staged.append(new_rows)
-            if verify:
-                verify(old_rows, staged.read())
-            self._pending_rewrite.write_note("\n".join([staged.name, *replaced, _STAGED]))
-            self._publish(staged, replaced)
+        changed = changes.select(F.struct(*keys).alias("_key"))
+        same_key = F.struct(*keys) == F.col("_key")
+        files = []
+        if self._folders(periods):
+            name = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+            holders = self.read(periods).select(*keys, name).join(changed, same_key, "semi")
+            files = [unquote(row[0]) for row in holders.select("_file").distinct().collect()]
+        rows = self.read_files(files).join(changed, same_key, "anti")
+        rows = rows.unionByName(changes if keep is None else changes.where(keep))
+        self._swap(files, gathered(rows, None, self.period_column))
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped while it replaced the old files."""
-        note = self._pending_rewrite.read_note().split("\n")
-        if note[-1] == _STAGED:
-            staged = dataclasses.replace(self, path=f"{self._rewrites}/{note[0]}", schema=None)
-            self._publish(staged, periods=note[1:-1])
+        """Finish a rewrite that was stopped while it exchanged files."""
+        if swap := self._swaps.pending():
+            self._swaps.finish(swap)
+
+    def _swap(
+        self,
+        old_files: Collection[str],
+        rows: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+        label: str | None = None,
+    ) -> None:
+        with staging_folder(self.spark, self._swaps.path) as folder:
+            self._writer(rows).mode("append").save(folder)
+            if verify:
+                verify(dataclasses.replace(self, path=folder, schema=rows.schema).read())
+            self._swaps.commit(folder, old_files, label)
+        self._keep_readable(rows)
 
     def _overwrite(self, rows: DataFrame, periods: Periods) -> None:
         """Overwrite the periods that receive rows, and empty those of ``periods`` that do not.
@@ -147,17 +206,9 @@ class PeriodTable:
                 self._write_no_rows(rows, folder.path)
         self._keep_readable(rows)
 
-    def _publish(self, staged: "PeriodTable", periods: list[str]) -> None:
-        self._overwrite(staged.read(), periods)
-        self._pending_rewrite.write_note("")
-
     @property
-    def _rewrites(self) -> str:
-        return f"{self.path.rstrip('/')}.rewrites"
-
-    @property
-    def _pending_rewrite(self) -> Location:
-        return self._at(f"{self._rewrites}/pending")
+    def _swaps(self) -> SwapLog:
+        return SwapLog(self.spark, self.path)
 
     def _at(self, path: str) -> Location:
         return Location(self.spark, path)
@@ -171,12 +222,20 @@ class PeriodTable:
         }
         return {period: found[period] for period in found if periods is None or period in periods}
 
-    def _stored_schema(self, folders: list[str]) -> StructType:
-        folders = folders or list(self._folders().values())[-1:]
-        if not folders:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        files = self.spark.read.option("mergeSchema", True).parquet(*folders)
-        return files.schema.add(self.period_column, "string")
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = _parsed(self.schema or self._stored_schema(paths))
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
+
+    def _stored_schema(self, paths: list[str]) -> StructType:
+        """The columns under ``paths``, or else in the table. One footer per write tells them."""
+        for chosen in filter(None, (paths, list(self._folders().values()))):
+            if samples := one_file_per_write(self.spark.read.schema("_ int").parquet(*chosen)):
+                files = self.spark.read.option("mergeSchema", True).parquet(*samples)
+                return files.schema.add(self.period_column, "string")
+        raise FileNotFoundError(f"there is no table at {self.path}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)

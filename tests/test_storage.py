@@ -1,3 +1,5 @@
+from itertools import count
+from os.path import basename
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.session import session_settings
 from dealerlake.storage import scratch
+from dealerlake.storage.files import Location, one_file_per_write
 from dealerlake.storage.tables import PeriodTable
 from tests.support import Stop, data_files, frame, rows_of, stop_at
 
@@ -82,17 +85,53 @@ def test_a_rewrite_that_fails_its_check_changes_nothing(table):
     assert amounts(table) == [("2025-02", 2), ("2025-03", 3)]
 
 
-def test_a_rewrite_stopped_after_the_old_rows_went_is_finished_once(spark, table):
-    with stop_at(PeriodTable, "_overwrite"):
-        table.rewrite(doubled, ["2025-03"])
-    frame(spark, "amount int", []).write.parquet(f"{table.path}/_periodo=2025-03", "overwrite")
-    table.recover()
-    table.recover()
-    assert amounts(table) == [("2025-02", 2), ("2025-03", 6)]
+@pytest.mark.parametrize("renames", range(4))
+def test_a_rewrite_stopped_at_any_rename_reads_whole_and_is_finished_once(table, renames):
+    done = count()
+    with stop_at(Location, "move_to", lambda *_: next(done) == renames):
+        table.rewrite(doubled)
+    for _ in range(3):
+        assert amounts(table) == [("2025-02", 4), ("2025-03", 6)]
+        assert amounts(table, ["2025-03"]) == [("2025-03", 6)]
+        table.recover()
+
+
+def test_a_rewrite_writes_its_rows_once_and_keeps_the_old_files_aside(table):
+    old, checked = {path.name for path in data_files(table.path)}, set()
+    table.rewrite(doubled, verify=lambda _, new: checked.update(map(basename, new.inputFiles())))
+    assert {path.name for path in data_files(table.path)} == checked
+    assert {path.name for path in data_files(f"{table.path}.swaps")} == old
+
+
+def test_an_append_under_a_label_happens_once_even_if_it_was_stopped(spark, table):
+    rows = frame(spark, SCHEMA, [("2025-03", 4), ("2025-04", 5)])
+    with stop_at(Location, "move_to", lambda _, target: "2025-04" in target):
+        table.append_whole(rows, "batch-1")
+    for _ in range(2):
+        table.append_whole(rows, "batch-1")
+    assert [amount for _, amount in amounts(table)] == [2, 3, 4, 5]
+
+
+def test_an_upsert_rewrites_only_the_files_of_changed_keys(spark, tmp_path):
+    schema = "key int, amount int, _periodo string"
+    table = PeriodTable(spark, str(tmp_path / "a table"), schema)
+    for key in (None, 1, 2):
+        table.append(frame(spark, schema, [(key, 0, "2025/3 %")]))
+    before = data_files(table.path)
+    changes = frame(spark, schema, [(None, 7, "2025/3 %"), (1, None, None), (3, 8, "2025-04")])
+    table.upsert(changes, ["key"], None, keep=F.col("amount").isNotNull())
+    assert rows_of(table.read().drop("_periodo")) == [(None, 7), (2, 0), (3, 8)]
+    assert len(before & data_files(table.path)) == 1
+
+
+def test_one_footer_per_write_gives_the_columns(spark, table):
+    table.append(spark.range(20, numPartitions=10).withColumn("_periodo", F.lit("2025-03")))
+    assert len(one_file_per_write(table.read())) == 2
+    assert sorted(table.read().columns) == ["_periodo", "amount", "id"]
 
 
 def test_a_stopped_rewrite_never_undoes_a_later_write(spark, table):
-    with stop_at(PeriodTable, "_overwrite"):
+    with stop_at(Location, "move_to"):
         table.rewrite(doubled)
     table.replace(frame(spark, SCHEMA, [("2025-03", 30)]), ["2025-03"])
     table.recover()
