@@ -1,13 +1,21 @@
 """The landing zone: files as they were received, under ``SOURCE/YYYY/MM/SOURCE.tsv``."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.periods import check_period, is_period
 from dealerlake.storage.files import Location
+from dealerlake.storage.scratch import materialize
 
 REPORT_SOURCE = "line_report"
 
+# A task reads about this many bytes of landed files.
+_TASK_BYTES = 64 * 1024 * 1024
+
 
 def landing_path(raw_base: str, period: str, source: str = REPORT_SOURCE) -> str:
     """Where a source's file of one month lies."""
@@ -32,14 +40,47 @@ def landed_periods(spark: SparkSession, raw_base: str, source: str = REPORT_SOUR
 def landed_files(spark: SparkSession, raw_base: str) -> DataFrame:
     """All files of a zone in the shape of the table ``landing_files``, with ``raw`` as their root.
 
-    A file that is sent again gets a new id. Spark lists neither hidden files nor those of no bytes.
+    A file that is sent again gets a new id. Spark's readers pass over empty files and names that
+    start with ``_`` or ``.``, so executors list and read through Arrow's file systems instead. The
+    listing is stored, and a file is opened only if its row passes the filters that follow.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(raw_base)
-    below_root = F.substr("path", F.lit(len(Location(spark, raw_base).full_path()) + 1))
-    file_path = F.concat(F.lit("raw"), below_root)
-    return files.select(
-        F.xxhash64(file_path, "modificationTime").alias("file_id"),
+    root = Location(spark, raw_base)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no landing zone at {raw_base}")
+    uri = root.uri()
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            top = system.get_file_info(f"{base}/{name}")
+            below = [top] if top.is_file else system.get_file_info(FileSelector(top.path, True, True))
+            rows = [
+                {"path": file.path[len(base) :], "millis": file.mtime_ns // 10**6, "size": file.size}
+                for file in below
+                if file.is_file
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        system, base = FileSystem.from_uri(uri)
+        contents = []
+        for path in paths.to_pylist():
+            with system.open_input_file(base + path) as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
+    sources = spark.createDataFrame(pa.table({"name": pa.array(root.children(), pa.string())}))
+    listing = sources.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        listed, "path string, millis bigint, size bigint"
+    )
+    listing = materialize(listing, "zone")
+    tasks = (listing.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES + 1
+    file_path, received_at = F.concat(F.lit("raw"), "path"), F.timestamp_millis("millis")
+    return listing.repartition(tasks, "path").select(
+        F.xxhash64(file_path, received_at).alias("file_id"),
         file_path.alias("file_path"),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").alias("file_bytes"),
+        received_at.alias("received_at"),
+        content("path").alias("file_bytes"),
     )

@@ -10,9 +10,11 @@ from dealerlake.history import compaction, dimensions, upsert
 from dealerlake.history.queries import history_compact
 from dealerlake.landing import offices
 from dealerlake.layers import views
+from dealerlake.plans.lake import Lake
 from dealerlake.quality import quarantine
 from dealerlake.sources.deliveries import read_deliveries
 from dealerlake.sources.inputs import SCHEMAS, read_input
+from dealerlake.storage.files import Location
 from dealerlake.storage.scratch import materialize
 from dealerlake.storage.tables import PeriodTable
 from tests.support import assert_same_table, data_files, day, expected, frame, rows_of, stop_at
@@ -53,6 +55,19 @@ def test_a_large_period_is_written_by_several_tasks_and_then_left_alone(spark, s
         assert rows_of(counts)[0] == ("2025-03", files_before, 3)
 
 
+def test_small_files_are_merged_however_many_full_ones_lie_beside_them(spark, tmp_path):
+    def append(rows: int) -> set[Path]:
+        noise = spark.range(0, rows, numPartitions=10).select(F.xxhash64("id").alias("id"))
+        table.append(noise.withColumn("_periodo", F.lit("2025-03")))
+        return data_files(table.path)
+
+    table = PeriodTable(spark, str(tmp_path / "history"))
+    full = append(100_000)
+    append(10)
+    assert rows_of(compaction.compact(table, target_bytes=80_000)) == [("2025-03", 20, 11)]
+    assert full <= data_files(table.path) and table.read().count() == 100_010
+
+
 def test_a_compaction_that_would_lose_rows_is_refused(scattered):
     files = data_files(scattered.path)
     losing_repeats = patch.object(compaction, "_gathered", lambda _, rows: rows.distinct())
@@ -78,7 +93,7 @@ def test_the_offices_history_is_compacted_with_its_map_of_fields(spark, awkward_
 
 def test_a_stopped_compaction_loses_and_doubles_nothing(scattered):
     rows = rows_of(scattered.read())
-    with stop_at(PeriodTable, "_overwrite"):
+    with stop_at(Location, "move_to", lambda file, _: "part-00003" in file.path):
         compaction.compact(scattered)
     assert rows_of(scattered.read()) == rows
     compaction.compact(scattered)
@@ -109,6 +124,33 @@ def test_periods_merge_alike_in_any_order_again_and_once_corrected(spark, awkwar
     assert_same_table(customers.read().select(wanted.column_names).toArrow(), wanted)
 
 
+def test_merging_one_customer_rewrites_one_file_and_merging_again_none(spark, sample_dir, tmp_path):
+    curated = materialize(views.curated(spark, sample_dir), "curated")
+    customers = dimensions.customer_table(spark, str(tmp_path / "customers"))
+    dimensions.build_customers(customers, curated)
+    before, size = data_files(customers.path), customers.read().count()
+    one = curated.where("dq_tel_len_9").orderBy("_record_hash").limit(1)
+    for replaced in (1, 0):
+        dimensions.merge_customers(customers, one.withColumn("_periodo", F.lit("2026-01")), ["2026-01"])
+        after = data_files(customers.path)
+        assert len(before - after) == len(after - before) == replaced
+        before = after
+    assert customers.read().count() == size
+    assert customers.read().where("last_periodo = '2026-01'").count() == 1
+
+
+def test_a_stopped_run_of_the_offices_appends_nothing_twice(spark, tmp_path):
+    content = b"TELF_CLIENTE\tFECHA\tHORA\n1\n"
+    files = [(n, f"raw/o{n}/2025/03/o{n}.tsv", day(1), content) for n in range(3)]
+    lake = Lake(spark, str(tmp_path))
+    with stop_at(offices, "validate"):
+        offices.run_offices(frame(spark, SCHEMAS["landing_files"], files[:2]), lake, with_star=False)
+    offices.run_offices(frame(spark, SCHEMAS["landing_files"], files), lake, with_star=False)
+    for table in ("historico", "bad_lines"):
+        stored = spark.read.parquet(f"{lake.bronze}/{table}")
+        assert rows_of(stored.select("file_id")) == [(0,), (1,), (2,)]
+
+
 def test_quarantined_and_accepted_rows_together_are_the_snapshot(spark, awkward_dir, tmp_path):
     snapshot = views.snapshot(spark, awkward_dir)
     failing = quarantine.split_snapshot(snapshot, str(tmp_path))
