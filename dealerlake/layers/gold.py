@@ -150,12 +150,16 @@ def fact_table(curated: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def star(curated: DataFrame) -> dict[str, DataFrame]:
-    """The five Gold tables by name."""
+def dimensions(curated: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions by name."""
     return {
         "dim_fecha": date_dimension(curated),
         "dim_cliente": customer_dimension(curated),
         "dim_entidad": dealer_dimension(curated),
         "dim_canal": channel_dimension(curated),
-        FACTS: fact_table(curated),
     }
+
+
+def star(curated: DataFrame) -> dict[str, DataFrame]:
+    """The five Gold tables by name."""
+    return dimensions(curated) | {FACTS: fact_table(curated)}

@@ -33,6 +33,8 @@ PRECEDENCE = (EVENT_TIME, INGESTED_AT, RECORD_HASH)
 
 QUALITY_COLUMNS = ("dq_tel_no_nulo", "dq_tel_len_9", "dq_fecha_valida", "dq_key_ok", "dq_score")
 
+_TAX_ID_HEADER = "_tax_id_header"
+
 
 def tax_id_columns(names: Iterable[str]) -> list[str]:
     """Those of ``names`` that hold the dealer's tax id, the one that counts last."""
@@ -41,6 +43,22 @@ def tax_id_columns(names: Iterable[str]) -> list[str]:
     return sorted(found, key=lambda name: aliases.index(name.lower()))
 
 
+def with_tax_id_header(delivered: DataFrame) -> DataFrame:
+    """Note on a file's rows which of its headers holds the tax id.
+
+    Read together with other loads, the rows also have those loads' headers, which must not count.
+    """
+    headers = ["", *tax_id_columns(delivered.columns)]
+    return delivered.withColumn(_TAX_ID_HEADER, F.lit(headers[-1].lower()))
+
+
+def _noted_tax_id(headers: list[str]) -> Column:
+    """The value under a row's noted header; without a note, the last that it has."""
+    noted = F.col(_TAX_ID_HEADER)
+    values = (F.when(noted.isNull() | (noted == name.lower()), F.col(name)) for name in headers[::-1])
+    return F.coalesce(*values)
+
+
 @cache
 def _key_columns(has_phone: bool) -> dict[str, Column]:
     return {
@@ -51,7 +69,7 @@ def _key_columns(has_phone: bool) -> dict[str, Column]:
 
 
 @cache
-def _typed_columns(*delivered: str) -> dict[str, Column]:
+def _typed_columns(has_header_note: bool, *delivered: str) -> dict[str, Column]:
     texts = {name.lower(): name for name in delivered}
     typed = {}
     for known_as, name in texts.items():
@@ -61,7 +79,7 @@ def _typed_columns(*delivered: str) -> dict[str, Column]:
             typed[known_as if known_as in LABELS else name] = F.trim(quoted(name))
     tax_ids = tax_id_columns(delivered)
     if tax_ids:
-        typed[DEALER] = digits_only(tax_ids[-1])
+        typed[DEALER] = digits_only(_noted_tax_id(tax_ids) if has_header_note else tax_ids[-1])
     return typed
 
 
@@ -92,7 +110,7 @@ def with_typed_values(rows: DataFrame) -> DataFrame:
     """
     texts = (name for name, kind in rows.dtypes if kind == "string")
     delivered = (name for name in texts if not name.startswith("_") and name != PHONE)
-    return rows.withColumns(_typed_columns(*delivered))
+    return rows.withColumns(_typed_columns(_TAX_ID_HEADER in rows.columns, *delivered))
 
 
 def with_quality_flags(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, LOAD_ID, PERIOD
 from dealerlake.layers import bronze, gold, silver
-from dealerlake.operators.stacking import stack
 from dealerlake.periods import DEFAULT_PERIOD, check_period
 from dealerlake.plans.lake import CURATED, CURRENT, HISTORY, SNAPSHOT, Lake, layer_table
 from dealerlake.session import concurrently
@@ -20,7 +19,10 @@ from dealerlake.sources.deliveries import Deliveries
 from dealerlake.sources.tsv import PLAIN, Dialect, read_tsv
 from dealerlake.sources.zone import REPORT_SOURCE, landed_periods, landing_path
 from dealerlake.storage.scratch import pin
-from dealerlake.storage.tables import Periods, PeriodTable
+from dealerlake.storage.tables import Periods, gathered
+
+# These come from a stored table without a shuffle, so their periods are apart already.
+_WRITTEN_AS_READ = (SNAPSHOT, gold.FACTS)
 
 
 def _chosen(periods: str | Periods) -> Periods:
@@ -30,7 +32,7 @@ def _chosen(periods: str | Periods) -> Periods:
 def store(rows: DataFrame, layer_base: str, name: str, periods: Periods = None) -> DataFrame:
     """Replace periods of a layer's table by ``rows``, and return them as stored."""
     table = layer_table(rows.sparkSession, layer_base, name).declaring(rows.schema)
-    table.replace(rows, periods)
+    table.replace(gathered(rows, periods), periods)
     return table.read(periods)
 
 
@@ -38,7 +40,11 @@ def store_all(tables: dict[str, DataFrame], layer_base: str, periods: Periods =
     """Replace periods of several independent tables of a layer, all at once."""
     spark = next(iter(tables.values())).sparkSession
     writes = [
-        partial(layer_table(spark, layer_base, name).replace, rows, periods)
+        partial(
+            layer_table(spark, layer_base, name).replace,
+            rows if name in _WRITTEN_AS_READ else gathered(rows, periods),
+            periods,
+        )
         for name, rows in tables.items()
     ]
     concurrently(spark, writes)
@@ -79,12 +85,13 @@ def ingest_file(
     """
     check_period(period)
     load_id = time.time_ns() // 1000
+    delivered = read_tsv(spark, raw_path, dialect)
     audit = {
         LOAD_ID: F.lit(load_id),
         INGESTED_AT: F.timestamp_micros(F.lit(load_id)),
         PERIOD: F.lit(period),
     }
-    rows = bronze.annotate(read_tsv(spark, raw_path, dialect).withColumns(audit))
+    rows = bronze.annotate(silver.with_tax_id_header(delivered).withColumns(audit))
     _ingest(rows, {period: load_id}, bronze_base)
 
 
@@ -106,22 +113,10 @@ def build_silver(
     deduplication then settles the rows of all loads.
     """
     periods = _chosen(periods)
-    curated = _curate_stored(layer_table(spark, bronze_base, bronze_table), periods)
+    curated = silver.curate(layer_table(spark, bronze_base, bronze_table).read(periods))
     return store(curated, silver_base, CURATED, periods)
 
 
-def _curate_stored(table: PeriodTable, periods: Periods) -> DataFrame:
-    """Curate periods in one plan, unless they may have their tax ids under different headers.
-
-    Read together, a header that only one month has would be null in the others, and win there too.
-    """
-    rows = table.read(periods)
-    if len(silver.tax_id_columns(rows.columns)) < 2:
-        return silver.curate(rows)
-    months = [table.read([period]) for period in table.periods(periods)] or [rows]
-    return stack(map(silver.curate, months))
-
-
 def build_gold(
     spark: SparkSession,
     silver_base: str,
