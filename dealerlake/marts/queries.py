@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.columns import DEALER, REQUEST_KEY
-from dealerlake.layers import bronze, gold, silver, views
+from dealerlake.layers import gold, silver, views
 from dealerlake.marts import reports
 from dealerlake.periods import DEFAULT_PERIOD
 from dealerlake.plans.jobs import store
-from dealerlake.plans.lake import CURATED, CURRENT, SNAPSHOT, scratch_lake
+from dealerlake.plans.lake import CURATED, scratch_lake
 from dealerlake.storage.scratch import materialize
 
 
@@ -61,13 +61,8 @@ def mart_duplicate_check(
 ) -> DataFrame:
     """A period's most repeated keys in the snapshot, the current rows and Silver."""
     snapshot = views.snapshot(spark, data_dir, period)
-    current = bronze.current_rows(snapshot)
-    layers = {
-        SNAPSHOT: silver.with_request_key(snapshot),
-        CURRENT: silver.with_request_key(current),
-        CURATED: silver.curate(current),
-    }
-    return reports.repeated_keys(layers, period)
+    curated = reports.rows_per_key(silver.curate(snapshot), CURATED)
+    return reports.repeated_keys([reports.bronze_rows_per_key(snapshot), curated], period)
 
 
 def mart_reconcile(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:

@@ -4,16 +4,18 @@
 Rankings end in their group keys, so that ties always fall the same way.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.columns import DEALER, EVENT_DATE, PERIOD, PHONE
+from dealerlake.columns import DEALER, EVENT_DATE, PERIOD, PHONE, REQUEST_KEY
 from dealerlake.functions.measures import money_sum, percentage, ratio
+from dealerlake.functions.text import national_number
 from dealerlake.operators.ranking import top_per_group
 from dealerlake.operators.stacking import stack
 from dealerlake.periods import in_period
+from dealerlake.plans.lake import CURRENT, SNAPSHOT
 
 RANKING_SIZE = 50
 DUPLICATES_LISTED = 100
@@ -85,32 +87,41 @@ def key_quality(curated: DataFrame, period: str) -> DataFrame:
     return counts.withColumn("pct_key_ok", percentage("key_ok", "total"))
 
 
-def _stacked(layers: Mapping[str, DataFrame], period: str, *columns: str) -> DataFrame:
-    return stack(
-        in_period(rows, period).select(F.lit(name).alias("layer"), *columns)
-        for name, rows in layers.items()
-    )
+def rows_per_key(rows: DataFrame, layer: str) -> DataFrame:
+    """How many rows a layer has for each phone, date and period."""
+    counted = rows.groupBy(*REQUEST_KEY).agg(F.count("*").alias("repeticiones"))
+    return counted.withColumn("layer", F.lit(layer))
+
+
+def bronze_rows_per_key(snapshot: DataFrame) -> DataFrame:
+    """``rows_per_key`` of a snapshot and of its current rows, from one scan of two columns.
+
+    The current rows have one row for each spelling of a phone, whichever record that is.
+    """
+    spellings = snapshot.groupBy("telf_cliente", "_fecha_evt", PERIOD).count()
+    key = (national_number("telf_cliente").alias(PHONE), F.col("_fecha_evt").alias(EVENT_DATE), PERIOD)
+    both = spellings.groupBy(*key).agg(F.sum("count").alias(SNAPSHOT), F.count("*").alias(CURRENT))
+    return both.unpivot(list(REQUEST_KEY), [SNAPSHOT, CURRENT], "layer", "repeticiones")
 
 
 def repeated_keys(
-    layers: Mapping[str, DataFrame], period: str, size: int = DUPLICATES_LISTED
+    counts: Iterable[DataFrame], period: str, size: int = DUPLICATES_LISTED
 ) -> DataFrame:
-    """The most repeated pairs of phone and date in each named layer. Silver must have none."""
-    repeated = (
-        _stacked(layers, period, PHONE, EVENT_DATE)
-        .groupBy("layer", PHONE, EVENT_DATE)
-        .agg(F.count("*").alias("repeticiones"))
-        .where(F.col("repeticiones") > 1)
-    )
+    """The most repeated pairs of phone and date in each counted layer. Silver must have none."""
+    repeated = in_period(stack(counts), period).where(F.col("repeticiones") > 1)
     worst_first = [F.desc("repeticiones"), PHONE, EVENT_DATE]
     ranked = top_per_group(repeated, ["layer"], worst_first, size, "rank")
-    return ranked.orderBy("layer", "rank").drop("rank")
+    return ranked.select("layer", PHONE, EVENT_DATE, "repeticiones")
 
 
 def reconcile_counts(curated: DataFrame, facts: DataFrame, period: str) -> DataFrame:
     """A period's Silver rows beside its facts: always one row, with ``diff`` 0 if all is well."""
     layer = F.col("layer")
-    counts = _stacked({"silver": curated, "gold": facts}, period).agg(
+    both = stack(
+        in_period(rows, period).select(F.lit(name).alias("layer"))
+        for name, rows in (("silver", curated), ("gold", facts))
+    )
+    counts = both.agg(
         F.lit(period).alias("periodo"),
         F.count_if(layer == "silver").alias("silver_rows"),
         F.count_if(layer == "gold").alias("gold_rows"),
