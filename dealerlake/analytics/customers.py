@@ -1,20 +1,25 @@
-"""How customers come back: relapses after a retention, and cohorts by first request.
+"""How customers come back: relapses after a retention, cases of successive requests, cohorts.
 
 Silver has one row per phone, day and period, so the calendar bounds a window over one phone.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.columns import CANCELLED, DEALER, EVENT_DATE, PERIOD, PHONE, RETAINED
 from dealerlake.functions.measures import money_sum, ratio
-from dealerlake.functions.text import blank_to_null, is_real_line
+from dealerlake.functions.text import blank_to_null, is_filled, is_real_line
+
+# A retention's commission is taken back if the line is cancelled within this many days.
+CLAWBACK_DAYS = 90
 
-# A retention earns its commission if the line then stays for this many days.
-MINIMUM_DAYS_KEPT = 90
+# A request more than this many days after a line's last one opens a new case.
+CASE_GAP_DAYS = 30
 
 
-def relapses(curated: DataFrame) -> DataFrame:
+def relapses(curated: DataFrame, *carry: str) -> DataFrame:
     """Each retention with the line's next cancellation on a later day, in any period.
 
     Walking a line's days backwards finds it in one pass, without pairing its requests.
@@ -29,7 +34,7 @@ def relapses(curated: DataFrame) -> DataFrame:
     return (
         decided.withColumn("cancelled_on", cancelled_on)
         .where(outcome == RETAINED)
-        .select(PERIOD, PHONE, EVENT_DATE, DEALER, "monto_total", "cancelled_on")
+        .select(PERIOD, PHONE, EVENT_DATE, DEALER, "monto_total", *carry, "cancelled_on")
         .withColumn("days_kept", F.date_diff("cancelled_on", EVENT_DATE))
     )
 
@@ -49,16 +54,47 @@ def cohorts(curated: DataFrame) -> DataFrame:
     )
 
 
-def clawbacks(curated: DataFrame, minimum_days: int = MINIMUM_DAYS_KEPT) -> DataFrame:
-    """Per dealer and period, the commission paid for retentions that ended too soon."""
-    ended_early = F.col("days_kept") < minimum_days
+def clawbacks(curated: DataFrame, as_of: date, days: int = CLAWBACK_DAYS) -> DataFrame:
+    """Per dealer and period, the commission for retentions that were cancelled within ``days``.
+
+    ``too_recent`` counts the others that were not yet that old on the last reported day, ``as_of``.
+    """
+    ended_early = F.coalesce(F.col("days_kept") <= days, F.lit(False))
+    is_young = F.date_diff(F.lit(as_of), EVENT_DATE) < days
     return (
         relapses(curated)
         .groupBy(PERIOD, blank_to_null(DEALER).alias(DEALER))
         .agg(
             F.count("*").alias("retentions"),
             F.count_if(ended_early).alias("early_cancellations"),
+            F.count_if(is_young & ~ended_early).alias("too_recent"),
             money_sum("monto_total").alias("paid_amount"),
             money_sum(F.when(ended_early, F.col("monto_total"))).alias("clawback_amount"),
         )
     )
+
+
+def cases(curated: DataFrame, gap_days: int = CASE_GAP_DAYS) -> DataFrame:
+    """Group each line's requests into cases, with the contacts and commission that each took.
+
+    Only a pause of more than ``gap_days`` ends a case, no outcome does. Its ``outcome`` is the last
+    one stated. The window and the grouping share one shuffle.
+    """
+    line = Window.partitionBy(PHONE).orderBy(EVENT_DATE, PERIOD)
+    continues = F.date_diff(EVENT_DATE, F.lag(EVENT_DATE).over(line)) <= gap_days
+    stated_at = F.when(is_filled("estado"), F.struct(EVENT_DATE, PERIOD))
+    return (
+        curated.where(is_real_line(PHONE) & F.col(EVENT_DATE).isNotNull())
+        .withColumn("opening", F.when(continues, None).otherwise(F.col(EVENT_DATE)))
+        .withColumn("opened_on", F.max("opening").over(line))
+        .groupBy(PHONE, "opened_on")
+        .agg(
+            F.max(EVENT_DATE).alias("last_contact_on"),
+            F.count("*").alias("events"),
+            F.size(F.collect_set(EVENT_DATE)).cast("bigint").alias("contact_days"),
+            F.size(F.collect_set(blank_to_null(DEALER))).cast("bigint").alias("dealers"),
+            F.count_if(F.upper("estado") == RETAINED).alias("retentions"),
+            F.upper(F.max_by("estado", stated_at)).alias("outcome"),
+            money_sum("monto_total").alias("monto_total"),
+        )
+    )

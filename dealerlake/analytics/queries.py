@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.analytics import consolidation, customers, dashboards, dealers, linking, sketches
+from dealerlake.analytics import (
+    consolidation,
+    customers,
+    dashboards,
+    dealers,
+    linking,
+    settlements,
+    sketches,
+)
 from dealerlake.columns import REQUEST_KEY
 from dealerlake.landing import offices
 from dealerlake.layers import gold, silver, views
+from dealerlake.periods import last_day, periods_of
 from dealerlake.plans.jobs import store
 from dealerlake.plans.lake import scratch_lake
+from dealerlake.sources.deliveries import read_deliveries
 from dealerlake.sources.inputs import read_input
 from dealerlake.storage.scratch import materialize
 
@@ -108,10 +118,23 @@ def customer_linking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_clawbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each dealer's commission for retentions that were cancelled within 90 days."""
-    return customers.clawbacks(views.curated(spark, data_dir))
+    as_of = last_day(periods_of(read_deliveries(spark, data_dir).loads))
+    return customers.clawbacks(views.curated(spark, data_dir), as_of)
+
+
+def cancellation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each line's successive requests into cases."""
+    return customers.cases(views.curated(spark, data_dir))
 
 
 def claim_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance each dealer's claims against what the monthly report credits to that dealer."""
     report, claims = views.curated(spark, data_dir), views.curated_claims(spark, data_dir)
-    return consolidation.settlements(report, claims)
+    return settlements.settle_claims(report, claims)
+
+
+def dealer_amounts_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each dealer is owed per period after clawbacks and payments."""
+    payments = read_input(spark, data_dir, "dealer_payments")
+    due = settlements.amounts_due(views.curated(spark, data_dir), payments)
+    return store(due, scratch_lake(spark).gold, "amounts_due")

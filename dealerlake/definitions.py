@@ -2,7 +2,7 @@
 
 Each ``.sql`` file lies beside the code that computes the same table on Spark, and the tests compare
 the two. The SQL is written to be obvious, not fast. ``{{package/name}}`` stands for another file's
-result, and the four raw tables are expected as views under their own names.
+result, and the raw tables are expected as views under their own names.
 """
 
 import re

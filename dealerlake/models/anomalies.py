@@ -9,7 +9,8 @@ between dealers, as in a funnel plot with overdispersion (Spiegelhalter, 2005).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealerlake.columns import DEALER, PERIOD, PHONE, REQUEST_KEY, RETAINED, VOIDED
+from dealerlake.analytics.settlements import matched_claims
+from dealerlake.columns import DEALER, PERIOD, PHONE, RETAINED, VOIDED
 from dealerlake.functions.measures import tally
 from dealerlake.functions.text import is_filled, is_real_line
 from dealerlake.operators.groups import with_running_sums
@@ -25,33 +26,26 @@ def signal_totals(report: DataFrame, claims: DataFrame) -> DataFrame:
 
     Tickets are taken on a logarithmic scale, where a misplaced decimal mark weighs little.
     """
-    outcome = F.upper("estado")
-    reported = report.select(
-        *REQUEST_KEY, DEALER, "estado", "monto_total", "total", F.lit(True).alias("is_reported")
+
+    def observed(rows: DataFrame, **signals: Column) -> DataFrame:
+        values = (value.cast("double").alias(name) for name, value in signals.items())
+        return rows.select(DEALER, PERIOD, *values).unpivot([DEALER, PERIOD], None, "signal", "x")
+
+    outcome, x = F.upper("estado"), F.col("x")
+    of_requests = observed(
+        report,
+        ticket=F.log1p(F.abs("monto_total")),
+        retained=outcome == RETAINED,
+        voided=outcome == VOIDED,
+        untraceable_line=~is_real_line(PHONE).eqNullSafe(True),
     )
-    claimed = claims.where("dq_key_ok").select(
-        *REQUEST_KEY, F.col(DEALER).alias("claimant"), F.col("total").alias("claimed")
+    of_claims = observed(
+        matched_claims(report, claims),
+        unreported_claim=~F.col("is_reported"),
+        inflated_claim=F.col("claimed") > F.col("paid"),
     )
-    signals = {
-        "ticket": (DEALER, F.log1p(F.abs("monto_total"))),
-        "retained": (DEALER, outcome == RETAINED),
-        "voided": (DEALER, outcome == VOIDED),
-        "untraceable_line": (DEALER, ~is_real_line(PHONE).eqNullSafe(True)),
-        "unreported_claim": ("claimant", F.col("is_reported").isNull()),
-        "inflated_claim": ("claimant", F.col("claimed") > F.col("total")),
-    }
-    observations = [
-        F.struct(
-            F.col(dealer).alias(DEALER),
-            F.lit(name).alias("signal"),
-            value.cast("double").alias("x"),
-        )
-        for name, (dealer, value) in signals.items()
-    ]
-    x = F.col("x")
     return (
-        reported.join(claimed, list(REQUEST_KEY), "full")
-        .select(PERIOD, F.inline(F.array(*observations)))
+        of_requests.union(of_claims)
         .where(is_filled(DEALER) & x.isNotNull())
         .groupBy(DEALER, PERIOD, "signal")
         .agg(F.count("*").alias("n"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares"))

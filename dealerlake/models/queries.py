@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealerlake.columns import DEALER, REQUEST_KEY
 from dealerlake.layers import views
 from dealerlake.models import anomalies, forecast, imputation, retention, segments
+from dealerlake.storage.scratch import materialize
 
 
 def retention_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +30,6 @@ def entity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each period's dealers by how unusual they are against their peers and their past."""
-    report, claims = views.curated(spark, data_dir), views.curated_claims(spark, data_dir)
-    return anomalies.rank_dealers(report, claims)
+    needed = (*REQUEST_KEY, DEALER, "estado", "monto_total", "total")
+    report = materialize(views.curated(spark, data_dir).select(*needed), "curated")
+    return anomalies.rank_dealers(report, views.curated_claims(spark, data_dir))

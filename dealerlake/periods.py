@@ -1,6 +1,9 @@
 """Periods: the months, written ``YYYY-MM``, by which data is delivered, stored and rebuilt."""
 
+import calendar
 import re
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,15 @@ def check_period(period: str) -> str:
     return period
 
 
+def last_day(periods: Iterable[str]) -> date:
+    """The end of the latest of ``periods``; the first day there is if none of them is a month."""
+    latest = max(filter(is_period, periods), default=None)
+    if latest is None:
+        return date.min
+    year, month = map(int, latest.split("-"))
+    return date(year, month, calendar.monthrange(year, month)[1])
+
+
 def in_period(rows: DataFrame, period: str) -> DataFrame:
     """Keep one period. On a stored table this prunes all other partitions."""
     return rows.where(F.col(PERIOD) == period)

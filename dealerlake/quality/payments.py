@@ -44,12 +44,20 @@ def inconsistent_amounts(
 
 
 def spreadsheet_amount(text: Column | str) -> Column:
-    """Read an amount that may have a currency mark, thousands separators or accounting brackets."""
-    bare = F.regexp_replace(text, r"S/\.?|\s", "")
-    signed = F.regexp_replace(bare, r"^\((.*)\)\z", "-$1")
-    is_grouped = signed.rlike(r"^[+-]?\d{1,3}((\.\d{3})++,|(,\d{3})++\.)\d+\z")
-    ungrouped = F.regexp_replace(signed, r"[.,](?=\d{3}[.,])", "")
-    return parse_amount(F.when(is_grouped, ungrouped).otherwise(signed))
+    """Read an amount with a leading currency mark, thousands separators or accounting brackets.
+
+    A single point or comma is a decimal mark, as it is for Silver. Anything else stays unreadable.
+    """
+    trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
+    unmarked = F.regexp_replace(trimmed, r"^([(+-]?)S/\.? *", "$1")
+    signed = F.regexp_replace(unmarked, r"^\((\S*)\)\z", "-$1")
+
+    def ungrouped(separator: str, mark: str) -> Column:
+        group = rf"[{separator}]\d{{3}}"
+        is_grouped = signed.rlike(rf"^[+-]?\d{{1,3}}{group}(({group})*+[{mark}]\d+|({group})++)\z")
+        return F.when(is_grouped, F.replace(signed, F.lit(separator)))
+
+    return parse_amount(F.coalesce(ungrouped(".", ","), ungrouped(",", "."), signed))
 
 
 def recoverable_amounts(snapshot: DataFrame) -> DataFrame:

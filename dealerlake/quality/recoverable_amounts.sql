@@ -3,13 +3,14 @@ rejected AS (
     SELECT
         _periodo,
         nullif(ruc_entidad, '') AS ruc_entidad,
-        regexp_replace(regexp_replace(_written, 'S/\.?|[\s\v]', '', 'g'), '^\((.*)\)$', '-\1')
-            AS signed,
+        regexp_replace(_written, '^[\s\v]+|[\s\v]+$', '', 'g') AS trimmed,
+        regexp_replace(trimmed, '^([(+-]?)S/\.? *', '\1') AS unmarked,
+        regexp_replace(unmarked, '^\((.*)\)$', '-\1') AS signed,
         replace(
             CASE
-                WHEN regexp_full_match(signed, '[+-]?\d{1,3}(\.\d{3})+,\d+')
+                WHEN regexp_full_match(signed, '[+-]?\d{1,3}(\.\d{3})+(,\d+|\.\d{3})')
                     THEN replace(signed, '.', '')
-                WHEN regexp_full_match(signed, '[+-]?\d{1,3}(,\d{3})+\.\d+')
+                WHEN regexp_full_match(signed, '[+-]?\d{1,3}(,\d{3})+(\.\d+|,\d{3})')
                     THEN replace(signed, ',', '')
                 ELSE signed
             END, ',', '.'

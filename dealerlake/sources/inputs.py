@@ -1,4 +1,4 @@
-"""The four raw tables of a data folder, each stored as ``NAME.parquet``."""
+"""The raw tables of a data folder, each stored as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,10 @@ SCHEMAS = {
     "report_rows": ", ".join(["load_id bigint", *(f"{name} string" for name in REPORT_FIELDS)]),
     "claim_rows": ", ".join([_DELIVERY, *(f"{name} string" for name in CLAIM_FIELDS)]),
     "landing_files": "file_id bigint, file_path string, received_at timestamp, file_bytes binary",
+    "dealer_payments": (
+        "payment_id bigint, periodo string, ordered_at timestamp, ruc string, "
+        "amount_cents bigint, status string"
+    ),
 }
 
 _AUDIT_NAMES = {

@@ -136,6 +136,20 @@ def _landing_files(chance: random.Random) -> list[dict]:
     ]
 
 
+def _payments(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "payment_id": payment_id,
+            "periodo": chance.choice(["2024-06", "2025-03", "2025-05"]),
+            "ordered_at": day(chance.randrange(3)),
+            "ruc": chance.choice([*_VALUES["ruc"], *_BLANKS, "29999999999"]),
+            "amount_cents": chance.choice([1, 1050, 1050, -399, None, 2**63 - 1]),
+            "status": chance.choice(["paid"] * 6 + ["PAID", "paid ", "rejected", "pending", None]),
+        }
+        for payment_id in range(150)
+    ]
+
+
 def tables(seed: int = 0) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     return {
@@ -143,4 +157,5 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "report_rows": _report_rows(chance),
         "claim_rows": _claim_rows(chance),
         "landing_files": _landing_files(chance),
+        "dealer_payments": _payments(chance),
     }

@@ -60,7 +60,7 @@ def line(load_id: int, phone: str | None, amount: str | None = "10", **others) -
 
 
 def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
-    """Write the four raw tables, in several row groups. Those not given are empty."""
+    """Write the raw tables, in several row groups. Those not given are empty."""
     folder.mkdir(exist_ok=True)
     for table, ddl in SCHEMAS.items():
         fields = (column.split() for column in ddl.split(", "))

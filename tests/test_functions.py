@@ -62,6 +62,12 @@ def test_spreadsheet_amounts_lose_their_decoration(spark):
         "1,234,567.891": Decimal("1234567.89"),
         "(12,50)": Decimal("-12.50"),
         "1.234": Decimal("1.23"),
+        "1.234.567": Decimal("1234567.00"),
+        "-1,234,567": Decimal("-1234567.00"),
+        " (S/. 7) ": Decimal("-7.00"),
+        "12 50": None,
+        "12S/50": None,
+        "1.234.56": None,
         "1.23,4": None,
         "#N/D": None,
     }
