@@ -33,6 +33,12 @@ def parse_minute(text: Column | str) -> Column:
     return F.when(text.rlike(rf"^{_DATE} \d\d:\d\d\z"), moment)
 
 
+def utc_day(moment: Column | str, minutes_later: int = 0) -> Column:
+    """The day of a moment in UTC, whatever the session's time zone."""
+    days = F.floor((F.unix_seconds(moment) + 60 * minutes_later) / (24 * 60 * 60))
+    return F.date_from_unix_date(days.cast("int"))
+
+
 def parse_amount(text: Column | str, scale: int = 2) -> Column:
     """Read a number with a decimal comma or point, rounding half away from zero.
 

@@ -1,9 +1,16 @@
 """Trace facts back to the delivered records behind them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, LOAD_ID, PERIOD, RECORD_HASH, SOURCE_FILE
+from dealerlake.functions.measures import money_sum
+from dealerlake.history.revisions import curated_as_of
+from dealerlake.layers import gold
+from dealerlake.plans.lake import CURATED, HISTORY, Lake
+from dealerlake.plans.sync import INGESTED, ledger_of, stored_deliveries
 from dealerlake.sources.deliveries import ARRIVAL_ORDER
 
 _RAW_NAMES = {"telf_cliente": "raw_phone", "fecha": "raw_fecha", "monto_total": "raw_monto_total"}
@@ -31,4 +38,30 @@ def trace_facts(facts: DataFrame, history: DataFrame) -> DataFrame:
         "loads",
         first[SOURCE_FILE].alias("first_source_file"),
         first[INGESTED_AT].alias("first_seen_at"),
+        first[LOAD_ID].alias("first_load_id"),
+    )
+
+
+def load_uses(lake: Lake, moment: datetime) -> DataFrame:
+    """For each load of a lake, how it came in, and what its stored rows stand behind.
+
+    Those are the rows and commission of Silver now, the rows of Silver as it stood at ``moment``,
+    and the facts whose record this load was the first to bring.
+    """
+    history, curated = lake.read(HISTORY), lake.read(CURATED)
+    past = curated_as_of(stored_deliveries(lake), moment)
+    traced = trace_facts(gold.fact_table(curated), history)
+    rows = F.count("*")
+    counts = (
+        history.groupBy(LOAD_ID).agg(rows.alias("history_rows")),
+        curated.groupBy(LOAD_ID).agg(
+            rows.alias("curated_rows"), money_sum("monto_total").alias("monto_total")
+        ),
+        past.groupBy(LOAD_ID).agg(rows.alias("as_of_rows")),
+        traced.groupBy(F.col("first_load_id").alias(LOAD_ID)).agg(rows.alias("first_seen_facts")),
     )
+    way_in = F.when(F.bool_or(F.col("step") == INGESTED), "batch").otherwise("stream")
+    loads = ledger_of(lake).entries().groupBy(LOAD_ID, PERIOD).agg(way_in.alias("ingested_by"))
+    for counted in counts:
+        loads = loads.join(counted, LOAD_ID, "left")
+    return loads.fillna(0).withColumnRenamed(LOAD_ID, "load_id")

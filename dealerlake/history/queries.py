@@ -50,7 +50,8 @@ def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every fact to its raw values and to the delivery that first brought its record."""
-    return lineage.trace_facts(views.facts(spark, data_dir), views.history(spark, data_dir))
+    traced = lineage.trace_facts(views.facts(spark, data_dir), views.history(spark, data_dir))
+    return traced.drop("first_load_id")
 
 
 def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

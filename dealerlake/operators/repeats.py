@@ -5,14 +5,25 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# A task holds about this many rows in memory at a time.
+HELD_ROWS = 1_000_000
 
-def thin_out_repeats(rows: DataFrame) -> DataFrame:
-    """Drop the rows that repeat another of the same Arrow batch, without a shuffle."""
+
+def thin_out_repeats(rows: DataFrame, held_rows: int = HELD_ROWS) -> DataFrame:
+    """Drop the rows that repeat another that their task still holds, without a shuffle."""
+
+    def distinct(table: pa.Table) -> pa.Table:
+        return table.group_by(table.schema.names, use_threads=False).aggregate([])
 
     def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            held.append(distinct(pa.table(batch)))
+            if sum(map(len, held)) >= held_rows:
+                yield from distinct(pa.concat_tables(held)).to_batches()
+                held = []
+        if held:
+            yield from distinct(pa.concat_tables(held)).to_batches()
 
     return rows.mapInArrow(thinned, rows.schema)
 

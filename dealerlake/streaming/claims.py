@@ -1,24 +1,23 @@
 """Streams over the dealers' claims, which arrive in daily batches and are at times sent again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealerlake.columns import DEALER, EVENT_TIME, MONEY, MONEY_TOTAL, PHONE, RECORD_HASH
+from dealerlake.columns import DEALER, EVENT_TIME, MONEY_TOTAL, RECORD_HASH, REQUEST_KEY
 from dealerlake.functions.measures import money_sum
-from dealerlake.functions.text import blank_to_null, is_real_line, month_text
+from dealerlake.functions.parsing import utc_day
+from dealerlake.functions.text import blank_to_null, month_text
 from dealerlake.layers import bronze, silver
 from dealerlake.operators.ranking import keep_latest
 from dealerlake.operators.repeats import first_sightings
 from dealerlake.periods import periods_of
 from dealerlake.sources.inputs import with_audit_names
+from dealerlake.storage.scratch import temporary_tables
 from dealerlake.storage.tables import PeriodTable
 
-MATCH_MINUTES = 120
-
-_SECONDS_PER_DAY = 24 * 60 * 60
 _TOTALS_KEY = (DEALER, "event_day")
 
 
@@ -28,28 +27,28 @@ def clean_claims(claim_rows: DataFrame) -> DataFrame:
 
 
 def _upsert_into(
-    table: PeriodTable, best_rows: Callable[[DataFrame], DataFrame]
+    table: PeriodTable, keys: Sequence[str], rank: Sequence[str]
 ) -> Callable[[DataFrame, int], None]:
-    """A sink that lets each batch compete with the stored rows of the periods it touches.
+    """A sink that stores a batch's best row of each key, unless a stored one ranks as high.
 
-    ``best_rows`` keeps one row per key by rank alone, so a repeated batch changes nothing.
+    A repeated batch thus changes nothing. New keys are appended, and only the files that hold an
+    outranked row are rewritten.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            touched = periods_of(batch, table.period_column)
-            if touched:
-                table.rewrite(lambda stored: best_rows(stored.unionByName(batch)), touched)
-        finally:
-            batch.unpersist()
+        with temporary_tables(table.spark, "upsert") as store:
+            winners = store(keep_latest(batch, keys, rank))
+            touched = periods_of(winners, table.period_column)
+            stored = table.read(touched).select(F.struct(*keys), F.struct(*rank)).toDF("_key", "_rank")
+            beaten = (F.struct(*keys) == F.col("_key")) & (F.struct(*rank) <= F.col("_rank"))
+            table.upsert(store(winners.join(stored, beaten, "anti")), keys, touched)
 
     return upsert
 
 
 def upsert_curated(claims: DataFrame, curated: PeriodTable) -> DataStreamWriter:
     """Keep the latest cleaned claim of each request in a curated table."""
-    sink = _upsert_into(curated.declaring(claims.schema), silver.latest_per_request)
+    sink = _upsert_into(curated.declaring(claims.schema), REQUEST_KEY, silver.PRECEDENCE)
     return claims.writeStream.foreachBatch(sink)
 
 
@@ -62,21 +61,16 @@ def totals_table(spark: SparkSession, path: str) -> PeriodTable:
     return PeriodTable(spark, path, schema, period_column="event_month")
 
 
-def _time_slot(moment: str, seconds: int) -> Column:
-    return F.floor(F.unix_seconds(moment) / seconds)
-
-
 def total_by_day(claims: DataFrame, totals: PeriodTable) -> DataStreamWriter:
     """Keep the count and sum of distinct claims per UTC day and dealer.
 
     Only the totals that a batch changes are emitted. A total's count only ever grows, so of a
     stored and an emitted row the one with more claims is the newer.
     """
-    event_day = F.date_from_unix_date(_time_slot(EVENT_TIME, _SECONDS_PER_DAY).cast("int"))
     records = claims.select(F.unhex(RECORD_HASH).alias("record"), EVENT_TIME, DEALER, "total")
     changed = (
         first_sightings(records.dropna(subset=EVENT_TIME))
-        .groupBy(event_day.alias("event_day"), blank_to_null(DEALER).alias(DEALER))
+        .groupBy(utc_day(EVENT_TIME).alias("event_day"), blank_to_null(DEALER).alias(DEALER))
         .agg(
             F.count("*").alias("claims"),
             money_sum("total").alias("total"),
@@ -84,50 +78,5 @@ def total_by_day(claims: DataFrame, totals: PeriodTable) -> DataStreamWriter:
         )
         .withColumn("event_month", month_text("event_day"))
     )
-    sink = _upsert_into(totals, lambda rows: keep_latest(rows, _TOTALS_KEY, ["claims"]))
+    sink = _upsert_into(totals, _TOTALS_KEY, ["claims"])
     return changed.writeStream.outputMode("update").foreachBatch(sink)
-
-
-def matches(claims: DataFrame, report: DataFrame, minutes: int = MATCH_MINUTES) -> DataFrame:
-    """Pairs of a distinct claim and report record of one line, at most ``minutes`` apart.
-
-    Both inputs are cleaned rows, in streams or at rest. The join key holds a time slot twice as
-    long as the tolerance, and a claim is offered to the two slots that it can reach. A busy line
-    is thus spread over its slots, and only records close in time are ever compared.
-    """
-
-    def records(cleaned: DataFrame, side: str, total: str) -> DataFrame:
-        timed = cleaned.where(is_real_line(PHONE) & F.col(EVENT_TIME).isNotNull())
-        narrow = first_sightings(timed.select(RECORD_HASH, PHONE, EVENT_TIME, "total"))
-        return narrow.toDF(f"{side}_hash", PHONE, f"{side}_ts", total)
-
-    reach = minutes * 60
-    slot_seconds = max(2 * reach, 1)
-    earliest = F.floor((F.unix_seconds("claim_ts") - reach) / slot_seconds)
-    offered = records(claims, "claim", "claimed_total").withColumn(
-        "slot", F.explode(F.array(earliest, earliest + 1))
-    )
-    reported = records(report, "report", "reported_total").withColumn(
-        "slot", _time_slot("report_ts", slot_seconds)
-    )
-    gap = F.abs(F.unix_seconds("claim_ts") - F.unix_seconds("report_ts"))
-    times_and_totals = ("claim_ts", "report_ts", "claimed_total", "reported_total")
-    return (
-        offered.join(reported, [PHONE, "slot"])
-        .where(gap <= reach)
-        .select("claim_hash", "report_hash", PHONE, *times_and_totals)
-    )
-
-
-def append_matches(claims: DataFrame, report: DataFrame, path: str) -> DataStreamWriter:
-    """Append each match to a table once, in the batch that brings the later of its two records."""
-    return matches(claims, report).writeStream.format("parquet").option("path", path)
-
-
-def stored_matches(spark: SparkSession, path: str) -> DataFrame:
-    """The matches of all finished batches."""
-    schema = (
-        f"claim_hash string, report_hash string, {PHONE} string, claim_ts timestamp, "
-        f"report_ts timestamp, claimed_total {MONEY}, reported_total {MONEY}"
-    )
-    return spark.read.schema(schema).parquet(path)

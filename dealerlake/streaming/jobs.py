@@ -1,6 +1,6 @@
 """The seven streams, wired to the tables at rest in a data folder and to a storage base.
 
-Give each stream a base of its own.
+Give each stream a base of its own, except that the history may be shared with batch loads.
 """
 
 from functools import partial
@@ -9,26 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dealerlake.layers import silver
-from dealerlake.plans.lake import CURATED, Lake
+from dealerlake.plans.lake import CURATED, HISTORY, Lake
 from dealerlake.sources.inputs import SCHEMAS, read_input
 from dealerlake.storage.tables import no_rows
-from dealerlake.streaming import claims, landing, report
+from dealerlake.streaming import claims, landing, matching, report
 from dealerlake.streaming.runner import StreamJob
 
 
 def report_history(data_dir: str, lake: Lake) -> StreamJob:
     """Append the report's lines to the Bronze history as they land."""
-    spark, path = lake.spark, f"{lake.bronze}/streamed_history"
-    loads = read_input(spark, data_dir, "report_loads")
-
-    def writer(lines: DataFrame) -> DataStreamWriter:
-        return report.append_history(report.bronze_stream(lines, loads), path)
-
-    def history() -> DataFrame:
-        schema = report.bronze_stream(no_rows(spark, SCHEMAS["report_rows"]), loads).schema
-        return spark.read.schema(schema).parquet(path)
-
-    return StreamJob(("report_rows",), writer, history)
+    loads = read_input(lake.spark, data_dir, "report_loads")
+    writer = partial(report.append_history, report_loads=loads, lake=lake)
+    return StreamJob(("report_rows",), writer, lake.table(HISTORY).read)
 
 
 def report_quality(data_dir: str, lake: Lake) -> StreamJob:
@@ -79,13 +71,12 @@ def claim_totals(data_dir: str, lake: Lake) -> StreamJob:
 def claim_matches(data_dir: str, lake: Lake) -> StreamJob:
     """Match claims with reported requests of the same line and time, whichever arrives first."""
     loads = read_input(lake.spark, data_dir, "report_loads")
-    path = f"{lake.silver}/claim_matches"
 
     def writer(claim_rows: DataFrame, lines: DataFrame) -> DataStreamWriter:
         reported = silver.clean(report.bronze_stream(lines, loads))
-        return claims.append_matches(claims.clean_claims(claim_rows), reported, path)
+        return matching.append_matches(claims.clean_claims(claim_rows), reported, lake.silver)
 
-    matches = partial(claims.stored_matches, lake.spark, path)
+    matches = matching.match_table(lake.spark, lake.silver).read
     return StreamJob(("claim_rows", "report_rows"), writer, matches)
 
 

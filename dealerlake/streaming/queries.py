@@ -4,6 +4,8 @@ Each query feeds whole tables to its stream in several batches, with a stop and
 them, and answers from the table that the stream stored.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,16 @@ from dealerlake.columns import (
     PHONE,
     RECORD_HASH,
 )
+from dealerlake.history.lineage import load_uses
+from dealerlake.history.queries import AUDIT_MOMENT
+from dealerlake.plans import sync
 from dealerlake.plans.lake import scratch_lake
+from dealerlake.sources.deliveries import read_deliveries
 from dealerlake.streaming import jobs
 from dealerlake.streaming.runner import replay
 
+HANDOVER = datetime(2025, 4, 3, tzinfo=UTC)
+
 
 def stream_bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the report's lines into the history, and count the copies of each load's records."""
@@ -60,4 +68,20 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claims and the report's lines, and return their matches."""
-    return replay(spark, data_dir, jobs.claim_matches(data_dir, scratch_lake(spark)))
+    matches = replay(spark, data_dir, jobs.claim_matches(data_dir, scratch_lake(spark)))
+    return matches.drop("event_month")
+
+
+def shared_history_run(
+    spark: SparkSession, data_dir: str, handover: datetime = HANDOVER
+) -> DataFrame:
+    """Ingest the loads before ``handover`` in batch and stream the rest into the same history.
+
+    Silver, a rewind and the lineage are then served from it, and counted for each load.
+    """
+    lake = scratch_lake(spark)
+    early = read_deliveries(spark, data_dir).where(F.col(INGESTED_AT) < handover)
+    sync.sync(early, lake, last_step=sync.INGESTED)
+    replay(spark, data_dir, jobs.report_history(data_dir, lake))
+    sync.curate_history(lake)
+    return load_uses(lake, AUDIT_MOMENT)

@@ -12,11 +12,13 @@ from dealerlake.functions.measures import money_sum, percentage, ratio, tally
 from dealerlake.layers import bronze, gold, silver
 from dealerlake.operators.stacking import stack
 from dealerlake.plans.jobs import store_with_star
-from dealerlake.plans.lake import Lake
+from dealerlake.plans.lake import HISTORY, Lake
 from dealerlake.plans.ledger import Ledger, awaiting
+from dealerlake.plans.sync import INGESTED, STREAMED, ledger_of
 from dealerlake.sources.deliveries import Deliveries
 from dealerlake.sources.inputs import with_audit_names
-from dealerlake.storage.tables import PeriodTable
+from dealerlake.storage.tables import PeriodTable, no_rows
+from dealerlake.streaming.runner import batch_label
 
 _FLAG_COUNTS = {
     "with_phone": "dq_tel_no_nulo",
@@ -33,13 +35,23 @@ def bronze_stream(report_rows: DataFrame, report_loads: DataFrame) -> DataFrame:
     return bronze.annotate(lines.join(loads, LOAD_ID))
 
 
-def append_history(bronze_rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append arriving Bronze rows to a history.
+def append_history(report_rows: DataFrame, report_loads: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Append arriving lines to the lake's history, each batch whole and once.
 
-    The file sink lists the files of each finished batch in its own log, which is what makes a
-    restart exact. Read the table by its root folder, so that Spark consults that log.
+    The stream takes the loads that no batch run has ingested, and enters them in the ledger, so that
+    Silver, lineage and rewinds see them. A later ``sync`` may take a load over: it replaces what the
+    stream has stored of it, and the stream skips the rest.
     """
-    return bronze_rows.writeStream.format("parquet").partitionBy(PERIOD).option("path", path)
+    ledger, history = ledger_of(lake), lake.table(HISTORY)
+    unclaimed = ledger.unfinished(with_audit_names(report_loads), INGESTED)
+    ledger.record(ledger.unfinished(unclaimed, STREAMED), STREAMED)
+    rows = bronze_stream(report_rows, report_loads)
+    history.append_whole(no_rows(lake.spark, rows.schema))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        history.append_whole(ledger.unfinished(batch, INGESTED), batch_label(batch, batch_id))
+
+    return rows.writeStream.foreachBatch(append)
 
 
 def quality_table(spark: SparkSession, path: str) -> PeriodTable:

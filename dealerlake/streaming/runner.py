@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dealerlake.session import session_settings
 from dealerlake.sources.inputs import SCHEMAS, input_path, read_input
-from dealerlake.storage.files import Location
+from dealerlake.storage.files import Location, scanned_file_count
 from dealerlake.storage.scratch import scratch_folder
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -20,11 +20,10 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_SETTINGS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
-_MAX_FILE_AGE = "3650d"
+_ANY_FILE_AGE = f"{2**63 - 1}ms"
 
 # A replay delivers this many waves of files, and restarts its stream after the first.
 WAVES = 3
@@ -44,12 +43,20 @@ def watch(
 ) -> DataFrame:
     """Stream the files that arrive in the folder ``inbox/TABLE.parquet``, under its schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(input_path(inbox, table))
 
 
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """Name a batch inside its sink. The name is the same when the batch is redone after a stop."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream_id:
+        raise RuntimeError("a batch can only be named while its stream runs it")
+    return f"{stream_id}-{batch_id}"
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint."""
     with session_settings(spark, {} if spark.conf.get(_PROVIDER, None) else STATE_SETTINGS):
@@ -84,7 +91,7 @@ def _cut_into_waves(spark: SparkSession, data_dir: str, table: str, waiting: str
     wave = F.pmod(F.monotonically_increasing_id(), F.lit(WAVES))
     rows = read_input(spark, data_dir, table).withColumn("wave", wave)
     rows.write.partitionBy("wave").parquet(input_path(waiting, table))
-    return math.ceil(len(read_input(spark, waiting, table).inputFiles()) / WAVES)
+    return math.ceil(scanned_file_count(read_input(spark, waiting, table)) / WAVES)
 
 
 def _deliver(spark: SparkSession, waiting: str, inbox: str, waves: range) -> None:

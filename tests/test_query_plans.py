@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from dealerlake.analytics import linking
 from dealerlake.analytics import queries as analytics
-from dealerlake.landing import parsing
+from dealerlake.landing import catalog, offices, parsing
 from dealerlake.layers import gold, views
 from dealerlake.marts import queries as marts
+from dealerlake.plans import queries as plans
 from dealerlake.session import session_settings
 from dealerlake.sources.inputs import SCHEMAS, read_input
 from dealerlake.storage.scratch import materialize
+from dealerlake.streaming import matching
 from tests.support import day, final_plan, frame
 
 
@@ -20,6 +22,13 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def shuffled_columns(result) -> list[set[str]]:
+    """The names of the columns that cross each shuffle of the initial plan."""
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_silver_needs_one_shuffle_and_thins_hot_keys_before_it(spark, sample_dir):
     plan = final_plan(views.curated(spark, sample_dir, "2025-03"))
     assert shuffles(plan) == 1
@@ -73,6 +82,56 @@ def test_one_large_file_is_parsed_by_many_tasks(as_if_large):
     assert max(lines.values()) <= 10_000
 
 
+@pytest.mark.parametrize(
+    ("job", "moves"), [(catalog.schema_drift, 0), (catalog.coverage_gaps, 0), (offices.curate, 1)]
+)
+def test_the_content_of_files_is_shuffled_only_to_be_parsed(as_if_large, sample_dir, job, moves):
+    shuffled = shuffled_columns(job(read_input(as_if_large, sample_dir, "landing_files")))
+    assert shuffled
+    assert sum(bool(names & {"file_bytes", "lines", "block"}) for names in shuffled) == moves
+
+
+def test_the_bad_lines_of_one_large_file_are_found_by_many_tasks(as_if_large):
+    content = "\n".join(["TELF_CLIENTE\tFECHA\tHORA", *map(str, range(40_000))]).encode()
+    files = frame(as_if_large, SCHEMAS["landing_files"], [(1, "large.tsv", day(1), content)])
+    lines = parsing.bad_lines(parsing.inspect(files)).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in lines.collect()) <= 10_000
+
+
+def test_the_duplicate_check_hashes_rows_once(spark, sample_dir):
+    plan = marts.mart_duplicate_check(spark, sample_dir)._jdf.queryExecution().executedPlan()
+    assert (plan.toString().count("sha2("), plan.toString().count("FileScan")) == (1, 2)
+
+
+def test_many_tasks_and_periods_give_a_file_per_period(spark, sample_dir):
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        assert len(plans.silver_curate(spark, sample_dir).inputFiles()) == 12
+
+
+def test_a_large_period_is_still_written_by_many_tasks(as_if_large, sample_dir):
+    files = plans.claims_curate(as_if_large, sample_dir).inputFiles()
+    assert sum("2025-03" in path for path in files) >= 4
+
+
+def test_a_busy_time_slot_is_matched_by_many_tasks(as_if_large):
+    records = as_if_large.range(600).select(
+        F.when(F.col("id") < 200, "claim").otherwise("report").alias("side"),
+        F.col("id").cast("string").alias("_record_hash"),
+        F.lit("900000000").alias("telefono_cliente"),
+        F.lit(day(1)).alias("ts_evento"),
+        F.lit(1).alias("total"),
+        (F.col("id") % 2 == 0).alias("is_new"),
+    )
+    pairs = matching.new_pairs(records, 120, lambda rows: rows, lane_records=50)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 200 * 400 - 100 * 200
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_an_account_shared_by_most_lines_is_spread_over_all_tasks(as_if_large):
     number = F.col("id")
     curated = as_if_large.range(30_000).select(

@@ -1,33 +1,65 @@
 """Streams that fail in the middle of a batch, or must repeat one, end with the same tables."""
 
+import os
+import shutil
 from pathlib import Path
 
 import pytest
 
-from dealerlake.plans.lake import Lake
+from dealerlake.plans import sync
+from dealerlake.plans.lake import CURATED, HISTORY, Lake
+from dealerlake.sources.deliveries import read_deliveries
+from dealerlake.storage.swaps import SwapLog
 from dealerlake.storage.tables import PeriodTable
 from dealerlake.streaming import jobs, landing, queries, runner
-from tests.support import assert_same_table, expected, rows_of, stop_at
+from tests.support import (
+    assert_same_table,
+    data_files,
+    expected,
+    line,
+    load,
+    rows_of,
+    stop_at,
+    write_tables,
+)
+
+SWAP = (SwapLog, "finish")
+OVERWRITE = (PeriodTable, "_overwrite")
+
+
+def arrive_and_run(spark, job, folder: Path, rows: list[dict], modified: int | None = None) -> None:
+    """Let one more file arrive for a stream of one table, and run the stream."""
+    (table,) = job.tables
+    inbox = folder / "inbox" / f"{table}.parquet"
+    inbox.mkdir(parents=True, exist_ok=True)
+    file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    shutil.copy(f"{write_tables(folder / 'sent', **{table: rows})}/{table}.parquet", file)
+    if modified is not None:
+        os.utime(file, (modified, modified))
+    stream = runner.watch(spark, str(inbox.parent), table)
+    runner.drain(spark, job.writer(stream), str(folder / "checkpoint"))
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"),
+    ("query", "statement", "write"),
     [
-        (queries.stream_silver_upsert, "streaming/latest_claims"),
-        (queries.stream_daily_totals, "streaming/daily_claim_totals"),
-        (queries.stream_landing_files, "streaming/slot_status"),
-        (queries.stream_quality_monitor, "streaming/load_quality"),
-        (queries.stream_gold_refresh, "streaming/period_headlines"),
+        (queries.stream_bronze_history, "streaming/record_copies", SWAP),
+        (queries.stream_claim_match, "streaming/claim_matches", SWAP),
+        (queries.stream_silver_upsert, "streaming/latest_claims", SWAP),
+        (queries.stream_daily_totals, "streaming/daily_claim_totals", SWAP),
+        (queries.stream_landing_files, "streaming/slot_status", OVERWRITE),
+        (queries.stream_quality_monitor, "streaming/load_quality", OVERWRITE),
+        (queries.stream_gold_refresh, "streaming/period_headlines", OVERWRITE),
     ],
 )
 def test_a_batch_that_fails_while_writing_is_redone(
-    spark, awkward_dir, monkeypatch, query, statement
+    spark, awkward_dir, monkeypatch, query, statement, write
 ):
     drain = runner.drain
 
     def failing_once(session, writer, checkpoint):
         if Path(checkpoint).exists():
-            with stop_at(PeriodTable, "_overwrite"):
+            with stop_at(*write):
                 drain(session, writer, checkpoint)
         drain(session, writer, checkpoint)
 
@@ -69,3 +101,37 @@ def test_stray_and_rejected_files_are_recorded_with_their_reason(spark, awkward_
     reasons |= {file_id: status for file_id, status in rows_of(statuses) if status == "stray"}
     refused = landing.refused_files(spark, lake.bronze).select("file_id", "verdict")
     assert rows_of(refused) == sorted(reasons.items())
+
+
+def test_a_file_dated_decades_back_is_stored_after_a_restart(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", report_loads=[load(1, "2025-03", 1)])
+    job = jobs.report_history(data_dir, Lake(spark, str(tmp_path)))
+    for phone, modified in (("1", None), ("2", 0), ("3", None)):
+        arrive_and_run(spark, job, tmp_path, [line(1, phone)], modified)
+    assert rows_of(job.result().select("telf_cliente")) == [("1",), ("2",), ("3",)]
+
+
+def test_a_batch_run_takes_over_a_load_that_is_half_streamed(spark, tmp_path):
+    lines, lake = [line(1, "1"), line(1, "2")], Lake(spark, str(tmp_path))
+    data_dir = write_tables(tmp_path / "data", report_loads=[load(1, "2025-03", 1)], report_rows=lines)
+    job = jobs.report_history(data_dir, lake)
+    arrive_and_run(spark, job, tmp_path, lines[:1])
+    assert sync.curate_history(lake).count() == 1
+    sync.sync(read_deliveries(spark, data_dir), lake, last_step="silver")
+    arrive_and_run(spark, job, tmp_path, lines[1:])
+    for table in (HISTORY, CURATED):
+        assert rows_of(lake.read(table).select("telf_cliente")) == [("1",), ("2",)]
+
+
+def test_a_claim_rewrites_only_the_file_of_the_row_that_it_beats(spark, tmp_path):
+    def send(phone: str, time: str) -> set[Path]:
+        arrive_and_run(spark, job, tmp_path, [load(0, "2025-03", 1) | line(0, phone, hora=time)])
+        return data_files(lake.table(CURATED).path)
+
+    lake = Lake(spark, str(tmp_path))
+    job = jobs.curated_claims(str(tmp_path), lake)
+    first, both = send("1", "10:00"), send("2", "10:00")
+    assert first < both == send("2", "09:00")
+    assert send("2", "11:00") & both == first
+    stored = job.result().select("telefono_cliente", "hora")
+    assert rows_of(stored) == [("1", "10:00"), ("2", "11:00")]
