@@ -7,26 +7,30 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealerlake.analytics.dealers import store_statements
+from dealerlake.analytics.settlements import amounts_due
 from dealerlake.history import compaction, dimensions
 from dealerlake.history.revisions import curated_as_of
 from dealerlake.history.upsert import merge_deliveries
 from dealerlake.landing.offices import run_offices
-from dealerlake.layers import views
 from dealerlake.periods import DEFAULT_PERIOD, check_period
-from dealerlake.plans import jobs, warehouse
+from dealerlake.plans import jobs, origins, warehouse
+from dealerlake.plans.gate import MIN_KEY_OK_PERCENT, MIN_SIZE_PERCENT, publish_good_loads
 from dealerlake.plans.lake import ALL_TABLES, CURATED, CURRENT, HISTORY, SNAPSHOT, Lake
-from dealerlake.plans.sync import backfill, stored_deliveries
+from dealerlake.plans.sync import backfill, curate_history, stored_deliveries
 from dealerlake.quality.quarantine import split_snapshot
-from dealerlake.reports import REPORTS
+from dealerlake.reports import CROSS_SOURCE_REPORTS, REPORTS
 from dealerlake.session import build_session, local_session
 from dealerlake.sources import zone
 from dealerlake.sources.deliveries import read_deliveries
+from dealerlake.sources.inputs import read_input
 from dealerlake.sources.tsv import PLAIN, Dialect
 from dealerlake.streaming import runner
 from dealerlake.streaming.jobs import STREAMS
 
 ROWS_SHOWN = 100
 
+_REPORTS = REPORTS | CROSS_SOURCE_REPORTS
+
 
 def bronze(spark: SparkSession, args: Namespace) -> None:
     """Ingest a month's TSV into the history, the snapshot and the current rows."""
@@ -60,9 +64,40 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill(read_deliveries(spark, args.data_dir), args.base, args.first, args.last)
 
 
+def gate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in new deliveries like sync, but hold back those that are empty, poor or cut short."""
+    deliveries, lake = read_deliveries(spark, args.data_dir), Lake(spark, args.base)
+    return publish_good_loads(deliveries, lake, args.min_key_ok, args.min_size)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Build a period's Silver rows and star from its newest load in the history, even a streamed one."""
+    lake = Lake(spark, args.base)
+    curate_history(lake, [args.period])
+    jobs.build_gold(spark, lake.silver, lake.gold, args.period)
+
+
 def claims(spark: SparkSession, args: Namespace) -> None:
-    """Build Silver and the star of the dealers' claims."""
-    jobs.store_with_star(views.curated_claims(spark, args.data_dir), Lake(spark, args.base))
+    """Ingest new batches of the dealers' claims, and build their Silver table and star."""
+    lake = Lake(spark, args.base)
+    periods = origins.run_claims(read_input(spark, args.data_dir, "claim_rows"), lake)
+    jobs.build_gold(spark, lake.silver, lake.gold, periods)
+
+
+def sources(spark: SparkSession, args: Namespace) -> None:
+    """Run the report, the offices and the claims into one lake, and consolidate them."""
+    origins.run_sources(origins.read_sources(spark, args.data_dir), Lake(spark, args.base))
+
+
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Build the shared star from the lakes BASE/report, BASE/offices and BASE/claims."""
+    origins.consolidate_origins(Lake(spark, args.base))
+
+
+def dues(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store what each dealer is owed per period, after clawbacks and the folder's payments."""
+    lake, payments = Lake(spark, args.base), read_input(spark, args.data_dir, "dealer_payments")
+    return jobs.store(amounts_due(lake.read(CURATED), payments), lake.gold, "amounts_due")
 
 
 def offices(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -114,7 +149,7 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a stored lake."""
-    return _kept(REPORTS[args.report](Lake(spark, args.base), args.period), args)
+    return _kept(_REPORTS[args.report](Lake(spark, args.base), args.period), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -155,7 +190,7 @@ _ARGUMENTS = {
     "base": {"help": "a source's storage base, which holds bronze/, silver/ and gold/"},
     "period": {"nargs": "?", "default": DEFAULT_PERIOD, "type": _period, "help": "YYYY-MM"},
     "moment": {"type": _moment, "help": "such as 2025-04-10T12:00, in UTC unless it names a zone"},
-    "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "report": {"choices": _REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
     "--encoding": {"default": PLAIN.encoding},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
@@ -163,6 +198,8 @@ _ARGUMENTS = {
     "--source": {"default": zone.REPORT_SOURCE},
     "--first": {"type": _period, "help": "first period (default: the earliest)"},
     "--last": {"type": _period, "help": "last period (default: the latest)"},
+    "--min-key-ok": {"type": float, "default": MIN_KEY_OK_PERCENT, "help": "percent of rows"},
+    "--min-size": {"type": float, "default": MIN_SIZE_PERCENT, "help": "percent of the live load"},
     "--table": {"choices": ALL_TABLES, "default": HISTORY},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "--batch-files": {"type": int, "help": "files per batch (default: all that have arrived)"},
@@ -175,7 +212,12 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
     month: ("raw_path", "base", "period", "--encoding", "--multiline"),
     months: ("raw_base", "base", "--source", "--first", "--last", "--encoding", "--multiline"),
     sync: ("data_dir", "base", "--first", "--last"),
+    gate: ("data_dir", "base", "--min-key-ok", "--min-size"),
+    refresh: ("base", "period"),
     claims: ("data_dir", "base"),
+    sources: ("data_dir", "base"),
+    consolidate: ("base",),
+    dues: ("data_dir", "base"),
     offices: ("raw_base", "base"),
     quarantine: ("base", "period"),
     statements: ("base", "period"),

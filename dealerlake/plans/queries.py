@@ -22,7 +22,7 @@ from dealerlake.columns import (
 from dealerlake.functions.measures import money_sum
 from dealerlake.layers import gold, silver, views
 from dealerlake.periods import DEFAULT_PERIOD
-from dealerlake.plans import jobs, sync, warehouse
+from dealerlake.plans import gate, jobs, origins, sync, warehouse
 from dealerlake.plans.lake import CURATED, CURRENT, HISTORY, SNAPSHOT, Lake, scratch_lake
 from dealerlake.sources import tsv, zone
 from dealerlake.sources.deliveries import read_deliveries
@@ -192,3 +192,18 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     database = f"dealerlake_{uuid.uuid4().hex}"
     warehouse.publish(_lake_with_star(views.curated(spark, data_dir)), database)
     return warehouse.flat_requests(spark, database)
+
+
+def multi_source_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all sources into one lake, and return its shared facts, one for each request."""
+    facts = origins.run_sources(origins.read_sources(spark, data_dir), scratch_lake(spark))
+    return facts.select(
+        *("origin", "source_name", PERIOD, "telefono", "fecha"),
+        *("fact_id", *gold.DIMENSION_KEYS.values(), EVENT_TIME, "monto_total", "total"),
+        *(RECORD_HASH, "source_rows", "claims", "claimed_total"),
+    )
+
+
+def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every load, publish each period's last good one, and return the verdicts."""
+    return gate.publish_good_loads(read_deliveries(spark, data_dir), scratch_lake(spark))

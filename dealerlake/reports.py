@@ -4,13 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dealerlake.analytics import customers, dashboards, dealers, linking, sketches
+from dealerlake.analytics import (
+    consolidation,
+    customers,
+    dashboards,
+    dealers,
+    linking,
+    settlements,
+    sketches,
+)
 from dealerlake.history import dimensions, lineage, revisions
 from dealerlake.layers import silver
 from dealerlake.layers.gold import FACTS
 from dealerlake.marts import reports as marts
-from dealerlake.models import forecast, imputation, retention, segments
+from dealerlake.models import anomalies, forecast, imputation, retention, segments
+from dealerlake.periods import last_day
 from dealerlake.plans.lake import CURATED, CURRENT, GOLD_TABLES, HISTORY, SNAPSHOT, Lake
+from dealerlake.plans.origins import origin_lake
 from dealerlake.plans.sync import stored_deliveries
 from dealerlake.quality import duplicates, monitors, outliers, payments, profiles, star
 
@@ -32,11 +42,22 @@ def _all_periods(build: Callable[..., DataFrame], *tables: str) -> Report:
     return lambda lake, _: build(*map(lake.read, tables))
 
 
+def _against_claims(build: Callable[[DataFrame, DataFrame], DataFrame]) -> Report:
+    """A report on a lake of several origins, which sets its claims against its monthly report."""
+    return lambda lake, _: build(
+        *(origin_lake(lake, origin).read(CURATED) for origin in ("report", "claims"))
+    )
+
+
+def _clawbacks(lake: Lake, _: str) -> DataFrame:
+    return customers.clawbacks(lake.read(CURATED), last_day(lake.table(CURATED).periods()))
+
+
 def _repeated_keys(lake: Lake, period: str) -> DataFrame:
     layers = {name: lake.read(name, [period]) for name in (SNAPSHOT, CURRENT, CURATED)}
     for name in (SNAPSHOT, CURRENT):
         layers[name] = silver.with_request_key(layers[name])
-    return marts.repeated_keys(layers, period)
+    return marts.repeated_keys(map(marts.rows_per_key, layers.values(), layers), period)
 
 
 def _star_integrity(lake: Lake, period: str) -> DataFrame:
@@ -79,7 +100,8 @@ REPORTS: dict[str, Report] = {
     "running-totals": _all_periods(dealers.running_totals, CURATED),
     "month-over-month": _all_periods(dealers.month_over_month, CURATED),
     "relapses": _all_periods(customers.relapses, CURATED),
-    "clawbacks": _all_periods(customers.clawbacks, CURATED),
+    "clawbacks": _clawbacks,
+    "cases": _all_periods(customers.cases, CURATED),
     "cohorts": _all_periods(customers.cohorts, CURATED),
     "totals-cube": _all_periods(dashboards.totals_cube, CURATED),
     "weekly-calendar": _all_periods(dashboards.weekly_calendar, FACTS, "dim_fecha", "dim_canal"),
@@ -94,3 +116,9 @@ REPORTS: dict[str, Report] = {
     "fact-changes": lambda lake, _: revisions.fact_changes(stored_deliveries(lake)),
     "restatements": lambda lake, _: revisions.dealer_restatements(stored_deliveries(lake)),
 }
+
+CROSS_SOURCE_REPORTS: dict[str, Report] = {
+    "reconciled-claims": _against_claims(consolidation.reconcile),
+    "settlements": _against_claims(settlements.settle_claims),
+    "anomaly-scores": _against_claims(anomalies.rank_dealers),
+}

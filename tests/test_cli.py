@@ -7,8 +7,9 @@ from dealerlake.cli import main
 from dealerlake.layers.gold import FACTS
 from dealerlake.plans.jobs import build_silver
 from dealerlake.plans.lake import Lake
-from dealerlake.reports import REPORTS
+from dealerlake.reports import CROSS_SOURCE_REPORTS, REPORTS
 from dealerlake.session import concurrently, session_settings
+from dealerlake.sources.zone import landed_files
 from dealerlake.storage.tables import PeriodTable
 from tests.support import assert_same_table, expected, line, load, rows_of, write_tables
 
@@ -75,6 +76,80 @@ def test_office_files_are_ingested_once_and_replaced_when_sent_again(spark, run,
     ]
 
 
+def test_empty_and_hidden_office_files_get_their_verdict(spark, run, tmp_path):
+    raw, lake, header = tmp_path / "zone", Lake(spark, str(tmp_path)), "TELF_CLIENTE\tFECHA\tHORA\n"
+    for number, office in enumerate(("a", ".b", "_c")):
+        land(raw, office, "2025/03", f"{header}{number}\n")
+    run("offices", raw, tmp_path)
+    land(raw, "a", "2025/03", "")
+    run("offices", raw, tmp_path)
+    verdicts = spark.read.parquet(f"{lake.bronze}/verdicts").groupBy("verdict").count()
+    assert rows_of(verdicts) == [("empty", 1), ("ok", 3)]
+    assert rows_of(lake.read("curated").select("source_name")) == [(".b",), ("_c",)]
+
+
+def test_only_the_chosen_files_of_a_zone_are_opened(spark, tmp_path):
+    for office in ("old", "new"):
+        land(tmp_path, office, "2025/03", office)
+    files = landed_files(spark, str(tmp_path))
+    (tmp_path / "old/2025/03/old.tsv").unlink()
+    known = files.where("file_path LIKE 'raw/old/%'").select("file_id")
+    assert rows_of(files.join(known, "file_id", "left_anti").select("file_bytes")) == [(b"new",)]
+
+
+def test_executions_of_one_month_keep_their_own_tax_id_header(spark, run, tmp_path):
+    sent = {"RUC": "1\t\t\t21", "RUC_ENTIDAD": "2\t\t\t22", "RUC_ENTIDAD\tRUC": "3\t\t\t23\t"}
+    for headers, row in sent.items():
+        (tmp_path / "report.tsv").write_text(f"TELF_CLIENTE\tFECHA\tHORA\t{headers}\n{row}\n")
+        run("bronze", tmp_path / "report.tsv", tmp_path / "bronze")
+    run("silver", tmp_path / "bronze", tmp_path / "silver", "--from-history")
+    curated = Lake(spark, str(tmp_path)).read("curated").select("telefono_cliente", "ruc_entidad")
+    assert rows_of(curated) == [("1", "21"), ("2", "22"), ("3", None)]
+
+
+def test_a_streamed_history_serves_the_star_and_rewinds(spark, run, tmp_path):
+    loads, lines = [load(1, "2025-03", 1), load(2, "2025-03", 9)], [line(1, "1"), line(2, "2")]
+    written, data = write_tables(tmp_path / "sent", report_loads=loads, report_rows=lines), tmp_path
+    (data / "report_rows.parquet").mkdir()
+    shutil.copy(f"{written}/report_rows.parquet", data / "report_rows.parquet")
+    shutil.copy(f"{written}/report_loads.parquet", data)
+    run("stream", "report-history", data, tmp_path)
+    run("refresh", tmp_path)
+    run("rewind", tmp_path, "2025-04-05", "--output", tmp_path / "past")
+    assert rows_of(Lake(spark, str(tmp_path)).read(FACTS).select("telefono")) == [("2",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "past")).select("telefono_cliente")) == [("1",)]
+
+
+def test_all_sources_share_a_lake_and_a_second_run_doubles_nothing(spark, run, awkward_dir, tmp_path):
+    def stored(folder: str, statement: str) -> None:
+        wanted = expected(statement, awkward_dir)
+        rows = spark.read.parquet(str(tmp_path / folder))
+        assert_same_table(rows.select(wanted.column_names).toArrow(), wanted)
+
+    run("claims", awkward_dir, tmp_path / "claims")
+    run("consolidate", tmp_path)
+    for _ in range(2):
+        run("sources", awkward_dir, tmp_path)
+    run("dues", awkward_dir, tmp_path / "report")
+    for report in CROSS_SOURCE_REPORTS:
+        run("report", report, tmp_path, "--output", tmp_path / report)
+
+    stored(f"gold/{FACTS}", "plans/shared_facts")
+    stored("gold/origin_overlap", "analytics/origin_overlap")
+    stored("gold/reconciled_claims", "analytics/reconciled_claims")
+    stored("report/gold/amounts_due", "analytics/amounts_due")
+    stored("settlements", "analytics/settlements")
+    claim_count = spark.read.parquet(f"{awkward_dir}/claim_rows.parquet").count()
+    assert Lake(spark, str(tmp_path / "claims")).read("historico").count() == claim_count
+
+
+def test_the_gate_takes_its_limits_from_the_command_line(spark, run, tmp_path):
+    lines = [line(1, "1"), line(1, None)]
+    data_dir = write_tables(tmp_path / "data", report_loads=[load(1, "2025-03", 1)], report_rows=lines)
+    run("gate", data_dir, tmp_path, "--min-key-ok", "50")
+    assert Lake(spark, str(tmp_path)).read(FACTS).count() == 2
+
+
 def test_a_stream_takes_up_the_files_that_arrived_since_its_last_run(spark, run, tmp_path):
     inbox = tmp_path / "data" / "claim_rows.parquet"
     inbox.mkdir(parents=True)
