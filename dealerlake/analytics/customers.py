@@ -60,7 +60,7 @@ def clawbacks(curated: DataFrame, as_of: date, days: int = CLAWBACK_DAYS) -> Dat
     ``too_recent`` counts the others that were not yet that old on the last reported day, ``as_of``.
     """
     ended_early = F.coalesce(F.col("days_kept") <= days, F.lit(False))
-    is_young = F.date_diff(F.lit(as_of), EVENT_DATE) < days
+    is_young = F.date_diff(F.lit(as_of.isoformat()), EVENT_DATE) < days
     return (
         relapses(curated)
         .groupBy(PERIOD, blank_to_null(DEALER).alias(DEALER))
