@@ -130,12 +130,12 @@ def _first_occurrences(texts: DataFrame, max_edits: int, min_chars: int) -> Data
     """The place and ``segments`` of the first of equal lines, told by a 128-bit fingerprint."""
     line, length = F.col("line"), F.col("length")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    blank = line.rlike(r"^\s*+\z")
+    blank, segments = line.rlike(r"^\s*+\z"), _segment_keys(line, length, max_edits)
     fingerprinted = lines.withColumn("length", F.length(line)).select(
         *_PLACE,
         F.when(blank, F.col("doc_id")).otherwise(F.xxhash64(F.lit(1), line)).alias("high"),
         F.when(blank, F.col("line_no")).otherwise(F.xxhash64(F.lit(2), line)).alias("low"),
-        F.when(length >= min_chars, _segment_keys(line, length, max_edits)).alias("segments"),
+        F.when(~blank & (length >= min_chars), segments).alias("segments"),
     )
     return keep_first(fingerprinted, ["high", "low"], _PLACE).drop("high", "low")
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ _MIN_ANCHOR_WORDS = 8
 # A low estimate, which only decides the number of tasks.
 _BYTES_PER_WORD = 4
 
+_RESULTS = ("text", "n_words", "n_removed")
+
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     """Cut out every word covered by a run of ``window`` words that also starts earlier.
@@ -60,14 +63,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[at], starts[at], window) for at in text_cuts(texts)])
 
-    outcome = cut(documents["text"].cast("string"), repeats["starts"])
-    return with_results(
-        documents,
-        documents.join(repeats.hint("shuffle_hash"), "doc_id", "left"),
-        text=F.when(documents["text"].isNotNull(), outcome["text"]),
-        n_words=outcome["n_words"],
-        n_removed=outcome["n_removed"],
-    )
+    # Marked so, the function is not run a second time for a filter on its results.
+    outcome = cut.asNondeterministic()(documents["text"].cast("string"), repeats["starts"])
+    joined = documents.join(repeats.hint("shuffle_hash"), "doc_id", "left")
+    rows = with_results(documents, joined, text=outcome)
+    return with_results(rows, rows, **{name: rows["text"][name] for name in _RESULTS})
 
 
 def cover_period(window: int) -> int:
@@ -135,6 +135,5 @@ def _cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
     removed_before = np.searchsorted(removed, words.offsets)
     offsets = words.text_offsets - offsets_of(ends - begins)[removed_before]
     shortened = to_binaries(words.data[kept], offsets).view(pa.string())
-    return pa.StructArray.from_arrays(
-        [shortened, words.counts, np.diff(removed_before)], ["text", "n_words", "n_removed"]
-    )
+    shortened = pc.if_else(texts.is_valid(), shortened, None)
+    return pa.StructArray.from_arrays([shortened, words.counts, np.diff(removed_before)], _RESULTS)
