@@ -11,7 +11,7 @@ left. A null text counts as empty, and an empty table stays empty.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.columns import quoted
@@ -65,7 +65,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each reading Parquet that the last one wrote."""
+    """Take the folder's documents through all stages, storing each result as Parquet."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
@@ -81,7 +81,7 @@ def _shortened(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> Da
     untouched = F.col("n_removed") == 0
     rows = shorten(_wrapped(docs)).where(untouched | F.col("text").rlike(r"\S"))
 
-    def column(name: str):
+    def column(name: str) -> Column:
         given = F.col("row")[name]
         if name == "n_chars":
             return F.when(untouched, given).otherwise(F.length("text"))
