@@ -47,8 +47,7 @@ def with_results(documents: DataFrame, rows: DataFrame, **results: Column) -> Da
     A result takes the place of an input column of the same name; the others follow the input.
     """
     columns = [
-        results.pop(name.lower()).alias(name) if name.lower() in results else documents[quoted(name)]
-        for name in documents.columns
+        results.pop(name.lower(), documents[quoted(name)]).alias(name) for name in documents.columns
     ]
     return rows.select(*columns, *(result.alias(name) for name, result in results.items()))
 

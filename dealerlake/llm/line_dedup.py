@@ -1,16 +1,16 @@
 """Remove lines that occurred before, exactly or with a few edits, by a deletion-neighbourhood join.
 
-Two lines are within ``k`` edits of each other exactly if deleting at most ``k`` characters from each
-leaves the same variant, with ``k`` places of deletion between them. A key is the hash of a variant
-together with those places, so all lines of one key are within the bound of each other. Each line is
-thus checked against one earlier line per key, and never against all of them.
+Two lines are within ``k`` edits of each other exactly if deleting at most ``k`` characters from
+each leaves the same variant, with ``k`` places of deletion between them. A key is the hash of a
+variant together with those places, so all lines of one key are within the bound of each other. Each
+line is thus checked against one earlier line per key, and never against all of them.
 
 A line has about ``(2 * length) ** k`` keys, so two lossless steps come first. Equal lines are
 merged. And since ``k`` edits leave one of ``k + 1`` segments intact, a line that shares no segment
 with another cannot have a neighbour, and need not list its variants.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from dealerlake.llm.marks import join_equal_keys, report_all
 from dealerlake.llm.ragged import from_lists, row_numbers
 from dealerlake.llm.words import mix
 from dealerlake.operators.ranking import keep_first
-from dealerlake.storage.scratch import materialize, workspace
+from dealerlake.storage.scratch import Store, materialize, workspace
 
 _PLACE = ["doc_id", "line_no"]
 
@@ -121,8 +121,10 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
         for part in range(max_edits + 1):
             size, parts_after = length - shorter, max_edits - part
             begin, end = ((size * n / (max_edits + 1)).cast("int") for n in (part, part + 1))
-            for shift in range(max(-part, shorter - parts_after), min(part, shorter + parts_after) + 1):
-                keys.append(F.xxhash64(size, F.lit(part), line.substr(begin + shift + 1, end - begin)))
+            least, most = max(-part, shorter - parts_after), min(part, shorter + parts_after)
+            for shift in range(least, most + 1):
+                segment = line.substr(begin + shift + 1, end - begin)
+                keys.append(F.xxhash64(size, F.lit(part), segment))
     return F.array_distinct(F.array(*keys))
 
 
@@ -155,9 +157,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _near_repeats(
-    suspects: DataFrame, max_edits: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places of the lines that share a variant with an earlier line, and are close to it."""
 
     def variants(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

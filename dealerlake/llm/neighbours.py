@@ -5,12 +5,12 @@ other rows, and every shard has its own inverted files. Queries visit the shards
 a query ranks the rows by footrule distance, and only the best of them get their exact cosine.
 
 Tables of vectors have ``vec_id`` and ``embedding``; other columns are ignored. Rows without an id,
-and vectors that are null, zero or hold a null or non-finite component, take no part. Shorter vectors
-are filled up with zeros. Of rows that share an id, that with the smallest vector counts.
+and vectors that are null, zero or hold a null or non-finite component, take no part. Shorter
+vectors are filled up with zeros. Of rows that share an id, that with the smallest vector counts.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -93,7 +93,8 @@ def nearest_neighbours(
 
     def visits(parts: DataFrame, own: str, other: str, others: int) -> DataFrame:
         every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        return parts.select(F.col("part").alias(own), every_other, F.struct("*").alias(f"{own}_rows"))
+        content = F.struct("*").alias(f"{own}_rows")
+        return parts.select(F.col("part").alias(own), every_other, content)
 
     queries = materialize(_usable(queries), "queries")
     block_count = max(1, math.ceil(queries.count() / block_rows))
@@ -136,7 +137,13 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarra
     return rescaled(matrix)
 
 
-def _parts(rows: DataFrame, parts: int, pivots: np.ndarray, depth: int, arrange) -> DataFrame:
+def _parts(
+    rows: DataFrame,
+    parts: int,
+    pivots: np.ndarray,
+    depth: int,
+    arrange: Callable[[np.ndarray], pa.ListArray],
+) -> DataFrame:
     """Deal rows into parts of one row each, whose ``lists`` are ``arrange`` of the permutations."""
     shared = share(rows.sparkSession, pivots)
 

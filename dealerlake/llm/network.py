@@ -1,4 +1,4 @@
-"""A two-layer network for yes-or-no questions, whose probabilities are calibrated by temperature."""
+"""A two-layer network for yes-or-no questions, with probabilities calibrated by temperature."""
 
 from dataclasses import dataclass
 
@@ -33,7 +33,7 @@ class Network:
 def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
     """Fit to labels of 0 and 1. Without both, every row gets the smoothed share of ones."""
     width = features.shape[1]
-    weights = [np.zeros(shape) for shape in ((width, _HIDDEN_UNITS), _HIDDEN_UNITS, _HIDDEN_UNITS, 1)]
+    weights = list(map(np.zeros, [(width, _HIDDEN_UNITS), _HIDDEN_UNITS, _HIDDEN_UNITS, 1]))
     weights[3] += np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if len(np.unique(labels)) < 2:
         return Network(np.zeros(width), np.ones(width), weights, 1.0)

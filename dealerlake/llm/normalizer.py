@@ -33,11 +33,12 @@ class Aligned(NamedTuple):
         if not len(places):
             return self
         offsets = self.offsets - np.searchsorted(places, self.offsets)
-        return Aligned(np.delete(self.data, places), offsets, np.delete(self.origins, places), self.ends)
+        data, origins = np.delete(self.data, places), np.delete(self.origins, places)
+        return Aligned(data, offsets, origins, self.ends)
 
 
 class CharacterMap:
-    """A model's compiled rules: a double-array trie of sources, and their zero-ended replacements."""
+    """A model's compiled rules: a double-array trie of sources, and zero-ended replacements."""
 
     def __init__(self, compiled: bytes):
         size = int.from_bytes(compiled[:4], "little")
@@ -45,7 +46,9 @@ class CharacterMap:
         self.replacements = np.frombuffer(compiled, np.uint8, offset=4 + size)
         self._terminators = np.flatnonzero(self.replacements == 0)
 
-    def longest_matches(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    def longest_matches(
+        self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
         """Walk the trie from all ``starts`` in step, none beyond its limit.
 
         The three rows of the result are the length of the longest rule that applies, 0 if none

@@ -163,7 +163,8 @@ def pack_documents(
 
     schema = from_arrow_schema(_WINDOWS)
     packed = documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(pack, schema)
-    packed = materialize(packed.withColumn("sequence_id", F.monotonically_increasing_id()), "packed")
+    packed = packed.withColumn("sequence_id", F.monotonically_increasing_id())
+    packed = materialize(packed, "packed")
     merge_group = F.floor(F.shiftright("sequence_id", _ROW_BITS) / _TASKS_PER_MERGE)
     merged = packed.where("leftover").groupBy(merge_group).applyInArrow(merge, schema)
     sequences = packed.where(~F.col("leftover")).unionByName(materialize(merged, "merged"))

@@ -53,7 +53,8 @@ class PieceModel:
             for wanted in (_TRAINER, _NORMALIZER)
         )
         texts = [piece[_PIECE_TEXT].replace(SPACE_MARK.encode(), b" ") for piece in pieces]
-        if trainer.get(_SPACE_AS_SUFFIX) or not settings.get(_ESCAPE_SPACES, 1) or b" " not in texts:
+        marks_spaces = settings.get(_ESCAPE_SPACES, 1) and b" " in texts
+        if trainer.get(_SPACE_AS_SUFFIX) or not marks_spaces:
             raise ValueError("only models that mark a space at the start of a piece are supported")
 
         kinds = np.array([piece.get(_PIECE_TYPE, 1) for piece in pieces])
@@ -73,10 +74,11 @@ class PieceModel:
         self._processors: dict[bytes, SentencePieceProcessor] = {}
 
     def encode(self, texts: pa.Array, add_end: bool) -> dict[str, pa.ListArray]:
-        """The ``ids`` of each text, and the byte positions at which each ``begins`` and ``ends``."""
+        """The ``ids`` of each text, and the bytes at which each piece ``begins`` and ``ends``."""
         text = self.normalizer.normalize(texts)
         cuts = self._word_offsets(text)
-        pairs, pair_offsets = from_lists(self._cache.lookup(to_binaries(text.data, cuts), self._cut))
+        words = to_binaries(text.data, cuts)
+        pairs, pair_offsets = from_lists(self._cache.lookup(words, self._cut))
         ids, offsets = pairs[0::2], pair_offsets[np.searchsorted(cuts, text.offsets)] // 2
 
         sizes, counts = np.asarray(pc.binary_length(texts)), np.diff(offsets)
@@ -88,7 +90,8 @@ class PieceModel:
         columns = {"ids": ids, "begins": begins, "ends": ends}
         if add_end:
             closing = {"ids": self._processor().eos_id(), "begins": sizes, "ends": sizes}
-            columns = {name: np.insert(columns[name], offsets[1:], closing[name]) for name in columns}
+            for name, last in closing.items():
+                columns[name] = np.insert(columns[name], offsets[1:], last)
             offsets = offsets + np.arange(len(offsets))
         return {name: to_lists(values, offsets) for name, values in columns.items()}
 
@@ -100,7 +103,8 @@ class PieceModel:
 
     def _processor(self, override: bytes = b"") -> SentencePieceProcessor:
         if override not in self._processors:
-            self._processors[override] = SentencePieceProcessor(model_proto=self._content + override)
+            content = self._content + override
+            self._processors[override] = SentencePieceProcessor(model_proto=content)
         return self._processors[override]
 
     def _word_offsets(self, text: Aligned) -> np.ndarray:
@@ -127,9 +131,10 @@ class PieceModel:
 def encode_pieces(documents: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
     """Encode every whole text to the ids that the library gives, without sampling or a shuffle.
 
-    One row per input row: ``doc_id``, ``ids``, ``begins`` and ``ends``, where piece ``i`` stands for
-    the bytes from ``begins[i]`` up to ``ends[i]`` of the text in UTF-8. A character that becomes
-    several pieces belongs to the last of them. The end id has an empty span at the text's end.
+    One row per input row: ``doc_id``, ``ids``, ``begins`` and ``ends``, where piece ``i`` stands
+    for the bytes from ``begins[i]`` up to ``ends[i]`` of the text in UTF-8. A character that
+    becomes several pieces belongs to the last of them. The end id has an empty span at the text's
+    end.
 
     A null text is empty, and has no pieces but the end id. Null and repeated ids are passed on as
     they are. Other columns are ignored. An empty table gives an empty one.

@@ -46,7 +46,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group texts that are equal but for the case of A to Z; the newest, of the largest id, stays."""
+    """Group texts that are equal but for the case of A to Z; that of the largest id stays."""
     return exact_duplicates(_texts(spark, data_dir), fold_case=True, keep_largest=True)
 
 
@@ -58,7 +58,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
             rows = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
             ids = to_binaries(from_binaries(batch["ids"], ID_TYPE)[0], offsets_of(rows["length"]))
             sequences = batch["sequence_id"].take(batch["pieces"].value_parent_indices())
-            yield rows.append_column("ids_crc32", _crc32(ids)).append_column("sequence_id", sequences)
+            rows = rows.append_column("ids_crc32", _crc32(ids))
+            yield rows.append_column("sequence_id", sequences)
 
     sequences = pack_documents(_texts(spark, data_dir), word_encoder())
     names = ["doc_id", "start", "length", "doc_tokens", "offset", "ids_crc32", "sequence_id"]
@@ -93,7 +94,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without the runs of twenty words that came before."""
     shortened = remove_repeated_passages(_texts(spark, data_dir), window=20)
     spaced = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\t-\r]", " "))
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(spaced, 256).alias("kept_sha256")
+    return shortened.select("doc_id", "n_words", "n_removed", digest)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class Node:
 
 
 class RadixTrie:
-    """Keys must not be empty. Those with the same first byte form a subtree that can be taken out."""
+    """Keys must not be empty. Those of one first byte form a subtree that can be taken out."""
 
     def __init__(self):
         self._root = Node(b"")

@@ -1,9 +1,9 @@
 """Word vectors by random indexing, and their pooling into one vector per document.
 
 Every word has a fixed index vector with a few entries of plus or minus one. Its word vector is the
-sum of the index vectors of its neighbours over the whole corpus, so words that keep the same company
-come out alike (Kanerva, Kristoferson and Holst, 2000). Words are hashed to a fixed number of slots,
-which bounds the table whatever the vocabulary; a frequent word dominates its slot.
+sum of the index vectors of its neighbours over the whole corpus, so words that keep the same
+company come out alike (Kanerva, Kristoferson and Holst, 2000). Words are hashed to a fixed number
+of slots, which bounds the table whatever the vocabulary; a frequent word dominates its slot.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,7 +30,7 @@ _FAN_IN = 1024
 
 
 def word_vectors(documents: DataFrame) -> np.ndarray:
-    """The vector of each slot, of unit length, from every pair of adjacent words. Uses no labels."""
+    """The vector of each slot, of unit length, from every pair of adjacent words."""
     schema = "strip int, sums binary"
     texts = documents.select(whole_text())
     sums, senders = texts.mapInArrow(_context_sums, schema), texts.rdd.getNumPartitions()
@@ -103,5 +103,6 @@ def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     strips = np.zeros((_STRIPS, SLOTS * DIMENSIONS // _STRIPS), dtype=np.int64)
     for batch in batches:
         for strip, packed in zip(*batch.to_pydict().values()):
-            strips[strip] += np.frombuffer(pa.decompress(packed, strips[0].nbytes, "zstd"), np.int64)
+            content = pa.decompress(packed, strips[strip].nbytes, "zstd")
+            strips[strip] += np.frombuffer(content, np.int64)
     return strips.reshape(SLOTS, DIMENSIONS)

@@ -1,12 +1,12 @@
 """Cut a table into shards of bounded size by extendible hashing, with Spark's own functions only.
 
 A bucket holds the rows whose hash begins with its bits. One that is over the limit splits on the
-next bit, and the others stay as they are, so a growing corpus moves rows only out of the shards that
-overflow. A bucket is numbered by its bits with a 1 in front: the children of ``n`` are ``2n`` and
-``2n + 1``, and a row's whole hash, numbered so, is its path.
+next bit, and the others stay as they are, so a growing corpus moves rows only out of the shards
+that overflow. A bucket is numbered by its bits with a 1 in front: the children of ``n`` are ``2n``
+and ``2n + 1``, and a row's whole hash, numbered so, is its path.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealerlake.columns import quoted
 from dealerlake.operators.groups import with_running_sums
 from dealerlake.operators.stacking import stack
-from dealerlake.storage.scratch import materialize, workspace
+from dealerlake.storage.scratch import Store, materialize, workspace
 
 SHARD_BYTES = 32 << 20
 
@@ -35,7 +35,8 @@ def assign_shards(
     such as ``h0110``; they replace input columns of those names. A bucket exactly at the limit does
     not split. No bit can part rows with the same ``keys``, null being a key like any other: if they
     exceed the limit, they go to overflow shards such as ``h0110-2``. Only a text that is over the
-    limit by itself makes a larger shard. A null text has no bytes. An empty table gives an empty one.
+    limit by itself makes a larger shard. A null text has no bytes. An empty table gives an empty
+    one.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
@@ -105,13 +106,13 @@ def _ancestor(bucket: str, levels_up: Column | int) -> Column:
 
 def _totals(parts: DataFrame, *keys: Column | str) -> DataFrame:
     return parts.groupBy(*keys).agg(
-        F.sum("bytes").alias("bytes"), F.max("largest").alias("largest"), F.sum("paths").alias("paths")
+        F.sum("bytes").alias("bytes"),
+        F.max("largest").alias("largest"),
+        F.sum("paths").alias("paths"),
     )
 
 
-def _buckets(
-    paths: DataFrame, max_bytes: int, deepest: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _buckets(paths: DataFrame, max_bytes: int, deepest: int, store: Store) -> DataFrame:
     """The buckets that have rows and do not split, with their depth and totals.
 
     A pass totals several depths at once. Only rows below a bucket that splits even at the deepest
@@ -138,7 +139,8 @@ def _buckets(
 
 def _directory(buckets: DataFrame, max_bytes: int, index_bits: int) -> DataFrame:
     """Point each ``slot``, a prefix of ``index_bits``, to the bucket above it or to those below."""
-    first = F.expr(f"shiftright(shiftleft(bucket, {_HASH_BITS} - depth), {_HASH_BITS - index_bits})")
+    first_path = F.expr(f"shiftleft(bucket, {_HASH_BITS} - depth)")
+    first = F.shiftright(first_path, _HASH_BITS - index_bits)
     last = first + F.expr(f"shiftleft(1L, greatest({index_bits} - depth, 0))") - 1
 
     # Rows that start within so many bytes of each other fit a shard, however large the last is.

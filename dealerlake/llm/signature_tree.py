@@ -21,7 +21,7 @@ _BATCH_BYTES = 1 << 20
 
 
 class Level(NamedTuple):
-    """The nodes of one height. ``slack`` counts the tokens of a set that share a bit with another."""
+    """The nodes of one height. ``slack`` counts a set's tokens beyond its set bits."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -90,7 +90,8 @@ class SignatureTree:
             firsts = np.arange(0, len(labels), 1 << height)
             lasts = np.append(firsts[1:], len(labels)) - 1
             wanted = groups[lasts[pairs[0]]] >= groups[firsts[pairs[1]]]
-            pairs = pairs[:, wanted & _differ(sides, firsts, pairs) & _differ(labels, firsts, pairs)]
+            wanted &= _differ(sides, firsts, pairs) & _differ(labels, firsts, pairs)
+            pairs = pairs[:, wanted]
             pairs = pairs[:, self._levels[height].may_link(*pairs, threshold)]
             if height:
                 children = _child_pairs(pairs, len(self._levels[height - 1].slack))

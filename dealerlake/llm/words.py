@@ -26,7 +26,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Words as spans of ``data``. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Words as spans of ``data``. Text ``i`` has words ``offsets[i]`` up to ``offsets[i + 1]``."""
 
     data: np.ndarray
     text_offsets: np.ndarray

@@ -47,8 +47,8 @@ def texts():
         chain.append(altered(chain[-1], 1, seed))
     framed = [f"{prose(80, 3)} {prose(seed % 20, seed)}" for seed in range(100, 160)]
     unrelated = [prose(seed % 40, seed, vocabulary=3) for seed in range(80)]
-    long = prose(30_000, 4)
-    return numbered([*ODD_TEXTS * 2, *crowd, *chain, *framed, *unrelated, long, altered(long, 9, 0)])
+    long = [altered(prose(30_000, 4), changes, 0) for changes in (0, 9)]
+    return numbered([*ODD_TEXTS * 2, *crowd, *chain, *framed, *unrelated, *long])
 
 
 def test_the_tree_loses_no_link():

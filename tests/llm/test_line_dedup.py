@@ -16,7 +16,8 @@ def distance(one: str, other: str) -> int:
     for letter in one:
         above, row = row, [row[0] + 1]
         for place, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter)))
+            replaced = above[place] + (letter != other_letter)
+            row.append(min(row[-1] + 1, above[place + 1] + 1, replaced))
     return row[-1]
 
 
@@ -73,4 +74,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     extra = {"kept": F.lit(None).cast("int"), "n_lines": F.lit("old")}
     result = remove_repeated_lines(documents(spark, rows).withColumns(extra))
     assert result.columns == ["doc_id", "text", "kept", "n_lines", "n_removed"]
-    assert rows_of(result) == [(1, "a\nb", None, 2, 0), (2, "c\n", None, 4, 2), (3, None, None, 1, 0)]
+    assert rows_of(result) == [
+        (1, "a\nb", None, 2, 0),
+        (2, "c\n", None, 4, 2),
+        (3, None, None, 1, 0),
+    ]

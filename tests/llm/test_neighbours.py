@@ -27,7 +27,8 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
 def share_found(found: list[tuple], wanted: list[tuple]) -> float:
     scores = {(query, vec_id): score for query, _, vec_id, score in found}
     assert len(scores) == len(wanted)
-    return np.mean([scores.get((query, n)) == pytest.approx(s, abs=1e-14) for query, _, n, s in wanted])
+    exact = {(query, n): pytest.approx(score, abs=1e-14) for query, _, n, score in wanted}
+    return np.mean([scores.get(pair) == score for pair, score in exact.items()])
 
 
 def test_postings_give_the_footrule_distance():
@@ -55,7 +56,7 @@ def test_recall_over_full_shards_with_a_third_of_copies(spark):
 def test_odd_vectors_ties_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(0, [2.0, 0.0]), (2, [1e300, 0.0]), (1, [3.0]), (1, [3.0]), (3, [-3.0, 0.0, 4.0])]
-    rows = [*usable, (None, [1.0, 0.0]), *((50 * n, vector) for n, vector in enumerate(unusable, 1))]
+    rows = [*usable, (None, [1.0, 0.0]), *zip(range(50, 1000, 50), unusable)]
     table = frame(spark, SCHEMA, rows).withColumns({"score": F.lit(None), "part": F.lit("x")})
     found = nearest_neighbours(build_index(table), table.where("vec_id % 50 = 0"))
     assert rows_of(found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, -0.6)]

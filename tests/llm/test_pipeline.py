@@ -65,7 +65,8 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     rows = [*(texts | junk | planted).items(), (5, texts[5]), (None, clean(150, 999))]
     folder = write_corpus(spark, tmp_path, rows, labels)
     docs = queries.read_documents(spark, folder).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
-    docs, schema = docs.withColumn("lang", F.lit(None).cast("string")), [*docs.dtypes, ("lang", "string")]
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    schema = docs.dtypes
 
     after_lines = texts | {201: clean(150, 201), 202: planted[202], 203: planted[203]}
     after_copies = {n: text for n, text in after_lines.items() if n != 202}

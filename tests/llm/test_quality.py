@@ -39,7 +39,8 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_held_out_documents_are_judged_well(spark, large_sample_dir):
-    scores = by_id(queries.quality_scores(spark, large_sample_dir), "held_out", "score", "predicted")
+    result = queries.quality_scores(spark, large_sample_dir)
+    scores = by_id(result, "held_out", "score", "predicted")
     labels = pq.read_table(Path(large_sample_dir, "labels.parquet")).to_pylist()
     assert all(held == (zlib.crc32(b"%d" % n) % 3 == 1) for n, (held, *_) in scores.items())
     judged = [(row["quality"], *scores[row["doc_id"]]) for row in labels]
@@ -76,4 +77,5 @@ def test_odd_rows_and_labels_are_scored(spark):
 def test_without_both_classes_all_scores_are_equal(spark, labels, score):
     table = documents(spark, {1: "a b", 2: None, 3: "c"})
     model = fit_quality_model(table, frame(spark, "doc_id long, label int", labels))
-    assert by_id(score_quality(table, model), "score") == pytest.approx({1: score, 2: score, 3: score})
+    scores = by_id(score_quality(table, model), "score")
+    assert scores == pytest.approx({1: score, 2: score, 3: score})

@@ -18,7 +18,8 @@ def split_one_by_one(rows: list, limit: int, bits: str = "") -> dict[int, str]:
 
 def test_only_oversized_buckets_split(spark):
     large = [prose(700 + seed, seed) for seed in range(40)]
-    table = documents(spark, numbered([*ODD_TEXTS, *large, *(prose(n % 9, n) for n in range(3000))]))
+    small = [prose(seed % 9, seed) for seed in range(3000)]
+    table = documents(spark, numbered([*ODD_TEXTS, *large, *small]))
     bits = F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0").alias("bits")
     rows = table.select("doc_id", bits, F.octet_length("text").alias("size")).collect()
 
@@ -31,7 +32,8 @@ def test_only_oversized_buckets_split(spark):
 
 def test_a_bucket_at_the_limit_stays_whole(spark):
     table = documents(spark, {1: "é" * 3, 2: "abcd", 3: None})
-    assert by_id(assign_shards(table, 10), "n_bytes", "shard") == {1: (6, "h"), 2: (4, "h"), 3: (0, "h")}
+    assigned = assign_shards(table, max_bytes=10)
+    assert by_id(assigned, "n_bytes", "shard") == {1: (6, "h"), 2: (4, "h"), 3: (0, "h")}
 
 
 def test_repeated_and_null_keys_overflow_and_every_row_is_stored(spark, tmp_path):

@@ -34,14 +34,14 @@ def test_matches_are_found_at_every_shift(spark, window):
         for other in range(32):
             # Passages of just the window's length, and a few that are one word short.
             passage = prose(window - (one == 31), 1000 + 32 * one + other)
-            texts += [f"{prose(one, len(texts))} {passage}", f"{prose(other, -len(texts))}\n{passage}"]
+            texts.append(f"{prose(one, 10_000 + len(texts))} {passage}")
+            texts.append(f"{prose(other, 10_000 + len(texts))}\n{passage}")
     texts = numbered(texts)
 
     result = remove_repeated_passages(documents(spark, texts), window)
     found = by_id(result, "text", "n_words", "n_removed")
-    assert {
-        doc_id: ((text or "").encode().split(), *counts) for doc_id, (text, *counts) in found.items()
-    } == brute_force(texts, window)
+    kept = {n: ((text or "").encode().split(), *counts) for n, (text, *counts) in found.items()}
+    assert kept == brute_force(texts, window)
     assert all(text == texts[doc_id] for doc_id, (text, _, lost) in found.items() if not lost)
 
 
