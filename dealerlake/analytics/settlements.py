@@ -25,7 +25,8 @@ def matched_claims(report: DataFrame, claims: DataFrame) -> DataFrame:
     """Every claim with the ``payee`` and the ``paid`` total of its request, in whichever period.
 
     Requests are often reported a period or more late. Of a request's report rows, the earliest that
-    names a dealer counts. ``is_reported`` is null unless a date and a real line identify the request.
+    names a dealer counts. ``is_reported`` is null unless a date and a real line identify the
+    request.
     """
     identified = is_real_line(PHONE) & F.col(EVENT_DATE).isNotNull()
     payee = blank_to_null(DEALER)
@@ -47,12 +48,13 @@ def settle_claims(report: DataFrame, claims: DataFrame) -> DataFrame:
 
     A request is ``granted`` once, to the first claim of the dealer that the report credits; that
     dealer's later claims are ``repeated`` and other dealers' are ``disputed``. A claim is
-    ``unverifiable`` if its line is the filler or malformed, or a tax id is unknown. ``open_balance``
-    is what is disputed, unreported or claimed beyond the grant. With the granted, repeated and
-    unchecked totals it adds up to ``claimed_total``.
+    ``unverifiable`` if its line is the filler or malformed, or a tax id is unknown.
+    ``open_balance`` is what is disputed, unreported or claimed beyond the grant. With the granted,
+    repeated and unchecked totals it adds up to ``claimed_total``.
     """
     claimant, payee, ruling = F.col(DEALER), F.col("payee"), F.col("ruling")
-    first_rightful = F.min(F.when(claimant == payee, F.col(PERIOD))).over(Window.partitionBy(_REQUEST))
+    same_request = Window.partitionBy(*_REQUEST)
+    first_rightful = F.min(F.when(claimant == payee, F.col(PERIOD))).over(same_request)
     decision = (
         F.when(~F.col("dq_key_ok"), "without_key")
         .when(F.col("is_reported").isNull() | claimant.isNull(), "unverifiable")
@@ -88,9 +90,9 @@ def amounts_due(
 ) -> DataFrame:
     """Per real dealer and period, commission less clawbacks and payments, and its running balance.
 
-    Dealers are resolved across spellings and tax ids. Only transfers with the status ``paid`` count;
-    those to a tax id that no dealer has go to one null dealer. Rows and transfers are totalled
-    before they meet the dealers, so a large dealer is no hot key.
+    Dealers are resolved across spellings and tax ids. Only transfers with the status ``paid``
+    count; those to a tax id that no dealer has go to one null dealer. Rows and transfers are
+    totalled before they meet the dealers, so a large dealer is no hot key.
     """
     spelling = (DEALER, "entidad")
     rows = materialize(curated.select(*REQUEST_KEY, *spelling, "estado", "monto_total"), "curated")

@@ -71,7 +71,7 @@ def gate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Build a period's Silver rows and star from its newest load in the history, even a streamed one."""
+    """Build a period's Silver rows and star from its newest stored load, even a streamed one."""
     lake = Lake(spark, args.base)
     curate_history(lake, [args.period])
     jobs.build_gold(spark, lake.silver, lake.gold, args.period)

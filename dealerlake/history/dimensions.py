@@ -74,8 +74,9 @@ def merge_customers(customers: PeriodTable, curated: DataFrame, periods: Collect
     affected = materialize(affected.select("telefono", F.col("activity").alias("before")), "known")
 
     kept = affected.select("telefono", F.inline("before")).where(~merging)
-    regrouped = customers_across_periods(kept.unionByName(arriving)).join(affected, "telefono", "full")
-    changes = regrouped.where(~F.col("activity").eqNullSafe(F.col("before"))).drop("before")
+    regrouped = customers_across_periods(kept.unionByName(arriving))
+    compared = regrouped.join(affected, "telefono", "full")
+    changes = compared.where(~F.col("activity").eqNullSafe(F.col("before"))).drop("before")
     still_active = F.col("activity").isNotNull()
     customers.upsert(materialize(changes, "changes"), ["telefono"], None, keep=still_active)
 

@@ -55,8 +55,8 @@ def with_tax_id_header(delivered: DataFrame) -> DataFrame:
 def _noted_tax_id(headers: list[str]) -> Column:
     """The value under a row's noted header; without a note, the last that it has."""
     noted = F.col(_TAX_ID_HEADER)
-    values = (F.when(noted.isNull() | (noted == name.lower()), F.col(name)) for name in headers[::-1])
-    return F.coalesce(*values)
+    values = [F.when(noted.isNull() | (noted == name.lower()), F.col(name)) for name in headers]
+    return F.coalesce(*reversed(values))
 
 
 @cache

@@ -99,8 +99,9 @@ def bronze_rows_per_key(snapshot: DataFrame) -> DataFrame:
     The current rows have one row for each spelling of a phone, whichever record that is.
     """
     spellings = snapshot.groupBy("telf_cliente", "_fecha_evt", PERIOD).count()
-    key = (national_number("telf_cliente").alias(PHONE), F.col("_fecha_evt").alias(EVENT_DATE), PERIOD)
-    both = spellings.groupBy(*key).agg(F.sum("count").alias(SNAPSHOT), F.count("*").alias(CURRENT))
+    key = {PHONE: national_number("telf_cliente"), EVENT_DATE: F.col("_fecha_evt")}
+    requests = spellings.withColumns(key).groupBy(*REQUEST_KEY)
+    both = requests.agg(F.sum("count").alias(SNAPSHOT), F.count("*").alias(CURRENT))
     return both.unpivot(list(REQUEST_KEY), [SNAPSHOT, CURRENT], "layer", "repeticiones")
 
 

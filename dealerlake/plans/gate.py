@@ -85,7 +85,7 @@ def _load_counts(loads: DataFrame, curated: DataFrame, facts: DataFrame) -> Data
 
 
 def _judge(loads: Iterable[Row], min_key_ok: Fraction, min_size: Fraction) -> Iterator[Row]:
-    """Go through the counts of the loads in order of arrival; each verdict rests on earlier ones."""
+    """Go through the loads' counts in order of arrival; each verdict rests on earlier ones."""
     live: dict[str, Row] = {}
     for load in loads:
         period = load[PERIOD]

@@ -53,10 +53,10 @@ def landed_files(spark: SparkSession, raw_base: str) -> DataFrame:
         system, base = FileSystem.from_uri(uri)
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             top = system.get_file_info(f"{base}/{name}")
-            below = [top] if top.is_file else system.get_file_info(FileSelector(top.path, True, True))
+            inside = FileSelector(top.path, allow_not_found=True, recursive=True)
             rows = [
-                {"path": file.path[len(base) :], "millis": file.mtime_ns // 10**6, "size": file.size}
-                for file in below
+                {"path": file.path[len(base) :], "nanos": file.mtime_ns, "size": file.size}
+                for file in ([top] if top.is_file else system.get_file_info(inside))
                 if file.is_file
             ]
             if rows:
@@ -73,11 +73,12 @@ def landed_files(spark: SparkSession, raw_base: str) -> DataFrame:
 
     sources = spark.createDataFrame(pa.table({"name": pa.array(root.children(), pa.string())}))
     listing = sources.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        listed, "path string, millis bigint, size bigint"
+        listed, "path string, nanos bigint, size bigint"
     )
     listing = materialize(listing, "zone")
     tasks = (listing.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES + 1
-    file_path, received_at = F.concat(F.lit("raw"), "path"), F.timestamp_millis("millis")
+    file_path = F.concat(F.lit("raw"), "path")
+    received_at = F.timestamp_millis(F.expr("nanos div 1000000"))
     return listing.repartition(tasks, "path").select(
         F.xxhash64(file_path, received_at).alias("file_id"),
         file_path.alias("file_path"),

@@ -1,8 +1,8 @@
 """Exchange some of a table's files for new ones, all or nothing.
 
-New rows are written once, beside the table. A note then names the files that go and those that come,
-and only after that are they renamed. A stop before the note changes nothing. After it, readers take
-the files from wherever they are, and the next writer finishes the renaming.
+New rows are written once, beside the table. A note then names the files that go and those that
+come, and only after that are they renamed. A stop before the note changes nothing. After it,
+readers take the files from wherever they are, and the next writer finishes the renaming.
 
 Replaced files are never deleted. They are kept in ``TABLE.swaps/retired`` until their owner clears
 that folder, which is safe at any time.

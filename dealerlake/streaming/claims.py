@@ -34,13 +34,14 @@ def _upsert_into(
     A repeated batch thus changes nothing. New keys are appended, and only the files that hold an
     outranked row are rewritten.
     """
+    key, standing = F.struct(*keys), F.struct(*rank)
+    beaten = (key == F.col("_key")) & (standing <= F.col("_standing"))
 
     def upsert(batch: DataFrame, _: int) -> None:
         with temporary_tables(table.spark, "upsert") as store:
             winners = store(keep_latest(batch, keys, rank))
             touched = periods_of(winners, table.period_column)
-            stored = table.read(touched).select(F.struct(*keys), F.struct(*rank)).toDF("_key", "_rank")
-            beaten = (F.struct(*keys) == F.col("_key")) & (F.struct(*rank) <= F.col("_rank"))
+            stored = table.read(touched).select(key.alias("_key"), standing.alias("_standing"))
             table.upsert(store(winners.join(stored, beaten, "anti")), keys, touched)
 
     return upsert

@@ -1,10 +1,10 @@
 """Match dealers' claims with reported requests of the same line and about the same time.
 
-No record is ever too late to match, so each distinct one is kept, once, in a table by month. A batch
-is joined only with the months that its new records can reach.
+No record is ever too late to match, so each distinct one is kept, once, in a table by month. A
+batch is joined only with the months that its new records can reach.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,14 +50,15 @@ def append_matches(
     spark = claims.sparkSession
     records, matches = record_table(spark, base), match_table(spark, base)
     first, last = (F.trunc(utc_day(EVENT_TIME, shift), "month") for shift in (-minutes, minutes))
+    months = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), month_text)
+    months_in_reach = F.explode(months).alias(_MONTH)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch, batch_id)
         records.recover()
         with temporary_tables(spark, "matching") as store:
             arrived = store(batch.distinct())
-            reached = arrived.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-            known = records.read(periods_of(reached.select(month_text("col").alias(_MONTH)), _MONTH))
+            known = records.read(periods_of(arrived.select(months_in_reach), _MONTH))
             new = store(arrived.join(known, ["side", RECORD_HASH], "anti"))
             flagged = new.withColumn("is_new", F.lit(True))
             found = new_pairs(flagged.unionByName(known, allowMissingColumns=True), minutes, store)

@@ -38,9 +38,9 @@ def bronze_stream(report_rows: DataFrame, report_loads: DataFrame) -> DataFrame:
 def append_history(report_rows: DataFrame, report_loads: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append arriving lines to the lake's history, each batch whole and once.
 
-    The stream takes the loads that no batch run has ingested, and enters them in the ledger, so that
-    Silver, lineage and rewinds see them. A later ``sync`` may take a load over: it replaces what the
-    stream has stored of it, and the stream skips the rest.
+    The stream takes the loads that no batch run has ingested, and enters them in the ledger, so
+    that Silver, lineage and rewinds see them. A later ``sync`` may take a load over: it replaces
+    what the stream has stored of it, and the stream skips the rest.
     """
     ledger, history = ledger_of(lake), lake.table(HISTORY)
     unclaimed = ledger.unfinished(with_audit_names(report_loads), INGESTED)

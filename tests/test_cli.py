@@ -117,10 +117,11 @@ def test_a_streamed_history_serves_the_star_and_rewinds(spark, run, tmp_path):
     run("refresh", tmp_path)
     run("rewind", tmp_path, "2025-04-05", "--output", tmp_path / "past")
     assert rows_of(Lake(spark, str(tmp_path)).read(FACTS).select("telefono")) == [("2",)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "past")).select("telefono_cliente")) == [("1",)]
+    past = spark.read.parquet(str(tmp_path / "past"))
+    assert rows_of(past.select("telefono_cliente")) == [("1",)]
 
 
-def test_all_sources_share_a_lake_and_a_second_run_doubles_nothing(spark, run, awkward_dir, tmp_path):
+def test_all_sources_share_a_lake_and_a_rerun_doubles_nothing(spark, run, awkward_dir, tmp_path):
     def stored(folder: str, statement: str) -> None:
         wanted = expected(statement, awkward_dir)
         rows = spark.read.parquet(str(tmp_path / folder))
@@ -144,8 +145,8 @@ def test_all_sources_share_a_lake_and_a_second_run_doubles_nothing(spark, run, a
 
 
 def test_the_gate_takes_its_limits_from_the_command_line(spark, run, tmp_path):
-    lines = [line(1, "1"), line(1, None)]
-    data_dir = write_tables(tmp_path / "data", report_loads=[load(1, "2025-03", 1)], report_rows=lines)
+    loads, lines = [load(1, "2025-03", 1)], [line(1, "1"), line(1, None)]
+    data_dir = write_tables(tmp_path / "data", report_loads=loads, report_rows=lines)
     run("gate", data_dir, tmp_path, "--min-key-ok", "50")
     assert Lake(spark, str(tmp_path)).read(FACTS).count() == 2
 

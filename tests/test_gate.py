@@ -49,7 +49,7 @@ def test_a_period_keeps_its_last_good_load(spark, deliveries, tmp_path):
 
 def test_nothing_is_published_if_silver_repeats_a_key(spark, deliveries, tmp_path):
     lake = Lake(spark, str(tmp_path))
-    without_deduplication = patch.object(silver, "latest_per_request", lambda rows, _: rows)
-    with without_deduplication, pytest.raises(BrokenBuildError, match="20 Silver rows, 10 distinct"):
+    repeats_kept = patch.object(silver, "latest_per_request", lambda rows, _: rows)
+    with repeats_kept, pytest.raises(BrokenBuildError, match="20 Silver rows, 10 distinct"):
         publish_good_loads(deliveries, lake)
     assert not lake.table(CURATED).exists() and not lake.table(FACTS).exists()

@@ -130,8 +130,9 @@ def test_merging_one_customer_rewrites_one_file_and_merging_again_none(spark, sa
     dimensions.build_customers(customers, curated)
     before, size = data_files(customers.path), customers.read().count()
     one = curated.where("dq_tel_len_9").orderBy("_record_hash").limit(1)
+    one = one.withColumn("_periodo", F.lit("2026-01"))
     for replaced in (1, 0):
-        dimensions.merge_customers(customers, one.withColumn("_periodo", F.lit("2026-01")), ["2026-01"])
+        dimensions.merge_customers(customers, one, ["2026-01"])
         after = data_files(customers.path)
         assert len(before - after) == len(after - before) == replaced
         before = after
@@ -141,11 +142,11 @@ def test_merging_one_customer_rewrites_one_file_and_merging_again_none(spark, sa
 
 def test_a_stopped_run_of_the_offices_appends_nothing_twice(spark, tmp_path):
     content = b"TELF_CLIENTE\tFECHA\tHORA\n1\n"
-    files = [(n, f"raw/o{n}/2025/03/o{n}.tsv", day(1), content) for n in range(3)]
-    lake = Lake(spark, str(tmp_path))
+    rows = [(n, f"raw/o{n}/2025/03/o{n}.tsv", day(1), content) for n in range(3)]
+    files, lake = frame(spark, SCHEMAS["landing_files"], rows), Lake(spark, str(tmp_path))
     with stop_at(offices, "validate"):
-        offices.run_offices(frame(spark, SCHEMAS["landing_files"], files[:2]), lake, with_star=False)
-    offices.run_offices(frame(spark, SCHEMAS["landing_files"], files), lake, with_star=False)
+        offices.run_offices(files.where("file_id < 2"), lake, with_star=False)
+    offices.run_offices(files, lake, with_star=False)
     for table in ("historico", "bad_lines"):
         stored = spark.read.parquet(f"{lake.bronze}/{table}")
         assert rows_of(stored.select("file_id")) == [(0,), (1,), (2,)]

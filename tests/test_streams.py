@@ -112,8 +112,9 @@ def test_a_file_dated_decades_back_is_stored_after_a_restart(spark, tmp_path):
 
 
 def test_a_batch_run_takes_over_a_load_that_is_half_streamed(spark, tmp_path):
-    lines, lake = [line(1, "1"), line(1, "2")], Lake(spark, str(tmp_path))
-    data_dir = write_tables(tmp_path / "data", report_loads=[load(1, "2025-03", 1)], report_rows=lines)
+    loads, lines = [load(1, "2025-03", 1)], [line(1, "1"), line(1, "2")]
+    data_dir = write_tables(tmp_path / "data", report_loads=loads, report_rows=lines)
+    lake = Lake(spark, str(tmp_path))
     job = jobs.report_history(data_dir, lake)
     arrive_and_run(spark, job, tmp_path, lines[:1])
     assert sync.curate_history(lake).count() == 1

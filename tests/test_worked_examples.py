@@ -1,4 +1,4 @@
-"""Claims, clawbacks, cases and payments, against results worked out by hand. All data is made up."""
+"""Small cases whose results were worked out by hand. All phones and tax ids are made up."""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -46,7 +46,7 @@ def test_each_claim_gets_one_ruling(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, report_loads=LOADS, report_rows=reported, claim_rows=claims)
     found = {
-        (row.pop("ruc_entidad"), row.pop("_periodo")): {name: row[name] for name in row if row[name]}
+        (row.pop("ruc_entidad"), row.pop("_periodo")): {key: row[key] for key in row if row[key]}
         for row in analytics.claim_settlements(spark, data_dir).toArrow().to_pylist()
     }
     one = {"claims": 1, "claimed_total": 10}
@@ -65,7 +65,8 @@ def test_each_claim_gets_one_ruling(spark, tmp_path):
 
 def test_the_ninetieth_day_is_clawed_back_and_young_retentions_stand_apart(spark, tmp_path):
     def request(dealer: int, outcome: str, days: int) -> dict:
-        return line(APRIL, phone(dealer), ruc_entidad=str(dealer), estado=outcome, fecha=after(days))
+        details = {"ruc_entidad": str(dealer), "estado": outcome, "fecha": after(days)}
+        return line(APRIL, phone(dealer), **details)
 
     lines = [request(days, "RETENIDO", 0) for days in (89, 90, 91)]
     lines += [request(days, "BAJA", days) for days in (89, 90, 91)]
@@ -99,17 +100,19 @@ def test_a_pause_of_more_than_thirty_days_opens_a_new_case(spark, tmp_path):
 
 def test_a_dealer_is_owed_across_its_tax_ids(spark, tmp_path):
     old, new = "20000000001", "20000000002"
+    cancelled = {"estado": "BAJA", "fecha": after(99)}
     lines = [
         line(MARCH, phone(1), "30", ruc_entidad=old, entidad="ALFA S.A.", estado="RETENIDO"),
         line(MARCH, phone(2), "50", ruc_entidad=old),
-        line(APRIL, phone(1), "5", ruc_entidad=new, entidad="Alfa SA", estado="BAJA", fecha=after(99)),
+        line(APRIL, phone(1), "5", ruc_entidad=new, entidad="Alfa SA", **cancelled),
     ]
     transfers = [("20-00000000-2", 6025, "paid"), (old, 999, "rejected"), ("21", -100, "paid")]
     payments = [
         {"payment_id": n, "periodo": "2025-03", "ruc": ruc, "amount_cents": cents, "status": status}
         for n, (ruc, cents, status) in enumerate(transfers)
     ]
-    data_dir = write_tables(tmp_path, report_loads=LOADS, report_rows=lines, dealer_payments=payments)
+    tables = {"report_loads": LOADS, "report_rows": lines, "dealer_payments": payments}
+    data_dir = write_tables(tmp_path, **tables)
     assert [row[1:] for row in rows_of(analytics.dealer_amounts_due(spark, data_dir))] == [
         ("2025-03", 0, 0, 1, -1, 1, 1),
         ("2025-03", 80, 30, 1, Decimal("60.25"), Decimal("-10.25"), Decimal("-10.25")),
