@@ -3,8 +3,8 @@
 A document's set holds its distinct runs of ``shingle_words`` words, after lower-casing A to Z, as
 64-bit hashes. A shorter text has its whole sequence of words as one shingle. A null text, or one
 without words, has an empty set and links with nothing. A similarity equal to the threshold links.
-Null and repeated ids are treated as ``one_row_per_id`` says, and other columns are ignored. An empty
-table gives empty results.
+Null and repeated ids are treated as ``one_row_per_id`` says, and other columns are ignored. An
+empty table gives empty results.
 """
 
 from collections.abc import Iterable, Iterator
@@ -47,7 +47,7 @@ def similar_pairs(
     spanning: bool = False,
     tile_tokens: int = TILE_TOKENS,
 ) -> SimilarPairs:
-    """Every link between different sets; with ``spanning``, only enough to connect the same ones."""
+    """Every link between different sets; with ``spanning``, only enough to connect them alike."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     texts, bound = identified_texts(one_row_per_id(documents)), _as_fraction(threshold)
@@ -61,11 +61,14 @@ def similar_pairs(
 
     with workspace(documents.sparkSession, "shingles") as store:
         members = materialize(_classes(store(_fingerprints(texts, shingle_words))), "classes")
-        shared = store(join_equal_keys(texts, shingles, holders, total(members, "n_shingles")))
-
-        # A shingle that no other document has only adds to the size of its set.
-        sizes = members.where(F.col("doc_id") == F.col("representative")).drop("representative")
-        sets = shared.toDF("doc_id", "tokens").join(sizes.toDF("doc_id", "size"), "doc_id")
+        is_copy = F.col("doc_id") != F.col("representative")
+        copies = store(members.where(is_copy).select("doc_id"))
+        sizes = members.where(~is_copy).select("doc_id", F.col("n_shingles").alias("size"))
+        distinct = texts.join(copies, "doc_id", "anti")
+        shared = store(join_equal_keys(distinct, shingles, holders, total(sizes, "size")))
+
+        # A shingle that no other set has only adds to the size of its own.
+        sets = shared.toDF("doc_id", "tokens").join(sizes, "doc_id")
         sets = store(sets.where(is_similar(F.size("tokens").cast("long"), F.col("size"), bound)))
         links = SetJoin(bound, spanning, store, tile_tokens).links(sets)
         return SimilarPairs(members, materialize(links.distinct(), "links"))

@@ -28,7 +28,7 @@ Marker = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 # From marks and the positions of linked later and earlier ones, to a matrix of owners and values.
 Reporter = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-_PARCELS = "task int, settled boolean, height int, content binary"
+_PARCELS = "task int, settled boolean, content binary"
 
 
 def report_all(marks: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -110,22 +110,38 @@ def _links(marks: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _parcels(matrix: np.ndarray, tasks: int, settled: bool) -> pa.RecordBatch:
     """Address each column of ``matrix`` to the task that its first row hashes to."""
+    if settled:
+        matrix = matrix[:, np.lexsort(matrix[::-1])]
     targets = (mix(matrix[0].astype(np.uint64)) % tasks).astype(np.min_scalar_type(tasks))
     order = np.argsort(targets, kind="stable")
     offsets = run_offsets(targets[order])
-    contents = [matrix[:, part].tobytes() for part in np.split(order, offsets)[1:-1]]
+    contents = [_packed(matrix[:, part]) for part in np.split(order, offsets)[1:-1]]
     return pa.record_batch(
         {
             "task": targets[order[offsets[:-1]]].astype(np.int32),
             "settled": np.full(len(contents), settled),
-            "height": np.full(len(contents), len(matrix), dtype=np.int32),
             "content": pa.array(contents, pa.binary()),
         }
     )
 
 
 def _contents(parcels: pa.RecordBatch) -> list[np.ndarray]:
-    return [
-        np.frombuffer(content.as_buffer(), np.int64).reshape(height, -1)
-        for content, height in zip(parcels["content"], parcels["height"].to_pylist())
-    ]
+    return [_unpacked(content.as_buffer()) for content in parcels["content"]]
+
+
+def _packed(matrix: np.ndarray) -> bytes:
+    """Compress the differences along each row, one byte plane after the other.
+
+    Ids and positions mostly ascend, and shrink to a few bits each.
+    """
+    steps = np.ascontiguousarray(np.diff(matrix, prepend=0), "<i8")
+    planes = steps.view(np.uint8).reshape(*steps.shape, 8).transpose(0, 2, 1).copy()
+    parts = [pa.compress(row, "zstd", asbytes=True) for row in planes]
+    return b"".join([np.array(matrix.shape, "<i4"), *parts])
+
+
+def _unpacked(content: pa.Buffer) -> np.ndarray:
+    height, width = np.frombuffer(content, "<i4", 2).tolist()
+    planes = np.frombuffer(pa.decompress(content[8:], 8 * height * width, "zstd"), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(height, 8, width).transpose(0, 2, 1))
+    return np.cumsum(steps.view("<i8")[:, :, 0], axis=1)

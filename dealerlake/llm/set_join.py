@@ -2,12 +2,12 @@
 
 One tree over a whole corpus would have only full bitmaps near its root. The sets are therefore put
 into blocks first, such that any two similar sets share one, and each block has its own tree. The
-subtrees that fit a task are called tiles. Above them the tree is a table, and is traversed by joins.
+subtrees that fit a task are called tiles. Above them the tree is a table, and is traversed by
+joins.
 
 A table of sets has ``doc_id``, ``size``, and ``tokens``: the members that other sets may share.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -22,6 +22,7 @@ from dealerlake.llm.ragged import from_binaries, from_lists
 from dealerlake.llm.signature_tree import SignatureTree, is_similar
 from dealerlake.operators.components import with_component
 from dealerlake.operators.groups import with_group_totals, with_running_sums
+from dealerlake.storage.scratch import Store
 
 # A tile holds about this many tokens, where each set also counts as a few of them.
 TILE_TOKENS = 500_000
@@ -40,7 +41,7 @@ class SetJoin:
 
     threshold: Fraction
     spanning: bool
-    store: Callable[[DataFrame], DataFrame]
+    store: Store
     tile_tokens: int = TILE_TOKENS
 
     def links(self, sets: DataFrame) -> DataFrame:
@@ -50,12 +51,13 @@ class SetJoin:
         crowded = members.where(F.col("tiles") > 1)
         if not crowded.isEmpty():
             edges = links.select("doc_id", "other_id").where(F.lit(self.spanning))
-            labelled = with_component(crowded, "doc_id", edges).withColumnRenamed("component", "label")
-            links = links.union(self._links_within(self._tile_pairs(labelled, sets), sets))
+            labelled = with_component(crowded, "doc_id", edges)
+            tile_pairs = self._tile_pairs(labelled.withColumnRenamed("component", "label"), sets)
+            links = links.union(self._links_within(tile_pairs, sets))
         return links
 
     def _block_members(self, sets: DataFrame) -> DataFrame:
-        """One row per ``block`` and ``doc_id``, with the set's ``weight`` and the block's ``tiles``.
+        """Each ``block`` and ``doc_id``, with the set's ``weight`` and the block's ``tiles``.
 
         With tokens ordered from rare to common, the first one that two similar sets share has their
         whole overlap behind it. A set joins a block for each token that leaves room for that. The
@@ -63,8 +65,7 @@ class SetJoin:
         them instead of one per token.
         """
         weight = (F.size("tokens") + _TOKENS_PER_SET).alias("weight")
-        held = sets.select("doc_id", "size", weight, "tokens")
-        held = held.withColumn("token", F.explode("tokens")).drop("tokens")
+        held = sets.select("doc_id", F.explode("tokens").alias("token"))
         holders = held.groupBy("token").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("block")
         )
@@ -72,9 +73,10 @@ class SetJoin:
 
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("block"))
         entries = (
-            shared.groupBy("doc_id", "size", "weight", "holders", "block")
+            shared.groupBy("doc_id", "holders", "block")
             .count()
             .withColumn("behind", F.sum("count").over(commonest_first))
+            .join(sets.select("doc_id", "size", weight), "doc_id")
             .where(is_similar(F.col("behind"), F.col("size"), self.threshold))
         )
         members = with_group_totals(
@@ -108,7 +110,8 @@ class SetJoin:
         last_tile = members.agg(F.max("node")).first()[0]
         while _FAN_OUT ** len(levels) <= last_tile:
             levels.append(self.store(_parent_signatures(levels[-1])))
-        pairs = levels[-1].select("block", F.lit(0).alias("left"), F.lit(0).alias("right")).distinct()
+        roots = levels[-1].select("block").distinct()
+        pairs = roots.withColumns({"left": F.lit(0), "right": F.lit(0)})
         for nodes in reversed(levels):
             pairs = self.store(self._surviving_children(pairs, nodes))
 
