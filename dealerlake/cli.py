@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,8 +103,9 @@ def dues(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def offices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate, ingest and curate the new files in the offices' landing zone."""
-    verdicts = run_offices(zone.landed_files(spark, args.raw_base), Lake(spark, args.base))
-    return verdicts.groupBy("verdict").count()
+    listing = zone.landed_files(spark, args.raw_base)
+    fetch = partial(zone.with_bytes, raw_base=args.raw_base)
+    return run_offices(listing, Lake(spark, args.base), fetch).groupBy("verdict").count()
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:

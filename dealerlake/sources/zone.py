@@ -13,6 +13,8 @@ from dealerlake.storage.scratch import materialize
 
 REPORT_SOURCE = "line_report"
 
+_ROOT = "raw"
+
 # A task reads about this many bytes of landed files.
 _TASK_BYTES = 64 * 1024 * 1024
 
@@ -38,11 +40,10 @@ def landed_periods(spark: SparkSession, raw_base: str, source: str = REPORT_SOUR
 
 
 def landed_files(spark: SparkSession, raw_base: str) -> DataFrame:
-    """All files of a zone in the shape of the table ``landing_files``, with ``raw`` as their root.
+    """List a zone's files as the table ``landing_files`` does, with their ``size`` for their bytes.
 
-    A file that is sent again gets a new id. Spark's readers pass over empty files and names that
-    start with ``_`` or ``.``, so executors list and read through Arrow's file systems instead. The
-    listing is stored, and a file is opened only if its row passes the filters that follow.
+    Paths start at ``raw``, and a file that is sent again gets a new id. Spark's readers pass over
+    empty files and names that start with ``_`` or ``.``, so executors use Arrow's file systems.
     """
     root = Location(spark, raw_base)
     if not root.exists():
@@ -55,33 +56,38 @@ def landed_files(spark: SparkSession, raw_base: str) -> DataFrame:
             top = system.get_file_info(f"{base}/{name}")
             inside = FileSelector(top.path, allow_not_found=True, recursive=True)
             rows = [
-                {"path": file.path[len(base) :], "nanos": file.mtime_ns, "size": file.size}
+                {"path": _ROOT + file.path[len(base) :], "nanos": file.mtime_ns, "size": file.size}
                 for file in ([top] if top.is_file else system.get_file_info(inside))
                 if file.is_file
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
+    sources = spark.createDataFrame(pa.table({"name": pa.array(root.children(), pa.string())}))
+    listing = sources.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        listed, "path string, nanos bigint, size bigint"
+    )
+    received_at = F.timestamp_millis(F.expr("nanos div 1000000"))
+    return materialize(listing, "zone").select(
+        F.xxhash64("path", received_at).alias("file_id"),
+        F.col("path").alias("file_path"),
+        received_at.alias("received_at"),
+        "size",
+    )
+
+
+def with_bytes(listed: DataFrame, raw_base: str) -> DataFrame:
+    """Open the chosen rows of ``landed_files``, and add their ``file_bytes``."""
+    uri = Location(listed.sparkSession, raw_base).uri()
+
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         system, base = FileSystem.from_uri(uri)
         contents = []
         for path in paths.to_pylist():
-            with system.open_input_file(base + path) as file:
+            with system.open_input_file(base + path.removeprefix(_ROOT)) as file:
                 contents.append(file.read())
         return pa.array(contents, pa.binary())
 
-    sources = spark.createDataFrame(pa.table({"name": pa.array(root.children(), pa.string())}))
-    listing = sources.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        listed, "path string, nanos bigint, size bigint"
-    )
-    listing = materialize(listing, "zone")
-    tasks = (listing.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES + 1
-    file_path = F.concat(F.lit("raw"), "path")
-    received_at = F.timestamp_millis(F.expr("nanos div 1000000"))
-    return listing.repartition(tasks, "path").select(
-        F.xxhash64(file_path, received_at).alias("file_id"),
-        file_path.alias("file_path"),
-        received_at.alias("received_at"),
-        content("path").alias("file_bytes"),
-    )
+    tasks = (listed.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES + 1
+    return listed.repartition(tasks, "file_id").withColumn("file_bytes", content("file_path"))

@@ -9,7 +9,7 @@ from dealerlake.plans.jobs import build_silver
 from dealerlake.plans.lake import Lake
 from dealerlake.reports import CROSS_SOURCE_REPORTS, REPORTS
 from dealerlake.session import concurrently, session_settings
-from dealerlake.sources.zone import landed_files
+from dealerlake.sources.zone import landed_files, with_bytes
 from dealerlake.storage.tables import PeriodTable
 from tests.support import assert_same_table, expected, line, load, rows_of, write_tables
 
@@ -94,7 +94,8 @@ def test_only_the_chosen_files_of_a_zone_are_opened(spark, tmp_path):
     files = landed_files(spark, str(tmp_path))
     (tmp_path / "old/2025/03/old.tsv").unlink()
     known = files.where("file_path LIKE 'raw/old/%'").select("file_id")
-    assert rows_of(files.join(known, "file_id", "left_anti").select("file_bytes")) == [(b"new",)]
+    new = with_bytes(files.join(known, "file_id", "left_anti"), str(tmp_path))
+    assert rows_of(new.select("file_bytes")) == [(b"new",)]
 
 
 def test_executions_of_one_month_keep_their_own_tax_id_header(spark, run, tmp_path):
