@@ -2,19 +2,22 @@
 
 A mark is a key and the place where it was found. A set of marks is an integer matrix with one
 column per mark, whose first rows are the key and whose other rows order the marks of a key. As
-Spark rows, marks would be several times the size of the corpus, so they cross each shuffle packed
-into one binary value per sending chunk and receiving task.
+Spark rows, marks would be several times the size of the corpus. They are therefore hashed to
+buckets that fit in memory, and cross a shuffle as one compressed parcel per chunk and bucket.
 
 Each mark is linked to one earlier mark of its key, never to all. Repeats within a chunk are settled
-before the shuffle, so even the commonest key sends only one mark per chunk to its task.
+before every shuffle, so even the commonest key sends only one mark per chunk to its bucket.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealerlake.llm.corpus import task_count
 from dealerlake.llm.ragged import run_offsets, text_slices, to_lists
@@ -22,13 +25,20 @@ from dealerlake.llm.words import mix
 
 # About this many marks are held in memory at a time, on either side of a shuffle.
 CHUNK_MARKS = 1_000_000
+_CHUNKS_PER_TASK = 16
 
+# A chunk is dealt to at most this many buckets, or its parcels would be too small to compress.
+# More buckets are reached in further shuffles, each of which subdivides those of the last.
+MAX_FAN_OUT = 16_384
+
+Batches = Iterator[pa.RecordBatch]
 Marker = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 # From marks and the positions of linked later and earlier ones, to a matrix of owners and values.
 Reporter = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-_PARCELS = "task int, settled boolean, content binary"
+_PARCELS = "bucket int, settled boolean, content binary"
+_ADDRESS = ("bucket", "settled")
 
 
 def report_all(marks: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -52,38 +62,58 @@ def join_equal_keys(
     reported ``owner``, with its distinct ``values`` in ascending order. An owner is a document or a
     part of one, so that its values are bounded by its length.
     """
-    tasks = task_count(rows.sparkSession, expected_marks, CHUNK_MARKS)
+    tasks = task_count(rows.sparkSession, expected_marks, _CHUNKS_PER_TASK * CHUNK_MARKS)
+    levels = _bucket_counts(tasks * max(1, math.ceil(expected_marks / CHUNK_MARKS / tasks)))
     parts = text_slices if "text" in rows.columns else iter
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for marks in _chunks(found for part in parts(batches) for found in mark(part)):
+    def thinned(found: Iterable[np.ndarray], buckets: int) -> Batches:
+        for marks in _chunks(found):
             later, earlier = _links(marks, key_rows)
-            yield _parcels(report(marks, later, earlier), tasks, settled=True)
-            yield _parcels(np.delete(marks, later, axis=1), tasks, settled=False)
-
-    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            yield batch.filter(batch["settled"])
-            held += _contents(batch.filter(pc.invert(batch["settled"])))
-        if held:
-            marks = np.hstack(held)
-            held.clear()
-            yield _parcels(report(marks, *_links(marks, key_rows)), tasks, settled=True)
-
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := [content for batch in batches for content in _contents(batch)]:
-            reports = np.hstack(held)
-            reports = reports[:, np.lexsort(reports[::-1])]
-            owners, values = reports[:, np.append(True, np.diff(reports).any(axis=0))]
-            offsets = run_offsets(owners)
-            yield pa.record_batch(
-                {"owner": owners[offsets[:-1]], "values": to_lists(values, offsets)}
-            )
-
-    sent = rows.mapInArrow(send, _PARCELS).repartitionById(tasks, "task")
-    linked = sent.mapInArrow(link, _PARCELS).repartitionById(tasks, "task")
-    return linked.mapInArrow(gather, "owner long, values array<long>")
+            yield _parcels(report(marks, later, earlier), buckets, settled=True)
+            yield _parcels(np.delete(marks, later, axis=1), buckets, settled=False)
+
+    def send(batches: Batches) -> Batches:
+        return thinned((marks for part in parts(batches) for marks in mark(part)), levels[0])
+
+    def relay(batches: Batches, buckets: int) -> Batches:
+        for settled, contents in _by_bucket(batches):
+            if settled:
+                yield from (_parcels(reports, buckets, settled) for reports in _chunks(contents))
+            else:
+                yield from thinned(contents, buckets)
+
+    def link(batches: Batches) -> Batches:
+        def reports() -> Iterator[np.ndarray]:
+            for settled, contents in _by_bucket(batches):
+                marks = np.hstack(list(contents))
+                yield marks if settled else report(marks, *_links(marks, key_rows))
+
+        return (_parcels(chunk, levels[0], settled=True) for chunk in _chunks(reports()))
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        for coarse, fine in pairwise(levels):
+            lane = F.pmod(F.xxhash64("content"), F.lit(levels[-1] // coarse))
+            spread = parcels.repartition(tasks, "bucket", lane).sortWithinPartitions(*_ADDRESS)
+            parcels = spread.mapInArrow(partial(relay, buckets=fine), _PARCELS)
+        return parcels.repartitionById(tasks, "bucket").sortWithinPartitions(*_ADDRESS)
+
+    linked = delivered(rows.mapInArrow(send, _PARCELS)).mapInArrow(link, _PARCELS)
+    return delivered(linked).mapInArrow(_gather, "owner long, values array<long>")
+
+
+def _bucket_counts(buckets: int) -> list[int]:
+    """The number of buckets after each shuffle. Each divides the next, and the last suffices."""
+    shuffles = max(1, math.ceil(math.log(buckets, MAX_FAN_OUT)))
+    return [math.ceil(buckets ** (1 / shuffles)) ** (done + 1) for done in range(shuffles)]
+
+
+def _gather(batches: Batches) -> Batches:
+    for _, contents in _by_bucket(batches):
+        reports = np.hstack(list(contents))
+        reports = reports[:, np.lexsort(reports[::-1])]
+        owners, values = reports[:, np.append(True, np.diff(reports).any(axis=0))]
+        offsets = run_offsets(owners)
+        yield pa.record_batch({"owner": owners[offsets[:-1]], "values": to_lists(values, offsets)})
 
 
 def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -108,25 +138,32 @@ def _links(marks: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
     return tied[1:][follows], tied[:-1][follows]
 
 
-def _parcels(matrix: np.ndarray, tasks: int, settled: bool) -> pa.RecordBatch:
-    """Address each column of ``matrix`` to the task that its first row hashes to."""
+def _parcels(matrix: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
+    """Address each mark, or each ``settled`` report, to the bucket that its first row hashes to."""
     if settled:
         matrix = matrix[:, np.lexsort(matrix[::-1])]
-    targets = (mix(matrix[0].astype(np.uint64)) % tasks).astype(np.min_scalar_type(tasks))
+    targets = (mix(matrix[0].astype(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     offsets = run_offsets(targets[order])
-    contents = [_packed(matrix[:, part]) for part in np.split(order, offsets)[1:-1]]
+    contents = [_packed(part) for part in np.split(matrix.take(order, 1), offsets, 1)[1:-1]]
     return pa.record_batch(
         {
-            "task": targets[order[offsets[:-1]]].astype(np.int32),
+            "bucket": targets[order[offsets[:-1]]].astype(np.int32),
             "settled": np.full(len(contents), settled),
             "content": pa.array(contents, pa.binary()),
         }
     )
 
 
-def _contents(parcels: pa.RecordBatch) -> list[np.ndarray]:
-    return [_unpacked(content.as_buffer()) for content in parcels["content"]]
+def _by_bucket(batches: Batches) -> Iterator[tuple[bool, Iterator[np.ndarray]]]:
+    """For each run of parcels with one address, whether it is settled, and its contents."""
+    parcels = (
+        parcel
+        for batch in batches
+        for parcel in zip(*(batch[name].to_pylist() for name in _ADDRESS), batch["content"])
+    )
+    for (_, settled), run in groupby(parcels, key=lambda parcel: parcel[:2]):
+        yield settled, (_unpacked(content.as_buffer()) for *_, content in run)
 
 
 def _packed(matrix: np.ndarray) -> bytes:
