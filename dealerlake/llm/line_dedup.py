@@ -167,7 +167,9 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
                 yield np.stack([keys, *place])
 
     def partners(marks: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return np.stack([marks[-1, later], marks[-1, earlier]])
+        """With several gaps, a line can come by the same key twice; it is not its own partner."""
+        line_ids = np.stack([marks[-1, later], marks[-1, earlier]])
+        return line_ids[:, line_ids[0] != line_ids[1]]
 
     @F.arrow_udf("boolean")
     def close(lines: pa.Array, others: pa.Array) -> pa.Array:
