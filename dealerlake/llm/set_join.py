@@ -10,10 +10,10 @@ A table of sets has ``doc_id``, ``size``, and ``tokens``: the members that other
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,8 +93,8 @@ class SetJoin:
         """Deal each block into tiles twice over, which ties a crowd of near copies together."""
         tiles = [F.pmod(F.xxhash64("doc_id", F.lit(seed)), "tiles") for seed in (1, 2)]
         dealt = members.withColumn("left", F.explode(F.array_distinct(F.array(*tiles))))
-        own = F.col("doc_id")
-        return dealt.withColumns({"right": F.col("left"), "side": own, "label": own})
+        tile = F.col("left")
+        return dealt.withColumns({"right": tile, "node": tile, "label": F.col("doc_id")})
 
     def _tile_pairs(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Tile large blocks by label and size, and bring together the tiles that may still link."""
@@ -116,8 +116,7 @@ class SetJoin:
             pairs = self.store(self._surviving_children(pairs, nodes))
 
         ends = pairs.withColumn("node", F.explode(F.array_distinct(F.array("left", "right"))))
-        side = F.when(F.col("left") == F.col("right"), F.col("doc_id")).otherwise(F.col("node"))
-        return self.store(ends.join(members, ["block", "node"]).withColumn("side", side))
+        return self.store(ends.join(members, ["block", "node"]))
 
     def _surviving_children(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         """One step of the dual traversal, with the same bound as in ``signature_tree``."""
@@ -134,13 +133,16 @@ class SetJoin:
         return wanted.where(is_similar(overlap, union, self.threshold)).select(*_GROUP)
 
     def _links_within(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Join each group of one or two tiles in a task. Small groups share a tree."""
+        """Join each ``left`` tile with its ``right`` one in a task. Small groups share a tree.
+
+        A member's ``node`` is its own tile. Members with one ``label`` are not compared.
+        """
         tasks = task_count(sets.sparkSession, total(members, "weight"), self.tile_tokens)
-        rows = members.select(*_GROUP, "doc_id", "side", "label").join(sets, "doc_id")
+        rows = members.select(*_GROUP, "node", "doc_id", "label").join(sets, "doc_id")
         pooled = rows.withColumn("pool", F.pmod(F.xxhash64(*_GROUP), F.lit(4 * tasks)))
-        join = partial(_join_pool, threshold=self.threshold, spanning=self.spanning)
+        settings = (self.threshold, self.spanning)
         links = pooled.groupBy("pool").applyInArrow(
-            lambda pool: join(pool), "doc_id long, other_id long, overlap long"
+            lambda pool: _join_pool(pool, *settings), "doc_id long, other_id long, overlap long"
         )
         return self.store(links)
 
@@ -185,11 +187,14 @@ def _common_bits(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _join_pool(pool: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    pool = pool.sort_by([(name, "ascending") for name in (*_GROUP, "size", "doc_id")])
+    pool = pool.append_column("listed", pc.list_value_length(pool["tokens"]))
+    order = (*_GROUP, "node", "size", "listed", "doc_id")
+    pool = pool.sort_by([(name, "ascending") for name in order])
     keys = np.stack([pool[name] for name in _GROUP])
     groups = np.cumsum(np.append(False, np.diff(keys).any(axis=0)))
     tree = SignatureTree(*from_lists(pool["tokens"]), np.asarray(pool["size"]))
-    found = tree.links(threshold, groups, *np.stack([pool["side"], pool["label"]]), spanning)
+    sides = np.where(pc.equal(pool["left"], pool["right"]), pool["doc_id"], pool["node"])
+    found = tree.links(threshold, groups, sides, np.asarray(pool["label"]), spanning)
     *ends, overlaps = np.fromiter(found, np.dtype((np.int64, 3))).T
     smaller, greater = np.sort(np.asarray(pool["doc_id"])[np.stack(ends)], axis=0)
     return pa.table({"doc_id": smaller, "other_id": greater, "overlap": overlaps})
