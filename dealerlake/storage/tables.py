@@ -246,6 +246,6 @@ class PeriodTable:
         like.drop(self.period_column).limit(0).write.mode("overwrite").parquet(folder)
 
     def _keep_readable(self, like: DataFrame) -> None:
-        """Leave the schema behind when a table's first write has no rows."""
-        if not self.exists():
+        """Leave the schema behind when a write leaves the table without any file."""
+        if not any(self._at(folder).first_data_file() for folder in self._folders().values()):
             self._write_no_rows(like, f"{self.path}/{self.period_column}={_NO_PERIOD}")
