@@ -140,11 +140,12 @@ def test_merging_one_customer_rewrites_one_file_and_merging_again_none(spark, sa
     assert customers.read().where("last_periodo = '2026-01'").count() == 1
 
 
-def test_a_stopped_run_of_the_offices_appends_nothing_twice(spark, tmp_path):
+@pytest.mark.parametrize("step", [(offices, "validate"), (Location, "move_to")])
+def test_a_stopped_run_of_the_offices_appends_nothing_twice(spark, tmp_path, step):
     content = b"TELF_CLIENTE\tFECHA\tHORA\n1\n"
     rows = [(n, f"raw/o{n}/2025/03/o{n}.tsv", day(1), content) for n in range(3)]
     files, lake = frame(spark, SCHEMAS["landing_files"], rows), Lake(spark, str(tmp_path))
-    with stop_at(offices, "validate"):
+    with stop_at(*step):
         offices.run_offices(files.where("file_id < 2"), lake, with_star=False)
     offices.run_offices(files, lake, with_star=False)
     for table in ("historico", "bad_lines"):
