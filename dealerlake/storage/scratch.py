@@ -7,9 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealerlake.session import session_settings
 from dealerlake.storage.files import application_folder, staging_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -56,17 +58,11 @@ def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Temporary tables for a job whose steps are each as large as its input.
 
-    Spark frees shuffle files only when the application's JVM collects its garbage, so that is asked
-    for after each stored step.
+    Within the block, each step's shuffle files are freed as soon as it ends. Spark would otherwise
+    keep them until the application's JVM happens to collect its garbage.
     """
-
-    def store_and_free(rows: DataFrame) -> DataFrame:
-        stored = store(rows)
-        spark._jvm.System.gc()
-        return stored
-
-    with temporary_tables(spark, purpose) as store:
-        yield store_and_free
+    with session_settings(spark, _FREE_SHUFFLES), temporary_tables(spark, purpose) as store:
+        yield store
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
