@@ -4,40 +4,74 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from dealerlake.llm.ragged import from_binaries
+from dealerlake.llm.words import span_hashes
 
 # Words and ids take up to this much memory, after which the less used half is forgotten.
 CACHE_BYTES = 32 << 20
 
-# Text is encoded in slices of this size. Smaller ones would rebuild the lookup table too often.
+# Text is encoded in slices of this size. The larger a slice, the fewer of its words are distinct.
 ENCODING_SLICE_BYTES = 4 << 20
 
 
 class WordCache:
-    """Words are compared by all their bytes, so the cache never changes a result."""
+    """A hash only suggests an entry. All bytes are compared, so no result ever changes."""
 
     def __init__(self, capacity: int = CACHE_BYTES):
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, dtype=np.int64)
+        self._sorted_hashes = np.zeros(0, dtype=np.uint64)
+        self._entry_by_hash = np.zeros(0, dtype=np.int64)
 
     def lookup(
         self, words: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.ListArray]
     ) -> pa.ListArray:
         """The ids of each word. ``encode`` gets the distinct words that are not known yet."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        places = np.asarray(coded.indices)[known:]
-        if len(coded.dictionary) > known:
-            self._ids = pa.concat_arrays([self._ids, encode(coded.dictionary[known:])])
-            self._words = coded.dictionary
-        found = self._ids.take(places)
-
-        uses = np.bincount(places, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
+        coded = words.dictionary_encode()
+        distinct, hashes = coded.dictionary, _hashes(coded.dictionary)
+        entries = self._find(distinct, hashes)
+        if len(new := np.flatnonzero(entries < 0)):
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._add(distinct.take(new), encode(distinct.take(new)), hashes[new])
+        found = self._ids.take(entries).take(coded.indices)
+        self._uses[entries] += np.bincount(coded.indices)
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._capacity:
-            kept = np.argsort(-self._uses, kind="stable")[: len(self._words) // 2]
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-            self._uses = self._uses[kept]
+            self._forget_half()
         return found
+
+    def _find(self, words: pa.BinaryArray, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each word, or -1."""
+        entries = np.full(len(words), -1)
+        if len(self._words):
+            order = np.argsort(hashes)
+            places = np.searchsorted(self._sorted_hashes, hashes[order])
+            entries[order] = self._entry_by_hash.take(places, mode="clip")
+            entries[np.asarray(pc.not_equal(self._words.take(entries), words))] = -1
+        return entries
+
+    def _add(self, words: pa.BinaryArray, ids: pa.ListArray, hashes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[order])
+        self._entry_by_hash = np.insert(self._entry_by_hash, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._uses = np.pad(self._uses, (0, len(words)))
+
+    def _forget_half(self) -> None:
+        kept = np.zeros(len(self._words), dtype=bool)
+        kept[np.argsort(-self._uses, kind="stable")[: len(kept) // 2]] = True
+        indexed = kept[self._entry_by_hash]
+        self._sorted_hashes = self._sorted_hashes[indexed]
+        self._entry_by_hash = (np.cumsum(kept) - 1)[self._entry_by_hash[indexed]]
+        self._words, self._ids = self._words.filter(kept), self._ids.filter(kept)
+        self._uses = self._uses[kept]
+
+
+def _hashes(words: pa.BinaryArray) -> np.ndarray:
+    data, offsets = from_binaries(words)
+    return span_hashes(data, offsets[:-1], offsets[1:])

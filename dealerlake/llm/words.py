@@ -25,6 +25,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes as sums of scrambled eight-byte chunks, each tagged by its place."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    chunk_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    chunks = (ends - starts + 7) // 8
+    places = np.repeat(starts, chunks) + 8 * ranges(0, chunks)
+    left = np.repeat(ends, chunks) - places
+    tagged = (chunk_at[places] & _LOW_BYTES[np.minimum(left, 8)]) + left.view("u8") * GOLDEN
+    return np.diff(offsets_of(mix(tagged).view(np.int64))[offsets_of(chunks)]).view(np.uint64)
+
+
 class Words(NamedTuple):
     """Words as spans of ``data``. Text ``i`` has words ``offsets[i]`` up to ``offsets[i + 1]``."""
 
@@ -39,15 +50,7 @@ class Words(NamedTuple):
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """Hash each word by summing its scrambled eight-byte chunks, each tagged with its place."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        chunk_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        chunks = (self.ends - self.starts + 7) // 8
-        places = np.repeat(self.starts, chunks) + 8 * ranges(0, chunks)
-        left = np.repeat(self.ends, chunks) - places
-        tagged = (chunk_at[places] & _LOW_BYTES[np.minimum(left, 8)]) + left.view("u8") * GOLDEN
-        running = np.cumsum(mix(tagged))[offsets_of(chunks)[1:] - 1]
-        return np.diff(running, prepend=np.uint64(0))
+        return span_hashes(self.data, self.starts, self.ends)
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text, and the position in it, of every run of ``length`` words."""
