@@ -155,9 +155,11 @@ def test_token_files_give_back_what_was_written(spark, tmp_path, encoder, librar
     ranks = rows_of(spark.read.parquet(str(path / "ranks")))
     assert ranks == sorted(ranks, key=lambda row: (-row[2], row[1]))
 
-    # One byte is changed on purpose.
+    # One bit is changed on purpose.
     file = min((path / "data").iterdir())
-    file.write_bytes(file.read_bytes()[:20] + b"?" + file.read_bytes()[21:])
+    content = bytearray(file.read_bytes())
+    content[20] ^= 1
+    file.write_bytes(content)
     with pytest.raises(Exception, match="damaged"):
         read_token_files(spark, str(path)).collect()
 
