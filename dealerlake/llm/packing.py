@@ -1,8 +1,8 @@
 """Pack documents into training sequences, by online best fit in bounded space.
 
 Each task keeps a fixed number of windows open. A piece goes into the window that it fills best;
-when it fits none, the fullest window is emitted to make room for a new one. Only the windows that
-are still open at the end of a task are shuffled, and merged with those of other tasks.
+when it fits none, the fullest window is emitted to make room for a new one. The windows that are
+still open at the end are merged, first within the task and then, one from each, across tasks.
 """
 
 from bisect import bisect_left, insort
@@ -24,7 +24,7 @@ from dealerlake.llm.word_cache import ENCODING_SLICE_BYTES
 from dealerlake.storage.scratch import materialize
 
 # The leftovers of this many tasks are merged together, which leaves one unfilled window for them.
-_TASKS_PER_MERGE = 256
+_TASKS_PER_MERGE = 4096
 
 # Spark's increasing ids hold the number of the task above this many bits.
 _ROW_BITS = 33
@@ -104,7 +104,7 @@ class Packer:
 
 def merge_leftovers(windows: Iterable[Window], max_padding: int) -> list[Window]:
     """Pour the emptiest window into the others, until at most one has too much room."""
-    pending, merged = sorted(windows, key=attrgetter("room", "sequence_id")), []
+    pending, merged = sorted(windows, key=_room), []
     while len(pending) > 1:
         if pending[0].room <= max_padding:
             merged.append(pending.pop(0))
@@ -155,10 +155,12 @@ def pack_documents(
             for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 closed += packer.place(Piece(doc_id, len(own), 0, own))
             yield _window_rows(closed, leftover=False)
-        yield _window_rows(packer.open, leftover=True)
+        merged = merge_leftovers(packer.open, max_padding)
+        yield _window_rows(merged[:-1], leftover=False)
+        yield _window_rows(merged[-1:], leftover=True)
 
     def merge(leftovers: pa.Table) -> pa.Table:
-        windows = [_window_of(row, length) for row in leftovers.to_pylist()]
+        windows = [_window_of(row, length) for row in leftovers.sort_by("sequence_id").to_pylist()]
         return pa.table(_window_rows(merge_leftovers(windows, max_padding), leftover=False))
 
     schema = from_arrow_schema(_WINDOWS)
