@@ -9,6 +9,7 @@ rows without ``doc_id`` are gone, and of rows that share one, only that with the
 left. A null text counts as empty, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from dealerlake.llm.packing import pack_documents
 from dealerlake.llm.quality import score_quality
 from dealerlake.llm.queries import quality_model, read_documents, word_encoder
 from dealerlake.llm.substring_dedup import remove_repeated_passages
+from dealerlake.session import build_session
 from dealerlake.storage.scratch import materialize
 
 
@@ -72,6 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output, compression="zstd")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put each whole row aside, where an operator's results cannot replace any of its columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -88,3 +98,7 @@ def _shortened(docs: DataFrame, shorten: Callable[[DataFrame], DataFrame]) -> Da
         return F.col("text") if name == "text" else given
 
     return rows.select(*(column(name).alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
