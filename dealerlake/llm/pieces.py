@@ -27,7 +27,7 @@ from dealerlake.llm.ragged import (
     to_binaries,
     to_lists,
 )
-from dealerlake.llm.word_cache import ENCODING_SLICE_BYTES, WordCache
+from dealerlake.llm.word_cache import WordCache
 
 # Field numbers and enumerated values of the SentencePiece model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -128,28 +128,31 @@ class PieceModel:
         return to_lists(np.column_stack([ids, lengths]).ravel(), 2 * offsets)
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel, add_end: bool = True) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: PieceModel, add_end: bool = True, decode: bool = False
+) -> DataFrame:
     """Encode every whole text to the ids that the library gives, without sampling or a shuffle.
 
     One row per input row: ``doc_id``, ``ids``, ``begins`` and ``ends``, where piece ``i`` stands
     for the bytes from ``begins[i]`` up to ``ends[i]`` of the text in UTF-8. A character that
     becomes several pieces belongs to the last of them. The end id has an empty span at the text's
-    end.
+    end. ``decode`` adds what ``decode_pieces`` would, without a second Python worker per task.
 
     A null text is empty, and has no pieces but the end id. Null and repeated ids are passed on as
     they are. Other columns are ignored. An empty table gives an empty one.
     """
     shared = share(documents.sparkSession, model)
-    slice_bytes = SLICE_BYTES if model.normalizer.rules else ENCODING_SLICE_BYTES
+    schema = "doc_id long, ids array<int>, begins array<int>, ends array<int>"
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, slice_bytes):
+        for batch in text_slices(batches):
             pieces = shared.value.encode(batch["text"], add_end)
+            if decode:
+                pieces["decoded"] = shared.value.decode(pieces["ids"])
             yield pa.record_batch({"doc_id": batch["doc_id"], **pieces})
 
-    return documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(
-        encode, "doc_id long, ids array<int>, begins array<int>, ends array<int>"
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
+    return texts.mapInArrow(encode, f"{schema}, decoded string" if decode else schema)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -17,7 +17,7 @@ from dealerlake.llm.jaccard import near_duplicate_groups
 from dealerlake.llm.line_dedup import remove_repeated_lines
 from dealerlake.llm.neighbours import build_index, nearest_neighbours
 from dealerlake.llm.packing import pack_documents
-from dealerlake.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from dealerlake.llm.pieces import PieceModel, encode_pieces
 from dealerlake.llm.quality import QualityModel, fit_quality_model, score_quality
 from dealerlake.llm.ragged import from_binaries, offsets_of, to_binaries
 from dealerlake.llm.sharding import assign_shards, read_manifest, read_shards, write_shards
@@ -76,8 +76,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text into SentencePiece ids, and decode them again."""
     model = PieceModel(tokenizer_file(PIECE_VOCABULARY))
-    encoded = encode_pieces(_texts(spark, data_dir), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(_texts(spark, data_dir), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
