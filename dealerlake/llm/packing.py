@@ -19,8 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealerlake.llm.corpus import share, valid_text
 from dealerlake.llm.ragged import text_slices
-from dealerlake.llm.tokenizing import ID_TYPE, TextEncoder
-from dealerlake.llm.word_cache import ENCODING_SLICE_BYTES
+from dealerlake.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, TextEncoder
 from dealerlake.storage.scratch import materialize
 
 # The leftovers of this many tasks are merged together, which leaves one unfilled window for them.

@@ -34,8 +34,7 @@ from dealerlake.llm.ragged import (
     text_slices,
     to_binaries,
 )
-from dealerlake.llm.tokenizing import ID_TYPE, TextEncoder
-from dealerlake.llm.word_cache import ENCODING_SLICE_BYTES
+from dealerlake.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, TextEncoder
 from dealerlake.operators.groups import with_running_sums
 from dealerlake.storage.files import Location
 from dealerlake.storage.scratch import workspace

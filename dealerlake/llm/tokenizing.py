@@ -17,6 +17,9 @@ from dealerlake.llm.word_cache import WordCache
 # Binary columns of token ids hold little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
+# Text is encoded in slices of this size. The larger a slice, the fewer of its words are distinct.
+ENCODING_SLICE_BYTES = 2 << 20
+
 # The text handling of lower-case BPE vocabularies with word ends. No step of it looks across
 # white space, or across the end of a run of letters.
 _WORD_END = "</w>"
@@ -63,6 +66,9 @@ class TextEncoder:
         texts = texts.cast(pa.string()).fill_null("")
         ids, offsets = self._by_word(texts) if self._wordwise else from_lists(self._whole(texts))
         closed = np.insert(ids, offsets[1:], self._end_id).astype(ID_TYPE)
+
+        # Arrow's allocator would keep the buffers that the growing cache has left behind.
+        pa.default_memory_pool().release_unused()
         return closed, offsets + np.arange(len(offsets))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,9 +12,6 @@ from dealerlake.llm.words import span_hashes
 # Words and ids take up to this much memory, after which the less used half is forgotten.
 CACHE_BYTES = 32 << 20
 
-# Text is encoded in slices of this size. The larger a slice, the fewer of its words are distinct.
-ENCODING_SLICE_BYTES = 4 << 20
-
 
 class WordCache:
     """A hash only suggests an entry. All bytes are compared, so no result ever changes."""
