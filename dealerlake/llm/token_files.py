@@ -45,6 +45,9 @@ FILE_TEXT_BYTES = 256 << 20
 # A block ends with the document that takes it to this many tokens.
 BLOCK_TOKENS = 1 << 18
 
+# The schemes of Hadoop's connectors that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _MARK = b"TOK1"
 _HEADER_BYTES = 8
 _BLOCKS = (
@@ -75,7 +78,7 @@ def write_token_files(
 
         folder = Location(spark, f"{path}/data")
         folder.make_folder()
-        blocks = store(_write_blocks(tokens, folder.uri(), rank_of, block_tokens))
+        blocks = store(_write_blocks(tokens, arrow_uri(folder.uri()), rank_of, block_tokens))
         counted = with_running_sums(blocks, [], ["file", "position"], end="n_tokens")
         start = (F.col("end") - F.col("n_tokens")).alias("start")
         counted.select(*blocks.columns, start).write.parquet(f"{path}/blocks")
@@ -89,7 +92,7 @@ def read_token_files(
     One row per document: ``doc_id``, ``start`` (the tokens of all documents before it),
     ``n_tokens``, and ``ids`` as little-endian 32-bit integers. A damaged block fails the read.
     """
-    folder = Location(spark, f"{path}/data").uri()
+    folder = arrow_uri(Location(spark, f"{path}/data").uri())
     ranks = spark.read.parquet(f"{path}/ranks").toArrow().sort_by("rank")
     id_of = np.asarray(ranks["id"]).astype(ID_TYPE)
 
@@ -118,6 +121,12 @@ def read_token_files(
     return rows.where(F.col("doc_id").between(low, high))
 
 
+def arrow_uri(uri: str) -> str:
+    """The address under which Arrow finds what Spark finds at ``uri``."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def encode_block(doc_ids: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> bytes:
     index = [np.array([len(doc_ids)], "<u4"), doc_ids.astype("<i8"), np.diff(offsets).astype("<u4")]
     body = b"".join([*index, *varbyte.encode(ranks)])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from dealerlake.llm import queries, varbyte
 from dealerlake.llm.packing import Packer, Piece, pack_documents
-from dealerlake.llm.token_files import read_token_files, write_token_files
+from dealerlake.llm.token_files import arrow_uri, read_token_files, write_token_files
 from dealerlake.llm.tokenizing import TextEncoder, tokenizer_file
 from dealerlake.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts
@@ -164,6 +164,12 @@ def test_token_files_give_back_what_was_written(spark, tmp_path, encoder, librar
         read_token_files(spark, str(path)).collect()
 
 
+def test_arrow_gets_addresses_under_its_own_schemes():
+    # The bucket and the host are made up.
+    assert arrow_uri("s3a://bucket/s3a:/tokens") == "s3://bucket/s3a:/tokens"
+    assert arrow_uri("hdfs://host:8020/tokens") == "hdfs://host:8020/tokens"
+
+
 def test_the_sample_reads_back_in_order(spark, sample_dir, sample_ids):
     wanted, start = {}, 0
     for doc_id, ids in sorted(sample_ids.items()):
