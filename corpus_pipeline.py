@@ -11,6 +11,7 @@ left. A null text counts as empty, and an empty table stays empty.
 
 from argparse import ArgumentParser
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from dealerlake.llm.line_dedup import remove_repeated_lines
 from dealerlake.llm.packing import pack_documents
 from dealerlake.llm.quality import score_quality
 from dealerlake.llm.queries import quality_model, read_documents, word_encoder
+from dealerlake.llm.resuming import files_digest, stored_once
 from dealerlake.llm.substring_dedup import remove_repeated_passages
 from dealerlake.session import build_session
-from dealerlake.storage.scratch import materialize
+from dealerlake.sources.inputs import input_path
+from dealerlake.storage.scratch import materialize, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,18 +71,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, storing each result as Parquet."""
-    docs = read_documents(spark, sf_dir)
+    return run_stages(spark, sf_dir)["packing"]
+
+
+def run_stages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """The stored result of every stage, by its name.
+
+    In a ``work_dir`` the results outlive the application, and a later run on the same files skips
+    the stages that are finished. If a file of documents or labels changed, it starts afresh; after
+    a change to the stages themselves, name another folder.
+    """
+    inputs = [input_path(data_dir, table) for table in ("documents", "labels")]
+    folder = f"{work_dir or scratch_folder(spark, 'stages')}/{files_digest(spark, inputs)}"
+    docs, results = read_documents(spark, data_dir), {}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, data_dir))
+        results[name] = docs
+    return results
 
 
 def main() -> None:
     parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from it")
     args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output, compression="zstd")
+    results = run_stages(build_session(), args.data_dir, args.work_dir)
+    results["packing"].write.parquet(args.output, compression="zstd")
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
