@@ -93,3 +93,30 @@ def test_odd_texts_pass_through_all_stages(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
     packed = {row.doc_id for row in sequences.select(F.inline("pieces")).collect()}
     assert packed == {n for n, text in rows if text not in ("ONE", " One\ttwo ")}
+
+
+def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path / "corpus", [(n, "text") for n in range(4)], [])
+    started = []
+
+    def stage(name: str, keep: str) -> tuple:
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(keep)
+
+        return name, apply
+
+    def kept_ids(second_keeps: str) -> list[int]:
+        stages = [stage("first", "doc_id > 0"), stage("second", second_keeps)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        results = corpus_pipeline.run_stages(spark, folder, str(tmp_path / "work"))
+        return sorted(by_id(results["second"], "text"))
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        kept_ids("assert_true(doc_id < 3, 'stopped on purpose') IS NULL")
+    assert (kept_ids("doc_id > 1"), started) == ([2, 3], ["second"])
+    assert (kept_ids("doc_id > 1"), started) == ([2, 3], [])
+
+    documents(spark, [(9, "late")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert (kept_ids("doc_id > 1"), started) == ([2, 3, 9], ["first", "second"])
