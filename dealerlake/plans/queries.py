@@ -96,8 +96,7 @@ def claims_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lake_with_star(curated: DataFrame) -> Lake:
     """A scratch lake that holds ``curated`` and the star built from its stored copy."""
     lake = scratch_lake(curated.sparkSession)
-    lake.table(CURATED).replace(curated)
-    jobs.build_gold(lake.spark, lake.silver, lake.gold, periods=None)
+    jobs.store_with_star(curated, lake)
     return lake
 
 

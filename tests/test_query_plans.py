@@ -103,13 +103,14 @@ def test_the_duplicate_check_hashes_rows_once(spark, sample_dir):
     assert (plan.toString().count("sha2("), plan.toString().count("FileScan")) == (1, 2)
 
 
-def test_many_tasks_and_periods_give_a_file_per_period(spark, sample_dir):
+@pytest.mark.parametrize("job", [plans.silver_curate, plans.gold_star_build])
+def test_many_tasks_and_periods_give_a_file_per_period(spark, sample_dir, job):
     settings = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, settings):
-        assert len(plans.silver_curate(spark, sample_dir).inputFiles()) == 12
+        assert len(job(spark, sample_dir).inputFiles()) == 12
 
 
 def test_a_large_period_is_still_written_by_many_tasks(as_if_large, sample_dir):
