@@ -121,10 +121,13 @@ def recall(index: PermutationIndex, queries: DataFrame, found: DataFrame, count:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """Single precision is kept until a task computes with it, so that less is shuffled."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    precision = "array<float>" if is_single else "array<double>"
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     directed = F.exists("embedding", lambda value: value != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & finite & directed)
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(precision))
     return keep_first(rows, ["vec_id"], ["embedding"])
 
 
@@ -156,9 +159,9 @@ def _parts(
         return pa.table({"part": part["part"][:1], **single})
 
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    vector = rows.schema["embedding"].dataType.simpleString()
     return dealt.groupBy("part").applyInArrow(
-        gather,
-        "part int, vec_id array<long>, embedding array<array<double>>, lists array<array<int>>",
+        gather, f"part int, vec_id array<long>, embedding array<{vector}>, lists array<array<int>>"
     )
 
 
