@@ -38,7 +38,7 @@ QUERY_BLOCK_ROWS = 4096
 # Pivots are chosen from a sample this many times as large as their number.
 _SAMPLE_FACTOR = 2
 
-_VISITS_PER_TASK = 16
+_BAND_PARTS = 4
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -91,22 +91,12 @@ def nearest_neighbours(
     def permutations(found: np.ndarray) -> pa.ListArray:
         return pa.array(list(found), pa.list_(pa.int32()))
 
-    def visits(parts: DataFrame, own: str, other: str, others: int) -> DataFrame:
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        content = F.struct("*").alias(f"{own}_rows")
-        return parts.select(F.col("part").alias(own), every_other, content)
-
     queries = materialize(_usable(queries), "queries")
     block_count = max(1, math.ceil(queries.count() / block_rows))
     blocks = _parts(queries, block_count, index.pivots, index.depth, permutations)
-    tasks = task_count(queries.sparkSession, index.shard_count * block_count, _VISITS_PER_TASK)
-    sides = (
-        visits(index.shards, "shard", "block", block_count),
-        visits(blocks.where(F.lit(index.depth > 0)), "block", "shard", index.shard_count),
-    )
-    shards, blocks = (side.repartition(tasks, "shard", "block") for side in sides)
+    visits = _visits(index, blocks.where(F.lit(index.depth > 0)), block_count)
     search = partial(_search, count=count, rerank=rerank and max(rerank, count))
-    found = shards.join(blocks.hint("merge"), ["shard", "block"]).mapInArrow(search, _FOUND)
+    found = visits.mapInArrow(search, _FOUND)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -165,6 +155,26 @@ def _parts(
     )
 
 
+def _visits(index: PermutationIndex, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Bring each block of queries to each shard, as ``block_rows`` and ``shard_rows``.
+
+    They travel in bands of up to four, so the sixteen visits of a task ship eight parts, not 32.
+    """
+    visit_count = index.shard_count * block_count
+    tasks = task_count(blocks.sparkSession, visit_count, _BAND_PARTS**2)
+    band = max(1, round(math.sqrt(visit_count / tasks)))
+
+    def sent(parts: DataFrame, own: str, other: str, others: int) -> DataFrame:
+        own_band = F.floor(F.col("part") / band).cast("int").alias(own)
+        other_bands = F.explode(F.sequence(F.lit(0), F.lit((others - 1) // band))).alias(other)
+        copies = parts.select(own_band, other_bands, F.struct("*").alias(f"{own}_rows"))
+        return copies.repartition(tasks, "shard", "block")
+
+    shards = sent(index.shards, "shard", "block", block_count)
+    blocks = sent(blocks, "block", "shard", index.shard_count)
+    return shards.join(blocks.hint("merge"), ["shard", "block"])
+
+
 def _search(
     batches: Iterable[pa.RecordBatch], count: int, rerank: int | None
 ) -> Iterator[pa.RecordBatch]:

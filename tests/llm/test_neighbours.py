@@ -53,6 +53,16 @@ def test_recall_over_full_shards_with_a_third_of_copies(spark):
     assert [row[2] for row in rows_of(found)[:5]] == [3, 6, 9, 12, 15]
 
 
+def test_bands_of_many_shards_and_blocks_meet_once_and_score_in_double_precision(spark):
+    vectors = np.random.default_rng(1).normal(size=(1150, 8)).astype(np.float32)
+    table = frame(spark, "vec_id long, embedding array<float>", list(enumerate(vectors.tolist())))
+    index = build_index(table, pivot_count=32, depth=8, shard_rows=55)
+    found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), rerank=None, block_rows=1)
+    assert index.shard_count == 21
+    assert dict(index.shards.dtypes)["embedding"] == "array<array<float>>"
+    assert share_found(rows_of(found), brute_force(vectors.astype(np.float64))) == 1
+
+
 def test_odd_vectors_ties_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(0, [2.0, 0.0]), (2, [1e300, 0.0]), (1, [3.0]), (1, [3.0]), (3, [-3.0, 0.0, 4.0])]
