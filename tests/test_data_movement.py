@@ -64,3 +64,8 @@ def test_sources_are_curated_and_stacked_in_place(spark, awkward_dir, writes):
     plans.multi_source_run(spark, awkward_dir)
     assert [write.shuffled for write in writes if write.table == "consolidated"] == [set()]
     assert_only_keys_move(writes)
+
+
+def test_the_gate_builds_and_publishes_loads_in_place(spark, awkward_dir, writes):
+    plans.delivery_gate(spark, awkward_dir)
+    assert_only_keys_move(writes)
