@@ -1,6 +1,8 @@
-"""Spark sessions for the jobs, and two ways of borrowing one."""
+"""Spark sessions for the jobs, and ways of borrowing one."""
 
 import os
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +28,14 @@ _SHORT_RUN_OPTIONS = (
     "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
 )
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task writes to up to this many folders at once. If it meets more, Spark sorts its other rows.
+OPEN_FILES = 16
+
+_unsorted_writers: Counter[SparkSession] = Counter()
+_unsorted_writers_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session wherever ``spark-submit`` or Spark's defaults put it."""
@@ -64,6 +74,29 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep a file open per folder, unless the session sets its own number.
+
+    Spark would otherwise sort each task's rows by folder first, and spill those of a large task.
+    A write must not lose the setting halfway, so it holds until the last thread leaves its block.
+    """
+    with _unsorted_writers_lock:
+        is_ours = spark in _unsorted_writers or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+            _unsorted_writers[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _unsorted_writers_lock:
+                _unsorted_writers[spark] -= 1
+                if not _unsorted_writers[spark]:
+                    del _unsorted_writers[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent Spark actions together, so that small ones do not idle the cluster.
 

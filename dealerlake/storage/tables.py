@@ -5,11 +5,12 @@ from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealerlake.columns import PERIOD, quoted
+from dealerlake.session import unsorted_writes
 from dealerlake.storage.files import Location, one_file_per_write, staging_folder
 from dealerlake.storage.swaps import SwapLog
 
@@ -106,7 +107,7 @@ class PeriodTable:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._writer(rows).mode("append").save(self.path)
+        self._write(rows, self.path, "append")
         self._keep_readable(rows)
 
     def append_whole(self, rows: DataFrame, label: str | None = None) -> None:
@@ -122,7 +123,7 @@ class PeriodTable:
         """
         if self._at(f"{self.path}/_temporary").exists():
             nothing = no_rows(self.spark, f"nothing int, {self.period_column} string")
-            self._writer(nothing).mode("append").save(self.path)
+            self._write(nothing, self.path, "append")
 
     def replace(self, rows: DataFrame, periods: Periods = None) -> None:
         """Make ``rows`` the whole content of ``periods``, and leave the other periods alone."""
@@ -185,7 +186,7 @@ class PeriodTable:
         label: str | None = None,
     ) -> None:
         with staging_folder(self.spark, self._swaps.path) as folder:
-            self._writer(rows).mode("append").save(folder)
+            self._write(rows, folder, "append")
             if verify:
                 verify(dataclasses.replace(self, path=folder, schema=rows.schema).read())
             self._swaps.commit(folder, old_files, label)
@@ -199,8 +200,7 @@ class PeriodTable:
         """
         folders = [self._at(folder) for folder in self._folders(periods).values()]
         first_files = [folder.first_data_file() for folder in folders]
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        self._write(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
         for folder, first_file in zip(folders, first_files):
             if folder.first_data_file() == first_file:
                 self._write_no_rows(rows, folder.path)
@@ -237,10 +237,10 @@ class PeriodTable:
                 return files.schema.add(self.period_column, "string")
         raise FileNotFoundError(f"there is no table at {self.path}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
         codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
-        writer = rows.write.format("parquet").option("compression", codec)
-        return writer.partitionBy(self.period_column)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.save(path, "parquet", mode, self.period_column, compression=codec, **options)
 
     def _write_no_rows(self, like: DataFrame, folder: str) -> None:
         like.drop(self.period_column).limit(0).write.mode("overwrite").parquet(folder)

@@ -1,6 +1,7 @@
 """What the layer jobs shuffle, sort and write, on which their use of disk depends."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dealerlake.plans import queries as plans
 from dealerlake.plans.lake import ALL_TABLES
+from dealerlake.session import OPEN_FILES, session_settings, unsorted_writes
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -69,3 +71,21 @@ def test_sources_are_curated_and_stacked_in_place(spark, awkward_dir, writes):
 def test_the_gate_builds_and_publishes_loads_in_place(spark, awkward_dir, writes):
     plans.delivery_gate(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_resent_periods_are_neither_shuffled_nor_sorted_whole(spark, awkward_dir, writes):
+    plans.rerun_resent_periods(spark, awkward_dir)
+    assert_only_keys_move(writes)
+    assert {write.open_files for write in writes if write.table in ALL_TABLES} == {str(OPEN_FILES)}
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_overlapping_writes_keep_their_open_files_and_a_session_its_own_number(spark):
+    with ExitStack() as first:
+        first.enter_context(unsorted_writes(spark))
+        with unsorted_writes(spark):
+            first.close()
+            assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES)
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    with session_settings(spark, {OPEN_FILES_SETTING: "0"}), unsorted_writes(spark):
+        assert spark.conf.get(OPEN_FILES_SETTING) == "0"
