@@ -89,3 +89,8 @@ def test_overlapping_writes_keep_their_open_files_and_a_session_its_own_number(s
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
     with session_settings(spark, {OPEN_FILES_SETTING: "0"}), unsorted_writes(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_a_backfill_shuffles_no_whole_rows(spark, awkward_dir, writes):
+    plans.backfill_periods(spark, awkward_dir)
+    assert_only_keys_move(writes)
