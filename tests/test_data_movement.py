@@ -94,3 +94,8 @@ def test_overlapping_writes_keep_their_open_files_and_a_session_its_own_number(s
 def test_a_backfill_shuffles_no_whole_rows(spark, awkward_dir, writes):
     plans.backfill_periods(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_a_restart_shuffles_no_whole_rows(spark, awkward_dir, writes):
+    plans.resume_after_stop(spark, awkward_dir)
+    assert_only_keys_move(writes)
