@@ -17,6 +17,11 @@ def snapshot(spark: SparkSession, data_dir: str, period: str | None = None) -> D
     return bronze.annotate(read_deliveries(spark, data_dir).of_period(period).newest().rows())
 
 
+def placed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot of all periods with its rows' places, for jobs that keep all its columns."""
+    return bronze.annotate(read_deliveries(spark, data_dir).newest().with_places().rows())
+
+
 def curated(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """Silver rows of the monthly report."""
     return silver.curate(snapshot(spark, data_dir, period))

@@ -55,7 +55,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lake_with_bronze(spark: SparkSession, data_dir: str, name: str) -> Lake:
     """A scratch lake with one Bronze table, in which each period's newest load is in force."""
     lake, in_force = scratch_lake(spark), read_deliveries(spark, data_dir).in_force()
-    jobs.put_in_force(views.history(spark, data_dir), in_force, lake.bronze, [name])
+    view = views.placed_snapshot if name == CURRENT else views.history
+    jobs.put_in_force(view(spark, data_dir), in_force, lake.bronze, [name])
     return lake
 
 
@@ -93,16 +94,20 @@ def claims_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*_REQUEST, *details, *silver.QUALITY_COLUMNS, RECORD_HASH, INGESTED_AT)
 
 
-def _lake_with_star(curated: DataFrame) -> Lake:
+def _lake_with_star(curated: DataFrame, gather: bool = True) -> Lake:
     """A scratch lake that holds ``curated`` and the star built from its stored copy."""
     lake = scratch_lake(curated.sparkSession)
-    jobs.store_with_star(curated, lake)
+    jobs.store_with_star(curated, lake, gather=gather)
     return lake
 
 
+def _lake_with_report_star(spark: SparkSession, data_dir: str) -> Lake:
+    return _lake_with_star(silver.curate(views.placed_snapshot(spark, data_dir)), gather=False)
+
+
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star of the monthly report, and return its facts."""
-    return _lake_with_star(views.curated(spark, data_dir)).read(gold.FACTS)
+    return _lake_with_report_star(spark, data_dir).read(gold.FACTS)
 
 
 def claims_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +194,7 @@ def resume_after_stop(
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver and the star in a database of their own, and read its flat view."""
     database = f"dealerlake_{uuid.uuid4().hex}"
-    warehouse.publish(_lake_with_star(views.curated(spark, data_dir)), database)
+    warehouse.publish(_lake_with_report_star(spark, data_dir), database)
     return warehouse.flat_requests(spark, database)
 
 

@@ -12,15 +12,28 @@ from dealerlake.storage.tables import PeriodTable
 FLAT_VIEW = "gold_requests_flat"
 
 # Dimensions are unique by key and period, so the outer joins neither lose nor double a fact.
+# Customers and dealers outgrow a broadcast. Hashes cross their joins as bytes, at half the size.
 _FLAT_VIEW_QUERY = """
-    SELECT fact._periodo, _record_hash, fact_id, ts_evento, monto_total,
-           day.fecha, anio_mes, dia_semana, semana_anio,
-           customer.telefono, ruc_entidad, entidad, canal
-    FROM {database}.gold_fact_bajas_retenciones AS fact
-    LEFT JOIN {database}.gold_dim_fecha AS day USING (sk_fecha, _periodo)
-    LEFT JOIN {database}.gold_dim_canal USING (sk_canal, _periodo)
-    LEFT JOIN {database}.gold_dim_entidad USING (sk_entidad, _periodo)
-    LEFT JOIN {database}.gold_dim_cliente AS customer USING (sk_cliente, _periodo)
+    WITH fact AS (
+        SELECT _periodo, unhex(_record_hash) AS record_bytes, unhex(fact_id) AS fact_bytes,
+               unhex(sk_cliente) AS customer_key, unhex(sk_entidad) AS dealer_key,
+               ts_evento, monto_total, day.fecha, anio_mes, dia_semana, semana_anio, canal
+        FROM {database}.gold_fact_bajas_retenciones
+        LEFT JOIN {database}.gold_dim_fecha AS day USING (sk_fecha, _periodo)
+        LEFT JOIN {database}.gold_dim_canal USING (sk_canal, _periodo)
+    ), customer AS (
+        SELECT unhex(sk_cliente) AS customer_key, _periodo, telefono
+        FROM {database}.gold_dim_cliente
+    ), dealer AS (
+        SELECT unhex(sk_entidad) AS dealer_key, _periodo, ruc_entidad, entidad
+        FROM {database}.gold_dim_entidad
+    )
+    SELECT _periodo, lower(hex(record_bytes)) AS _record_hash, lower(hex(fact_bytes)) AS fact_id,
+           ts_evento, monto_total, fecha, anio_mes, dia_semana, semana_anio,
+           telefono, ruc_entidad, entidad, canal
+    FROM fact
+    LEFT JOIN customer USING (customer_key, _periodo)
+    LEFT JOIN dealer USING (dealer_key, _periodo)
 """
 
 # Division that gives null for a zero divisor, under the name that other SQL dialects have for it.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, LOAD_ID, PERIOD, SOURCE_FILE
+from dealerlake.operators.places import placed
 from dealerlake.operators.ranking import keep_first, keep_latest
 from dealerlake.periods import check_period
 from dealerlake.sources.inputs import read_input, with_audit_names
@@ -72,6 +73,10 @@ class Deliveries:
         }
         return replace(self, loads=self.loads.withColumns(neighbours))
 
+    def with_places(self) -> "Deliveries":
+        """The same deliveries, with each line's place in its file, to choose lines unmoved."""
+        return replace(self, lines=placed(self.lines))
+
     def in_force(self) -> dict[str, int]:
         """The id of the load in force, by period."""
         return dict(self.newest().loads.select(PERIOD, LOAD_ID).collect())

@@ -99,3 +99,11 @@ def test_a_backfill_shuffles_no_whole_rows(spark, awkward_dir, writes):
 def test_a_restart_shuffles_no_whole_rows(spark, awkward_dir, writes):
     plans.resume_after_stop(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_the_flat_view_shuffles_hashes_as_bytes(spark, awkward_dir, writes):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_fields(plans.warehouse_publish(spark, awkward_dir))
+    as_bytes = {name for name, kind in shuffled if kind == "binary"}
+    assert as_bytes == {"record_bytes", "fact_bytes", "customer_key", "dealer_key"}
+    assert_only_keys_move(writes)
