@@ -1,5 +1,7 @@
 """Precomputed tables behind the dashboards."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,25 @@ WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 # The axes of the cube, and what each adds to ``rolled_up`` when it is left out.
 _AXES = {PERIOD: 4, "canal": 2, "estado": 1}
 
+# A task counts the phones of about this many rows, and holds up to eight cells for each row.
+CUBE_TASK_ROWS = 100_000
+
 
-def totals_cube(curated: DataFrame) -> DataFrame:
+def totals_cube(
+    curated: DataFrame, expected_rows: int | None = None, task_rows: int = CUBE_TASK_ROWS
+) -> DataFrame:
     """Requests, exact customers and commission for every subset of period, channel and outcome.
 
     An axis that is left out is null, and ``rolled_up`` tells such a total from an unknown value.
     ``cube`` with a distinct count would shuffle all eight copies of each row. Here the rows are
     shuffled by phone first, so that each task copies and counts its own phones. No phone is hot,
     since Silver has one row per phone, day and period.
+
+    Spark would size those tasks by the few bytes that they read, not by the cells that they hold,
+    so their number follows the rows. An estimate in ``expected_rows`` spares counting them.
     """
+    rows = curated.count() if expected_rows is None else expected_rows
+    tasks = max(math.ceil(rows / task_rows), curated.sparkSession.sparkContext.defaultParallelism)
     labels = [label(name).alias(name) for name in ("canal", "estado")]
     rolled_up = F.col("rolled_up")
     cell = [
@@ -29,7 +41,7 @@ def totals_cube(curated: DataFrame) -> DataFrame:
     ]
     phones = (
         curated.select(PHONE, PERIOD, "monto_total", *labels)
-        .repartition(PHONE)
+        .repartition(tasks, PHONE)
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_AXES))))))
         .groupBy(PHONE, rolled_up, *cell)
         .agg(F.count("*").alias("events"), F.sum("monto_total").alias("monto_total"))

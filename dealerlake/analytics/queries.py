@@ -78,7 +78,8 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute totals for every combination of period, channel and outcome."""
-    return dashboards.totals_cube(views.curated(spark, data_dir))
+    delivered = views.snapshot(spark, data_dir).count()
+    return dashboards.totals_cube(views.curated(spark, data_dir), expected_rows=delivered)
 
 
 def weekly_channel_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

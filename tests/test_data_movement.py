@@ -7,7 +7,9 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from dealerlake.analytics import dashboards
 from dealerlake.plans import queries as plans
 from dealerlake.plans.lake import ALL_TABLES
 from dealerlake.session import OPEN_FILES, session_settings, unsorted_writes
@@ -107,3 +109,13 @@ def test_the_flat_view_shuffles_hashes_as_bytes(spark, awkward_dir, writes):
     as_bytes = {name for name, kind in shuffled if kind == "binary"}
     assert as_bytes == {"record_bytes", "fact_bytes", "customer_key", "dealer_key"}
     assert_only_keys_move(writes)
+
+
+@pytest.mark.parametrize("tasks", [1000, 6000])
+def test_the_cube_takes_more_tasks_for_more_rows(spark, tasks):
+    texts = ("telefono_cliente", "_periodo", "canal", "estado")
+    curated = spark.range(tasks * dashboards.CUBE_TASK_ROWS).select(
+        *(F.col("id").cast("string").alias(name) for name in texts), F.lit(1).alias("monto_total")
+    )
+    plan = dashboards.totals_cube(curated)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"\(telefono_cliente#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
