@@ -119,3 +119,9 @@ def test_the_cube_takes_more_tasks_for_more_rows(spark, tasks):
     )
     plan = dashboards.totals_cube(curated)._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"\(telefono_cliente#\d+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_ingested_loads_are_neither_shuffled_nor_sorted_whole(spark, awkward_dir, writes):
+    plans.bronze_ingest(spark, awkward_dir)
+    assert_only_keys_move(writes)
+    assert {write.open_files for write in writes} == {str(OPEN_FILES)}
