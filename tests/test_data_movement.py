@@ -125,3 +125,8 @@ def test_ingested_loads_are_neither_shuffled_nor_sorted_whole(spark, awkward_dir
     plans.bronze_ingest(spark, awkward_dir)
     assert_only_keys_move(writes)
     assert {write.open_files for write in writes} == {str(OPEN_FILES)}
+
+
+def test_the_history_is_curated_in_place(spark, awkward_dir, writes):
+    plans.silver_from_history(spark, awkward_dir)
+    assert_only_keys_move(writes)
