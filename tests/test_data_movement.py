@@ -130,3 +130,8 @@ def test_ingested_loads_are_neither_shuffled_nor_sorted_whole(spark, awkward_dir
 def test_the_history_is_curated_in_place(spark, awkward_dir, writes):
     plans.silver_from_history(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_current_rows_are_chosen_and_curated_in_place(spark, awkward_dir, writes):
+    plans.silver_curate(spark, awkward_dir)
+    assert_only_keys_move(writes)
