@@ -99,8 +99,8 @@ def refresh_star(announcements: DataFrame, report_rows: DataFrame, lake: Lake) -
         periods = [load[PERIOD] for load in due.collect()]
         if not periods:
             return
-        curated = silver.curate(bronze.annotate(Deliveries(due, lines).rows()))
-        store_with_star(curated, lake, periods)
+        curated = silver.curate(bronze.annotate(Deliveries(due, lines).with_places().rows()))
+        store_with_star(curated, lake, periods, gather=False)
         headline_table(lake).replace(_headlines(lake, due, periods), periods)
         ledger.record(due, _REFRESHED)
 

@@ -13,6 +13,7 @@ from dealerlake.analytics import dashboards
 from dealerlake.plans import queries as plans
 from dealerlake.plans.lake import ALL_TABLES
 from dealerlake.session import OPEN_FILES, session_settings, unsorted_writes
+from dealerlake.streaming import queries as streams
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -135,3 +136,8 @@ def test_the_history_is_curated_in_place(spark, awkward_dir, writes):
 def test_current_rows_are_chosen_and_curated_in_place(spark, awkward_dir, writes):
     plans.silver_curate(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_an_announced_load_is_curated_in_place(spark, awkward_dir, writes):
+    streams.stream_gold_refresh(spark, awkward_dir)
+    assert_only_keys_move(writes)
