@@ -141,3 +141,8 @@ def test_current_rows_are_chosen_and_curated_in_place(spark, awkward_dir, writes
 def test_an_announced_load_is_curated_in_place(spark, awkward_dir, writes):
     streams.stream_gold_refresh(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_a_shared_history_is_curated_in_place(spark, awkward_dir, writes):
+    streams.shared_history_run(spark, awkward_dir)
+    assert_only_keys_move(writes)
