@@ -1,20 +1,25 @@
 """Merge the small files that appends leave in the history, without changing its rows."""
 
+import heapq
 import math
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.columns import INGESTED_AT, PERIOD, RECORD_HASH, quoted
+from dealerlake.operators.stacking import stack
 from dealerlake.periods import periods_of
+from dealerlake.session import session_settings
 from dealerlake.storage.files import Location
 from dealerlake.storage.scratch import pin
 from dealerlake.storage.tables import PeriodTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Spark would otherwise run a union of single tasks as one task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
+
 _LISTING = (
     f"path string, modificationTime timestamp, length bigint, content binary, {PERIOD} string"
 )
@@ -41,31 +46,36 @@ def compact(table: PeriodTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
         raise CompactionError(f"{table.path} belongs to a stream, whose log names every file")
     table.recover()
     before = file_counts(table)
-    merged, files_wanted = [], {}
+    groups = []
     for period in table.periods():
         sizes = table.files([period])
-        small = [name for name in sizes if 2 * sizes[name] < target_bytes]
+        small = {name: size for name, size in sizes.items() if 2 * size < target_bytes}
         if len(small) > 1:
-            merged += small
-            files_wanted[period] = math.ceil(sum(map(sizes.get, small)) / target_bytes)
-    if merged:
-        table.rewrite_files(partial(_gathered, files_wanted), merged, _verify_same_rows)
+            groups += _even_groups(small, math.ceil(sum(small.values()) / target_bytes))
+    if groups:
+        merged = [name for group in groups for name in group]
+        typed = table.declaring(table.read_files(merged).schema)
+        scans = [typed.read_files(group) for group in groups]
+        with session_settings(table.spark, _SEPARATE_TASKS):
+            typed.rewrite_files(partial(_gathered, scans), merged, _verify_same_rows)
     return before.select(PERIOD, F.col("files").alias("files_before")).join(
         file_counts(table).select(PERIOD, F.col("files").alias("files_after")), PERIOD
     )
 
 
-def _gathered(files_wanted: dict[str, int], rows: DataFrame) -> DataFrame:
-    """Deal each period's rows evenly to tasks of its own, one task for each new file.
+def _even_groups(sizes: dict[str, int], count: int) -> list[list[str]]:
+    """Deal files to ``count`` groups, the largest first and each to the lightest group."""
+    groups = [(0, []) for _ in range(count)]
+    for name in sorted(sizes, key=sizes.get, reverse=True):
+        weight, names = groups[0]
+        names.append(name)
+        heapq.heapreplace(groups, (weight + sizes[name], names))
+    return [names for _, names in groups]
 
-    Rows are dealt by their place in the old files, which is the same when a task is retried.
-    """
-    counts = list(files_wanted.values())
-    index = F.array_position(F.lit(list(files_wanted)), F.col(PERIOD)).cast("int")
-    first_task = F.element_at(F.lit([0, *accumulate(counts)]), index)
-    tasks = F.element_at(F.lit(counts), index)
-    task = first_task + F.pmod(F.hash(F.monotonically_increasing_id()), tasks)
-    return rows.withColumn("_task", task).repartitionById(sum(counts), "_task").drop("_task")
+
+def _gathered(scans: list[DataFrame], rows: DataFrame) -> DataFrame:
+    """Read ``rows`` through their ``scans``, one task for each new file, without a shuffle."""
+    return stack(scan.coalesce(1) for scan in scans).select(*map(quoted, rows.columns))
 
 
 def _verify_same_rows(old: DataFrame, new: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from dealerlake.analytics import dashboards
+from dealerlake.history.queries import history_compact
 from dealerlake.plans import queries as plans
 from dealerlake.plans.lake import ALL_TABLES
 from dealerlake.session import OPEN_FILES, session_settings, unsorted_writes
@@ -146,3 +147,8 @@ def test_an_announced_load_is_curated_in_place(spark, awkward_dir, writes):
 def test_a_shared_history_is_curated_in_place(spark, awkward_dir, writes):
     streams.shared_history_run(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_small_files_are_merged_without_a_shuffle(spark, awkward_dir, writes):
+    history_compact(spark, awkward_dir)
+    assert [write.shuffled for write in writes if write.table.startswith("staging")] == [set()]
