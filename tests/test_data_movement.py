@@ -152,3 +152,8 @@ def test_a_shared_history_is_curated_in_place(spark, awkward_dir, writes):
 def test_small_files_are_merged_without_a_shuffle(spark, awkward_dir, writes):
     history_compact(spark, awkward_dir)
     assert [write.shuffled for write in writes if write.table.startswith("staging")] == [set()]
+
+
+def test_a_star_is_built_without_shuffling_whole_rows(spark, awkward_dir, writes):
+    plans.gold_star_build(spark, awkward_dir)
+    assert_only_keys_move(writes)
