@@ -16,6 +16,11 @@ def fingerprint(*values: Column | str) -> Column:
     return fingerprint_array(F.array(*values))
 
 
+def hash_text(digest: Column | str) -> Column:
+    """Write a hash that was carried as bytes in lower-case hex again."""
+    return F.lower(F.hex(digest))
+
+
 def date_text(date: str) -> Column:
     """Write a date as ``yyyy-MM-dd``, the form in which keys hash it."""
     return F.col(date).cast("string")

@@ -1,7 +1,8 @@
 """Match dealers' claims with reported requests of the same line and about the same time.
 
 No record is ever too late to match, so each distinct one is kept, once, in a table by month. A
-batch is joined only with the months that its new records can reach.
+batch is joined only with the months that its new records can reach. Hashes are most of a record, so
+they are shuffled as bytes and stored as text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dealerlake.columns import EVENT_TIME, MONEY, PHONE, RECORD_HASH
+from dealerlake.functions.hashing import hash_text
 from dealerlake.functions.parsing import utc_day
 from dealerlake.functions.text import is_real_line, month_text
 from dealerlake.periods import periods_of
@@ -57,14 +59,15 @@ def append_matches(
         label = batch_label(batch, batch_id)
         records.recover()
         with temporary_tables(spark, "matching") as store:
-            arrived = store(batch.distinct())
-            known = records.read(periods_of(arrived.select(months_in_reach), _MONTH))
+            arrived = store(_with_hash_bytes(batch).distinct())
+            in_reach = periods_of(arrived.select(months_in_reach), _MONTH)
+            known = _with_hash_bytes(records.read(in_reach))
             new = store(arrived.join(known, ["side", RECORD_HASH], "anti"))
             flagged = new.withColumn("is_new", F.lit(True))
             found = new_pairs(flagged.unionByName(known, allowMissingColumns=True), minutes, store)
             found = found.withColumn(_MONTH, month_text(utc_day("claim_ts")))
-            matches.append_whole(gathered(found, None, _MONTH), label)
-            records.append_whole(gathered(new, None, _MONTH), label)
+            matches.append_whole(_for_storage(found, "claim_hash", "report_hash"), label)
+            records.append_whole(_for_storage(new, RECORD_HASH), label)
 
     both = _matchable(claims, "claim").unionByName(_matchable(report, "report"))
     return both.writeStream.foreachBatch(match)
@@ -112,6 +115,14 @@ def new_pairs(
     )
 
 
+def _with_hash_bytes(records: DataFrame) -> DataFrame:
+    return records.withColumn(RECORD_HASH, F.unhex(RECORD_HASH))
+
+
+def _for_storage(rows: DataFrame, *hashes: str) -> DataFrame:
+    return gathered(rows, None, _MONTH).withColumns({name: hash_text(name) for name in hashes})
+
+
 def _matchable(cleaned: DataFrame, side: str) -> DataFrame:
     timed = cleaned.where(is_real_line(PHONE) & F.col(EVENT_TIME).isNotNull())
     month = month_text(utc_day(EVENT_TIME)).alias(_MONTH)

@@ -157,3 +157,9 @@ def test_small_files_are_merged_without_a_shuffle(spark, awkward_dir, writes):
 def test_a_star_is_built_without_shuffling_whole_rows(spark, awkward_dir, writes):
     plans.gold_star_build(spark, awkward_dir)
     assert_only_keys_move(writes)
+
+
+def test_claims_are_matched_by_hashes_as_bytes(spark, awkward_dir, writes):
+    streams.stream_claim_match(spark, awkward_dir)
+    kinds = {kind for write in writes for name, kind in write.shuffled if name.endswith("_hash")}
+    assert kinds == {"binary"}
