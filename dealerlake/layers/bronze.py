@@ -16,7 +16,7 @@ from dealerlake.columns import (
 )
 from dealerlake.functions.hashing import fingerprint
 from dealerlake.functions.parsing import parse_date, parse_minute
-from dealerlake.operators.places import PLACE, is_placed, rows_at
+from dealerlake.operators.places import PLACE, chosen_per_key, is_placed
 from dealerlake.operators.ranking import keep_latest
 
 
@@ -49,13 +49,17 @@ def annotate(delivered: DataFrame) -> DataFrame:
 def latest_records(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep the record of each key with the greatest ``recency`` columns, which end in its hash.
 
-    Of ``placed`` rows only those columns and the keys are shuffled, and the winners are then picked
-    from a second scan. Other rows are shuffled whole.
+    Of ``placed`` rows only those columns and the keys are shuffled, and only where a key has
+    several records. The winners are then picked from another scan. Other rows are shuffled whole.
     """
     if not is_placed(rows):
         return keep_latest(rows, keys, recency)
-    narrow = rows.select(*keys, *recency, *PLACE).withColumn(RECORD_HASH, F.unhex(RECORD_HASH))
-    return rows_at(rows, keep_latest(narrow, keys, [*recency, *PLACE]))
+
+    def latest(rivals: DataFrame) -> DataFrame:
+        narrow = rivals.withColumn(RECORD_HASH, F.unhex(RECORD_HASH))
+        return keep_latest(narrow.select(*keys, *recency, *PLACE), keys, [*recency, *PLACE])
+
+    return chosen_per_key(rows, keys, latest)
 
 
 def current_rows(snapshot: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Choose among stored rows by their places in their files, so that the rows never have to move."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FILE, _ROW = PLACE = ("_place_file", "_place_row")
@@ -40,7 +42,45 @@ def rows_at(
     The places become a bitmap that filters the scan, so the rows keep their tasks and their order.
     Only a bitmap that is too large to broadcast is joined through a shuffle.
     """
-    block = F.shiftright(_ROW, 10)
+    strategy = "broadcast" if _count_blocks(rows) <= max_broadcast_blocks else "shuffle_hash"
+    return _sifted(rows, places, "left_semi", strategy).drop(*PLACE)
+
+
+def chosen_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[DataFrame], DataFrame],
+    max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
+) -> DataFrame:
+    """Keep the placed ``rows`` whose places ``choose`` returns, one for each key.
+
+    A row that is alone with its key wins unseen, so it moves only a hash of the key and its place.
+    Keys that hash alike merely reach ``choose`` too. It gets all rows if telling them apart would
+    take a shuffle of its own.
+    """
+    if _count_blocks(rows) > max_broadcast_blocks:
+        return rows_at(rows, choose(rows), max_broadcast_blocks)
+    lone = (
+        rows.groupBy(F.xxhash64(*keys))
+        .agg(F.count("*").alias("_rows"), *(F.min(name).alias(name) for name in PLACE))
+        .where(F.col("_rows") == 1)
+        .select(*PLACE)
+    )
+    winners = choose(_sifted(rows, lone, "left_anti", "broadcast")).select(*PLACE)
+    return _sifted(rows, lone.union(winners), "left_semi", "broadcast").drop(*PLACE)
+
+
+def _block() -> Column:
+    return F.shiftright(_ROW, 10)
+
+
+def _count_blocks(rows: DataFrame) -> int:
+    return rows.select(_FILE, _block()).distinct().count()
+
+
+def _sifted(rows: DataFrame, places: DataFrame, how: str, strategy: str) -> DataFrame:
+    """Join placed ``rows`` to the bitmap of ``places``."""
+    block = _block()
     word = (F.shiftright(_ROW, 6) % _BLOCK_WORDS).cast("int")
     bit = F.expr(f"shiftleft(1L, int({_ROW} % 64))")
     words = (F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(_BLOCK_WORDS))
@@ -52,6 +92,4 @@ def rows_at(
         & (block == F.col("_bitmap_block"))
         & (F.get("_bitmap_words", word).bitwiseAND(bit) != 0)
     )
-    is_small = rows.select(_FILE, block).distinct().count() <= max_broadcast_blocks
-    bitmap = bitmap.hint("broadcast" if is_small else "shuffle_hash")
-    return rows.join(bitmap, is_marked, "left_semi").drop(*PLACE)
+    return rows.join(bitmap.hint(strategy), is_marked, how)

@@ -4,10 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealerlake.layers import bronze, silver, views
-from dealerlake.operators.places import MAX_BROADCAST_BLOCKS, is_placed, placed, rows_at
+from dealerlake.operators.places import (
+    MAX_BROADCAST_BLOCKS,
+    chosen_per_key,
+    is_placed,
+    placed,
+    rows_at,
+)
+from dealerlake.operators.ranking import keep_latest
 from dealerlake.session import session_settings
 from dealerlake.storage.scratch import materialize
-from tests.support import assert_same_table, final_plan, rows_of
+from tests.support import assert_same_table, final_plan, frame, rows_of
 
 
 @pytest.mark.parametrize("max_blocks", [0, MAX_BROADCAST_BLOCKS])
@@ -22,6 +29,18 @@ def test_rows_are_found_across_files_splits_and_blocks(spark, tmp_path, max_bloc
         assert ("BroadcastHashJoin" in final_plan(kept)) == bool(max_blocks)
 
 
+@pytest.mark.parametrize("max_blocks", [0, MAX_BROADCAST_BLOCKS])
+def test_each_key_keeps_one_row_even_if_it_hashes_like_another(spark, max_blocks):
+    # Spark's hashes skip nulls, so the first two keys hash alike.
+    keys = [("a", None), (None, "a"), ("", "a"), (None, None), (None, None), *[("b", "b")] * 3]
+    numbered = frame(spark, "id int, x string, y string", [(n, *k) for n, k in enumerate(keys)])
+    rows = placed(materialize(numbered, "keys"))
+    kept = chosen_per_key(
+        rows, ["x", "y"], lambda rivals: keep_latest(rivals, ["x", "y"], ["id"]), max_blocks
+    )
+    assert rows_of(kept) == [(n, *keys[n]) for n in (0, 1, 2, 4, 7)]
+
+
 @pytest.mark.parametrize(
     ("view", "choose"), [(views.snapshot, bronze.current_rows), (views.history, silver.curate)]
 )
