@@ -61,3 +61,9 @@ def test_a_backfill_ranks_only_repeated_keys(spark, few_rivals_dir, ranked):
     counts = plans.backfill_periods(spark, few_rivals_dir)
     assert_same_table(counts.toArrow(), expected("plans/period_counts", few_rivals_dir))
     assert ranked == [(CURRENT, 1), (CURATED, 1)]
+
+
+def test_a_run_and_its_restart_rank_only_repeated_keys(spark, few_rivals_dir, ranked):
+    counts = plans.resume_after_stop(spark, few_rivals_dir)
+    assert_same_table(counts.toArrow(), expected("plans/load_counts", few_rivals_dir))
+    assert ranked == [(CURRENT, 0), (CURATED, 0), (CURRENT, 1), (CURATED, 1)]
