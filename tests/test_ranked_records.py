@@ -67,3 +67,9 @@ def test_a_run_and_its_restart_rank_only_repeated_keys(spark, few_rivals_dir, ra
     counts = plans.resume_after_stop(spark, few_rivals_dir)
     assert_same_table(counts.toArrow(), expected("plans/load_counts", few_rivals_dir))
     assert ranked == [(CURRENT, 0), (CURATED, 0), (CURRENT, 1), (CURATED, 1)]
+
+
+def test_the_history_ranks_only_requests_that_came_again(spark, few_rivals_dir, ranked):
+    curated = plans.silver_from_history(spark, few_rivals_dir)
+    assert_same_table(curated.toArrow(), expected("layers/curated_history", few_rivals_dir))
+    assert ranked == [(CURATED, 5)]
