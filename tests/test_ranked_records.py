@@ -73,3 +73,9 @@ def test_the_history_ranks_only_requests_that_came_again(spark, few_rivals_dir,
     curated = plans.silver_from_history(spark, few_rivals_dir)
     assert_same_table(curated.toArrow(), expected("layers/curated_history", few_rivals_dir))
     assert ranked == [(CURATED, 5)]
+
+
+def test_silver_ranks_only_current_rows_whose_phones_normalise_alike(spark, few_rivals_dir, ranked):
+    curated = plans.silver_curate(spark, few_rivals_dir)
+    assert_same_table(curated.toArrow(), expected("layers/curated_rows", few_rivals_dir))
+    assert ranked == [(CURRENT, 1), (CURATED, 1)]
