@@ -130,9 +130,14 @@ def customer_dimension(curated: DataFrame, arrange: Arrange | None = None) -> Da
     return phones.select("telefono", _surrogate_key("sk_cliente"), PERIOD)
 
 
-def dealer_dimension(curated: DataFrame) -> DataFrame:
-    """The pairs of tax id and name, spelled exactly; either may be unknown."""
+def dealer_dimension(curated: DataFrame, arrange: Arrange | None = None) -> DataFrame:
+    """The pairs of tax id and name, spelled exactly; either may be unknown.
+
+    ``arrange`` gets the members before they have their keys.
+    """
     dealers = _members(curated, DEALER, "entidad")
+    if arrange:
+        dealers = arrange(dealers)
     return dealers.select(DEALER, "entidad", _surrogate_key("sk_entidad"), PERIOD)
 
 
@@ -159,16 +164,16 @@ def fact_table(curated: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def dimensions(curated: DataFrame, arrange_phones: Arrange | None = None) -> dict[str, DataFrame]:
-    """The four dimensions by name."""
+def dimensions(curated: DataFrame, arrange: Arrange | None = None) -> dict[str, DataFrame]:
+    """The four dimensions by name. ``arrange`` gets the two that grow with the data."""
     return {
         "dim_fecha": date_dimension(curated),
-        "dim_cliente": customer_dimension(curated, arrange_phones),
-        "dim_entidad": dealer_dimension(curated),
+        "dim_cliente": customer_dimension(curated, arrange),
+        "dim_entidad": dealer_dimension(curated, arrange),
         "dim_canal": channel_dimension(curated),
     }
 
 
-def star(curated: DataFrame, arrange_phones: Arrange | None = None) -> dict[str, DataFrame]:
+def star(curated: DataFrame, arrange: Arrange | None = None) -> dict[str, DataFrame]:
     """The five Gold tables by name."""
-    return dimensions(curated, arrange_phones) | {FACTS: fact_table(curated)}
+    return dimensions(curated, arrange) | {FACTS: fact_table(curated)}

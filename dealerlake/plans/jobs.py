@@ -23,7 +23,7 @@ from dealerlake.storage.scratch import pin
 from dealerlake.storage.tables import Periods, gathered
 
 # These come from a stored table without a shuffle, or are gathered by ``star_tables``.
-_PERIODS_APART = (SNAPSHOT, CURRENT, gold.FACTS, "dim_cliente")
+_PERIODS_APART = (SNAPSHOT, CURRENT, gold.FACTS, "dim_cliente", "dim_entidad")
 
 
 def _chosen(periods: str | Periods) -> Periods:

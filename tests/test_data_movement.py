@@ -159,6 +159,12 @@ def test_a_star_is_built_without_shuffling_whole_rows(spark, awkward_dir, writes
     assert_only_keys_move(writes)
 
 
+def test_dealers_get_their_keys_after_their_last_shuffle(spark, awkward_dir, writes):
+    plans.gold_star_build(spark, awkward_dir)
+    (dealers,) = (write for write in writes if write.table == "dim_entidad")
+    assert {name for name, _ in dealers.shuffled} == {"ruc_entidad", "entidad", "_periodo"}
+
+
 def test_claims_are_matched_by_hashes_as_bytes(spark, awkward_dir, writes):
     streams.stream_claim_match(spark, awkward_dir)
     kinds = {kind for write in writes for name, kind in write.shuffled if name.endswith("_hash")}

@@ -79,3 +79,9 @@ def test_silver_ranks_only_current_rows_whose_phones_normalise_alike(spark, few_
     curated = plans.silver_curate(spark, few_rivals_dir)
     assert_same_table(curated.toArrow(), expected("layers/curated_rows", few_rivals_dir))
     assert ranked == [(CURRENT, 1), (CURATED, 1)]
+
+
+def test_a_star_ranks_only_repeated_requests(spark, few_rivals_dir, ranked):
+    facts = plans.gold_star_build(spark, few_rivals_dir)
+    assert_same_table(facts.toArrow(), expected("layers/facts", few_rivals_dir))
+    assert ranked == [(CURATED, 2)]
